@@ -255,7 +255,11 @@ def late_data_report(spark: SparkSession, base: str) -> DataFrame:
 
 def _outcomes(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Every distinct message with its outcome: a reject reason, too_late or counted."""
-    return classified_messages(spark, base, settings).withColumn(
+    return outcomes_of(classified_messages(spark, base, settings))
+
+
+def outcomes_of(classified: DataFrame) -> DataFrame:
+    return classified.withColumn(
         "outcome",
         F.when(F.col("reason").isNotNull(), F.col("reason"))
         .when(F.col("class") == CLASS_TOO_LATE, F.lit(REASON_TOO_LATE))
@@ -285,7 +289,11 @@ def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def dead_letters(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Rejected and too-late messages with their reason and dead-letter line."""
-    o = _outcomes(spark, base, settings).where(F.col("outcome") != "counted")
+    return dead_letters_of(classified_messages(spark, base, settings))
+
+
+def dead_letters_of(classified: DataFrame) -> DataFrame:
+    o = outcomes_of(classified).where(F.col("outcome") != "counted")
     line = event_line()
     return o.select(
         "topic",
@@ -305,21 +313,34 @@ def dead_letter_sink(spark: SparkSession, base: str) -> DataFrame:
     return dead_letters(spark, base).select("topic", "partition", "offset", "reason", "line")
 
 
-def dlq_ratio_slo(spark: SparkSession, base: str, objective: float = 0.001) -> DataFrame:
-    """Dead-letter ratio over the rolling hour ending at each minute of arrival."""
+def dlq_ratio_slo(spark: SparkSession, base: str, objective: float = 0.001, span_minutes: int = 60) -> DataFrame:
+    """Dead-letter ratio over the rolling hour ending at each minute of arrival.
+
+    Rolling sums are differences of running sums over a dense minute spine:
+    the running sums come from a distributed scan and the value an hour
+    earlier from an equi-join on the shifted minute.
+    """
     o = _outcomes(spark, base)
-    per_minute = o.groupBy(truncate_seconds(F.col("received_at"), 60).alias("minute")).agg(
+    minute = truncate_seconds(F.col("received_at"), 60)
+    per_minute = o.groupBy(minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("n_in"), F.count_if(F.col("outcome") != "counted").alias("n_dead")
     )
-    bounds = per_minute.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi"))
-    spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
+    bounds = o.agg(F.unix_seconds(F.min("received_at")).alias("lo"), F.unix_seconds(F.max("received_at")).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return spark.createDataFrame([], "minute timestamp, ingested bigint, dead bigint, ratio double, met boolean")
+    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    spine = spark.range(lo // 60, hi // 60 + 1).select(F.timestamp_seconds(F.col("id") * 60).alias("minute"))
     dense = spine.join(per_minute, "minute", "left").fillna(0, ["n_in", "n_dead"])
-    # The spine has one row per minute of the capture span.
-    hour = Window.orderBy("minute").rowsBetween(-59, Window.currentRow)
-    rolled = dense.select(
+    run = prefix_scan(dense, ["minute"], {"cum_in": ("sum", "n_in"), "cum_dead": ("sum", "n_dead")}, inclusive=True)
+    earlier = run.select(
+        (F.col("minute") + F.expr(f"INTERVAL {span_minutes} MINUTES")).alias("minute"),
+        F.col("cum_in").alias("prev_in"),
+        F.col("cum_dead").alias("prev_dead"),
+    )
+    rolled = run.join(earlier, "minute", "left").select(
         "minute",
-        F.sum("n_in").over(hour).cast("long").alias("ingested"),
-        F.sum("n_dead").over(hour).cast("long").alias("dead"),
+        (F.col("cum_in") - F.coalesce("prev_in", F.lit(0))).cast("long").alias("ingested"),
+        (F.col("cum_dead") - F.coalesce("prev_dead", F.lit(0))).cast("long").alias("dead"),
     )
     ratio = F.when(F.col("ingested") == 0, F.lit(None).cast("double")).otherwise(F.col("dead") / F.col("ingested"))
     return rolled.withColumn("ratio", ratio).withColumn("met", F.col("ratio") < F.lit(objective))
@@ -377,7 +398,8 @@ def watermark_delay_tuning(spark: SparkSession, base: str, max_delay_s: int = 60
     limit = F.col("valid") * F.lit(target)
 
     def too_late_at(d: int):
-        return F.coalesce(F.min(F.when(F.col("lag") >= d, F.col("ge"))), F.lit(0)).cast("long")
+        # ge falls as lag grows: the count at the smallest lag >= d is the largest.
+        return F.coalesce(F.max(F.when(F.col("lag") >= d, F.col("ge"))), F.lit(0)).cast("long")
 
     cand = F.when(
         (F.col("lag") >= 0) & (F.col("lag") + 1 <= max_delay_s) & (F.col("gt") <= limit), F.col("lag") + 1

@@ -166,3 +166,40 @@ SELECT topic, "partition", "offset", 'too_late',
        '[LATE] ' || json_object('user_id', user_id, 'postcode', postcode, 'webpage', webpage, 'timestamp', "timestamp")::VARCHAR
 FROM classified WHERE class = 'too_late'
 """
+
+DLQ_RATIO_SLO_SQL = CLASSIFIED_CTE + r"""
+, o AS (
+  SELECT r.received_at, r.reason IS NOT NULL OR c.class = 'too_late' AS dead
+  FROM routed r LEFT JOIN classified c USING (topic, "partition", "offset")
+),
+b AS (SELECT epoch_us(min(received_at)) // 60000000 AS lo, epoch_us(max(received_at)) // 60000000 AS hi FROM o),
+per AS (SELECT epoch_us(received_at) // 60000000 AS m, count(*) AS n_in, count(*) FILTER (WHERE dead) AS n_dead FROM o GROUP BY ALL),
+spine AS (SELECT r.m FROM b, range(b.lo, b.hi + 1) AS r(m)),
+d AS (SELECT s.m, coalesce(p.n_in, 0) AS n_in, coalesce(p.n_dead, 0) AS n_dead FROM spine s LEFT JOIN per p USING (m)),
+w AS (
+  SELECT m, sum(n_in) OVER (ORDER BY m ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)::BIGINT AS ingested,
+         sum(n_dead) OVER (ORDER BY m ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)::BIGINT AS dead
+  FROM d
+)
+SELECT to_timestamp(m * 60) AS minute, ingested, dead,
+       CASE WHEN ingested = 0 THEN NULL ELSE dead / ingested END AS ratio,
+       CASE WHEN ingested = 0 THEN NULL ELSE dead / ingested < 0.001 END AS met
+FROM w
+"""
+
+WATERMARK_DELAY_TUNING_SQL = CLASSIFIED_CTE + r"""
+, d AS (SELECT range AS d FROM range(0, 601)),
+tl AS (
+  SELECT c.topic, d.d, count(*) FILTER (WHERE c.m >= c.we + d.d + 30) AS too_late
+  FROM classified c, d GROUP BY ALL
+),
+v AS (SELECT topic, count(*) AS valid FROM classified GROUP BY ALL),
+best AS (
+  SELECT tl.topic, min(d) FILTER (WHERE too_late <= 0.001 * v.valid) AS best
+  FROM tl JOIN v USING (topic) GROUP BY ALL
+)
+SELECT b.topic, b.best::INTEGER AS best_delay_s,
+       (SELECT too_late FROM tl WHERE tl.topic = b.topic AND tl.d = b.best) AS too_late,
+       (SELECT too_late FROM tl WHERE tl.topic = b.topic AND tl.d = 5) AS too_late_default
+FROM best b
+"""

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -19,8 +20,10 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        return _norm_value(v.item())
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -33,7 +36,7 @@ def _norm_value(v):
         ts = pd.Timestamp(v)
         if ts.tzinfo is None:
             ts = ts.tz_localize("UTC")
-        return int(ts.value // 1000) if hasattr(v, "hour") else ts.date().isoformat()
+        return int(ts.value // 1000)
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_norm_value(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if isinstance(v, (bytes, bytearray, memoryview)):
@@ -60,8 +63,8 @@ def rows(df: pd.DataFrame, columns, json_cols=()):
 
 
 def assert_same(spark_df, expected: pd.DataFrame, json_cols=()):
-    got = spark_df.toPandas()
     columns = list(spark_df.columns)
+    got = pd.DataFrame([tuple(r) for r in spark_df.collect()], columns=columns, dtype=object)
     assert sorted(columns) == sorted(expected.columns), (columns, list(expected.columns))
     g, e = rows(got, columns, json_cols), rows(expected, columns, json_cols)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
