@@ -59,3 +59,20 @@ UNION ALL
 SELECT 'aggregated', (SELECT count(DISTINCT (postcode, ws)) FROM classified WHERE class = 'on_time')
                    + (SELECT count(*) FROM classified WHERE class = 'late_accepted')
 """
+
+EVENT_TIME_SQL = CLASSIFIED_CTE + r"""
+SELECT topic, "partition", "offset", received_at, "timestamp", to_timestamp("timestamp") AS event_time
+FROM routed WHERE reason IS NULL
+"""
+
+REJECT_BLANK_POSTCODE_SQL = CLASSIFIED_CTE + r"""
+SELECT topic, "partition", "offset", postcode FROM routed WHERE reason = 'blank_postcode'
+"""
+
+REJECT_OLD_TIMESTAMP_SQL = CLASSIFIED_CTE + r"""
+SELECT topic, "partition", "offset", "timestamp" FROM msgs WHERE "timestamp" < 1577836800
+"""
+
+REJECT_FUTURE_TIMESTAMP_SQL = CLASSIFIED_CTE + r"""
+SELECT topic, "partition", "offset", "timestamp" FROM msgs WHERE "timestamp" > 1715126400 + 3600
+"""

@@ -12,15 +12,7 @@ from pageflow.functions.windows import truncate_seconds
 from pageflow.operators.scan import prefix_scan
 from pageflow.plans import feed, replay
 from pageflow.session import scratch_path
-from pageflow.sources.avro import (
-    PAGEVIEW_SUBJECT,
-    READER_COLUMNS,
-    decoder,
-    framed_record,
-    framed_schema_id,
-    latest_reader,
-    load_registry,
-)
+from pageflow.sources.avro import PAGEVIEW_SUBJECT, READER_COLUMNS, decode_records, framed_record
 from pageflow.sources.tables import app_messages, offset_samples, writer_schemas
 from pageflow.sources.topic import publish_records
 
@@ -41,27 +33,6 @@ def topic_scan(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def decode_records(messages: DataFrame, registry_df: DataFrame, subject: str = PAGEVIEW_SUBJECT) -> DataFrame:
-    """Adds ``schema_id``, ``error`` (null when decoded) and the reader fields
-    of the newest schema of ``subject``, with reader defaults applied. The
-    record's broker time is kept as ``broker_time`` since the event has its
-    own ``timestamp`` field."""
-    if "timestamp" in messages.columns:
-        messages = messages.withColumnRenamed("timestamp", "broker_time")
-    registry = load_registry(registry_df)
-    reader = latest_reader(registry, subject)
-    decode = decoder(registry, reader, subject)
-    framed = messages.withColumn("schema_id", framed_schema_id(F.col("value")))
-    decoded = framed.withColumn("_d", decode(F.col("value"), F.col("schema_id")))
-    out = decoded.withColumn("error", F.col("_d.error"))
-    for name, _ in reader.fields:
-        value = F.col(f"_d.{name}")
-        if name in reader.defaults:
-            value = F.when(F.col(f"_d.has_{name}"), value).otherwise(F.lit(reader.defaults[name]).cast(out.schema["_d"].dataType[name].dataType))
-        out = out.withColumn(name, F.when(F.col("error").isNull(), value))
-    return out.drop("_d")
-
-
 def _decoded(spark: SparkSession, base: str) -> DataFrame:
     return decode_records(app_messages(spark, base), writer_schemas(spark, base))
 

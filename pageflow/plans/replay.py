@@ -38,7 +38,11 @@ ORDER = list(EVENT_ARRIVAL_ORDER)
 
 def routed_messages(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Distinct messages of the web feed with their reject reason (null if valid)."""
-    return route(distinct_messages(web_events(spark, base)), settings)
+    return routed_of(web_events(spark, base), settings)
+
+
+def routed_of(events: DataFrame, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    return route(distinct_messages(events), settings)
 
 
 def _windowed(df: DataFrame, settings: PipelineSettings) -> DataFrame:
@@ -53,6 +57,10 @@ def _windowed(df: DataFrame, settings: PipelineSettings) -> DataFrame:
 
 
 def classified_messages(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    return classified_of(web_events(spark, base), settings)
+
+
+def classified_of(events: DataFrame, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Distinct messages with reject ``reason``; valid rows also carry window
     columns, arrival ``pos`` and lateness ``class`` (null when rejected).
 
@@ -60,10 +68,10 @@ def classified_messages(spark: SparkSession, base: str, settings: PipelineSettin
     share position and event time, so they cannot change a first arrival, and
     that aggregation never waits for the deduplicating shuffle.
     """
-    narrow = route(web_events(spark, base).select(*ORDER, "postcode", "timestamp"), settings)
+    narrow = route(events.select(*ORDER, "postcode", "timestamp"), settings)
     narrow_valid = narrow.where(F.col("reason").isNull()).withColumn("pos", arrival_position(*ORDER))
     table, size = lateness_thresholds(narrow_valid, "pos", settings)
-    rows = _windowed(routed_messages(spark, base, settings), settings)
+    rows = _windowed(routed_of(events, settings), settings)
     joined = attach(rows, table, size)
     return joined.withColumn(
         "class",
@@ -103,8 +111,12 @@ def _scalar(df: DataFrame):
 
 def pageview_window_replay(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Final count per postcode and window: on-time plus late-accepted rows."""
+    return window_counts(classified_valid(spark, base, settings))
+
+
+def window_counts(classified: DataFrame) -> DataFrame:
     return (
-        _counted(classified_valid(spark, base, settings))
+        _counted(classified.where(F.col("reason").isNull()))
         .groupBy("postcode", "window_start", "window_end")
         .agg(F.count(F.lit(1)).alias("count"))
     )

@@ -47,3 +47,11 @@ def table_path(base: str, name: str) -> str:
 def slice_count(spark: SparkSession) -> int:
     """How many ordered slices a distributed scan cuts its input into."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())

@@ -261,3 +261,27 @@ def framed_record(schema_id: int, fields: list[tuple[str, str]]) -> Column:
         col = F.col(name)
         parts.append(avro_long_hex(col.cast("long")) if avro_type == "long" else avro_string_hex(col))
     return F.unhex(F.concat(*parts))
+
+
+def decode_records(messages: DataFrame, registry: DataFrame | dict, subject: str = PAGEVIEW_SUBJECT) -> DataFrame:
+    """Adds ``schema_id``, ``error`` (null when decoded) and the reader fields
+    of the newest schema of ``subject``, with reader defaults applied.
+
+    The record's broker time is kept as ``broker_time``, since the event has
+    its own ``timestamp`` field.
+    """
+    if "timestamp" in messages.columns:
+        messages = messages.withColumnRenamed("timestamp", "broker_time")
+    schemas = registry if isinstance(registry, dict) else load_registry(registry)
+    reader = latest_reader(schemas, subject)
+    decode = decoder(schemas, reader, subject)
+    framed = messages.withColumn("schema_id", framed_schema_id(F.col("value")))
+    decoded = framed.withColumn("_d", decode(F.col("value"), F.col("schema_id")))
+    out = decoded.withColumn("error", F.col("_d.error"))
+    struct_type = out.schema["_d"].dataType
+    for name, _ in reader.fields:
+        value = F.col(f"_d.{name}")
+        if name in reader.defaults:
+            value = F.when(F.col(f"_d.has_{name}"), value).otherwise(F.lit(reader.defaults[name]).cast(struct_type[name].dataType))
+        out = out.withColumn(name, F.when(F.col("error").isNull(), value))
+    return out.drop("_d")

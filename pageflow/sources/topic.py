@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pageflow.config import KafkaSettings
+from pageflow.session import is_file
 from pageflow.sources.tables import APP_MESSAGES, SCHEMAS
 
 
@@ -57,6 +58,11 @@ def topic_stream(spark: SparkSession, source: str | KafkaSettings, max_files_per
     reader = spark.readStream.schema(SCHEMAS[APP_MESSAGES])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if is_file(spark, source):
+        # A file stream watches a folder; a single captured file is read as
+        # the one matching file of its folder.
+        folder, name = source.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(source)
 
 
