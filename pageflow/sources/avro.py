@@ -234,7 +234,8 @@ def _varint_hex(z: Column) -> Column:
     parts = []
     for i in range(10):
         rest = F.shiftrightunsigned(z, 7 * i)
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != F.lit(0)
+        # Shift distances of 64 or more wrap on the JVM; nothing follows the tenth byte.
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != F.lit(0) if 7 * (i + 1) < 64 else F.lit(False)
         byte = F.when(more, (rest.bitwiseAND(F.lit(0x7F))).bitwiseOR(F.lit(0x80))).otherwise(rest.bitwiseAND(F.lit(0x7F)))
         present = F.lit(True) if i == 0 else rest != F.lit(0)
         parts.append(F.when(present, _byte_hex(byte)).otherwise(F.lit("")))
