@@ -29,10 +29,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pageflow.operators.scan import prefix_scan
+
 from pageflow.config import CLASS_LATE_ACCEPTED, CLASS_ON_TIME, CLASS_TOO_LATE, PipelineSettings
 
 # A minute table up to this many rows is broadcast to the rows it classifies.
 BROADCAST_MINUTES = 2_000_000
+# Up to this many rows, the suffix minimum over held minutes runs in one task.
+SMALL_SCAN_ROWS = 500_000
 
 
 def arrival_position(*order_cols: str) -> Column:
@@ -45,13 +49,23 @@ def first_reaching(
     value_col: str,
     pos_col: str,
     offsets: Mapping[str, int],
+    end_minutes: DataFrame | None = None,
+    window_minutes: int = 1,
 ) -> tuple[DataFrame, int]:
-    """Per minute ``x``, the first arrival whose value reaches ``60 x + off``.
-
-    Returns the table ``(end_minute, first_<name>...)``, in which the column
-    for offset ``off`` holds the smallest ``pos`` among rows with
-    ``value >= 60 * end_minute + off`` (null when none), and its row count.
-    Values must be non-negative epoch seconds.
+    """Per window-end minute ``x``, the first arrival whose value reaches ``60 x + off``.
+
+    Returns ``(table, rows)``: the table has ``end_minute`` and, for each
+    named offset, ``first_<name>``, the smallest ``pos`` among rows with
+    ``value >= 60 * end_minute + off`` (null when none). The end minutes are
+    those of the windows holding the rows' values, or ``end_minutes`` if
+    given. Values are non-negative epoch seconds.
+
+    Only minutes that hold values are materialised: for a threshold in
+    minute ``y`` at second ``r``, the answer is the smaller of the first
+    arrival in ``y`` at or after second ``r`` (an exact lookup) and the
+    suffix minimum over the held minutes after ``y``. The suffix minimum is
+    one ordered pass over the held minutes plus one probe per end minute and
+    offset; it runs in one task while small and as a distributed scan beyond.
     """
     value = F.col(value_col)
     rems = sorted({off % 60 for off in offsets.values()})
@@ -66,35 +80,44 @@ def first_reaching(
             *[F.min(F.when(F.col("sec") >= F.lit(r), F.col("pos"))).alias(f"first_ge_{r}") for r in rems],
         )
     )
-    # The minute table is small; materialise it once so that its bounds and the
-    # later join read the same rows.
+    # The minute table is small; materialise it once so that its size and the
+    # later joins read the same rows.
     per_minute = per_minute.checkpoint(eager=True)
-    bounds = per_minute.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
-    spark = rows.sparkSession
-    if bounds is None or bounds["lo"] is None:
-        empty = spark.createDataFrame([], "end_minute long, " + ", ".join(f"first_{n} {per_minute.schema['first_all'].dataType.simpleString()}" for n in offsets))
-        return empty, 0
-    lo = int(bounds["lo"])
-    reach = max(off // 60 for off in offsets.values()) + 1
-    hi = int(bounds["hi"])
-    span = hi - lo + 1
-    # Window ends of interest lie in [lo, hi + 1]; suffix values need minutes up to hi.
-    spine = spark.range(lo - reach - 1, hi + 2).withColumnRenamed("id", "minute")
-    dense = spine.join(per_minute, "minute", "left")
-    down = Window.orderBy(F.col("minute").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dense = dense.withColumn("suffix_all", F.min("first_all").over(down))
-    ahead = Window.orderBy("minute")
-    table = dense.select(
-        F.col("minute").alias("end_minute"),
-        *[
-            F.least(
-                F.lead(f"first_ge_{off % 60}", off // 60).over(ahead),
-                F.lead("suffix_all", off // 60 + 1).over(ahead),
-            ).alias(f"first_{name}")
-            for name, off in offsets.items()
-        ],
-    ).where(F.col("end_minute").between(lo - 1, hi + 1))
-    return table, span + 3
+    held = per_minute.count()
+    pos_type = per_minute.schema["first_all"].dataType
+    if end_minutes is None:
+        end_minutes = per_minute.select(
+            (F.floor(F.col("minute") / F.lit(window_minutes)) * F.lit(window_minutes) + F.lit(window_minutes)).cast("long").alias("end_minute")
+        ).distinct()
+    ends = end_minutes.select(F.col("end_minute").cast("long")).distinct().checkpoint(eager=True)
+    n_ends = ends.count()
+    if held == 0 or n_ends == 0:
+        cols = ", ".join(f"first_{n} {pos_type.simpleString()}" for n in offsets) if held else ", ".join(f"first_{n} string" for n in offsets)
+        return rows.sparkSession.createDataFrame([], "end_minute long, " + cols), 0
+
+    # Probes: for each end minute and offset, the first held minute to look at.
+    probes = None
+    for name, off in offsets.items():
+        p = ends.select("end_minute", F.lit(name).alias("tag"), (F.col("end_minute") + F.lit(off // 60 + 1)).alias("minute"))
+        probes = p if probes is None else probes.unionByName(p)
+    marks = per_minute.select("minute", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("end_minute"), F.lit(None).cast("string").alias("tag"), "first_all")
+    marks = marks.unionByName(probes.select("minute", F.lit(1).alias("kind"), "end_minute", "tag", F.lit(None).cast(pos_type).alias("first_all")))
+    order = [F.col("minute").desc(), F.col("kind"), F.col("end_minute"), F.col("tag")]
+    if held + n_ends * len(offsets) <= SMALL_SCAN_ROWS:
+        down = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        scanned = marks.withColumn("after", F.min("first_all").over(down))
+    else:
+        scanned = prefix_scan(marks, order, {"after": ("min", "first_all")}, inclusive=True)
+    after = scanned.where(F.col("kind") == 1).select("end_minute", "tag", "after")
+
+    table = ends
+    for name, off in offsets.items():
+        r = off % 60
+        exact = per_minute.select((F.col("minute") - F.lit(off // 60)).alias("end_minute"), F.col(f"first_ge_{r}").alias(f"_in_{name}"))
+        later = after.where(F.col("tag") == name).select("end_minute", F.col("after").alias(f"_after_{name}"))
+        table = table.join(exact, "end_minute", "left").join(later, "end_minute", "left")
+        table = table.withColumn(f"first_{name}", F.least(F.col(f"_in_{name}"), F.col(f"_after_{name}"))).drop(f"_in_{name}", f"_after_{name}")
+    return table, n_ends
 
 
 def lateness_thresholds(valid_rows: DataFrame, pos_col: str, settings: PipelineSettings, value_col: str = "timestamp") -> tuple[DataFrame, int]:
@@ -104,6 +127,7 @@ def lateness_thresholds(valid_rows: DataFrame, pos_col: str, settings: PipelineS
         value_col,
         pos_col,
         {"close": settings.close_after_s, "expire": settings.expire_after_s},
+        window_minutes=settings.window_minutes,
     )
 
 

@@ -237,13 +237,13 @@ def result_freshness(spark: SparkSession, base: str, settings: PipelineSettings
     """Delay from each window's close to its first emission by the watermark."""
     valid = _windowed(routed_messages(spark, base, settings), settings).where(F.col("reason").isNull())
     marked = with_high_water(valid.select(*ORDER, "pos", "timestamp"))
-    reach, size = first_reaching(marked, "high_water_s", "pos", {"emit": settings.close_after_s})
     windows = (
         classified_valid(spark, base, settings)
         .where(F.col("class") == CLASS_ON_TIME)
         .select("postcode", "window_start", "window_end", "end_minute")
         .distinct()
     )
+    reach, size = first_reaching(marked, "high_water_s", "pos", {"emit": settings.close_after_s}, end_minutes=windows.select("end_minute"))
     joined = attach(windows, reach, size).where(F.col("first_emit").isNotNull())
     delay = seconds_between(F.col("first_emit").getField("received_at"), F.col("window_end"))
     return joined.select("postcode", "window_start", delay.alias("delay_s"), (delay <= F.lit(objective_s)).alias("met"))
