@@ -14,12 +14,15 @@ reduces to one tiny row per event-time minute:
 * a map-side partial aggregation gives, per minute, the first arrival at or
   after each needed second of the minute (copies and hot keys collapse
   before the shuffle);
-* a suffix minimum over the dense minute range, whose size is bounded by the
-  event-time span and is checked, gives ``F`` at every window end;
-* the rows meet that table in a broadcast join when it is small enough, and
-  in a shuffle join otherwise.
-
-The result is exact for any arrival order and adds no full-data shuffle.
+* a suffix minimum over the minutes that hold data, plus one probe per
+  window end, gives ``F`` at every window end;
+* the rows meet that table, counted first, in a broadcast join when it is
+  small enough, and in a shuffle join otherwise.
+
+A mark combined over partitions (the minimum of per-partition marks) works
+the same way per partition, taking the latest of the partitions' first
+arrivals. The result is exact for any arrival order and adds no full-data
+shuffle.
 """
 
 from __future__ import annotations
@@ -153,3 +156,99 @@ def classify_from_mark(mark_s: Column, window_end_s: Column, settings: PipelineS
         .when(mark_s >= window_end_s + F.lit(settings.close_after_s), F.lit(CLASS_LATE_ACCEPTED))
         .otherwise(F.lit(CLASS_ON_TIME))
     )
+
+
+def combined_thresholds(
+    valid: DataFrame,
+    pos_col: str,
+    settings: PipelineSettings,
+    partitions: list[tuple[str, int]],
+    marks: dict,
+    window_minutes: int = 1,
+) -> tuple[DataFrame, int]:
+    """Thresholds of a watermark combined over topic partitions.
+
+    The combined mark is the minimum over ``partitions`` of each partition's
+    largest valid event time, ``marks`` holding each partition's value before
+    these rows. It reaches ``v`` before a row exactly when every partition
+    either had reached ``v`` already or has a first arrival reaching ``v``
+    that precedes the row. So per window end and offset this returns
+    ``<name>_unreached`` (some partition never reaches it), and
+    ``<name>_first``, the latest of the partitions' first arrivals (null
+    when all had reached it before). Rows are ``topic, partition,
+    timestamp`` and ``pos_col``.
+    """
+    offsets = {"close": settings.close_after_s, "expire": settings.expire_after_s}
+    value = F.col("timestamp")
+    rems = sorted({off % 60 for off in offsets.values()})
+    minute = F.floor(value / F.lit(60)).cast("long")
+    sec = value - minute * F.lit(60)
+    per_minute = (
+        valid.select("topic", "partition", minute.alias("minute"), sec.alias("sec"), F.col(pos_col).alias("pos"))
+        .groupBy("topic", "partition", "minute")
+        .agg(
+            F.min("pos").alias("first_all"),
+            *[F.min(F.when(F.col("sec") >= F.lit(r), F.col("pos"))).alias(f"first_ge_{r}") for r in rems],
+        )
+        .checkpoint(eager=True)
+    )
+    pos_type = per_minute.schema["first_all"].dataType
+    ends = per_minute.select(
+        (F.floor(F.col("minute") / F.lit(window_minutes)) * F.lit(window_minutes) + F.lit(window_minutes)).cast("long").alias("end_minute")
+    ).distinct()
+    known = F.array(
+        *[
+            F.struct(F.lit(t).alias("topic"), F.lit(int(p)).alias("partition"), F.lit(marks.get((t, p))).cast("long").alias("mark_s"))
+            for t, p in partitions
+        ]
+    )
+    # Every window end meets each partition: the fan-out is the partition count.
+    grid = ends.select("end_minute", F.explode(known).alias("q")).select("end_minute", "q.topic", "q.partition", "q.mark_s")
+    probes = None
+    for name, off in offsets.items():
+        p = grid.select("topic", "partition", "end_minute", F.lit(name).alias("tag"), (F.col("end_minute") + F.lit(off // 60 + 1)).alias("minute"))
+        probes = p if probes is None else probes.unionByName(p)
+    held = per_minute.select(
+        "topic", "partition", "minute", F.lit(0).alias("kind"), F.lit(None).cast("long").alias("end_minute"), F.lit(None).cast("string").alias("tag"), "first_all"
+    )
+    rows = held.unionByName(probes.select("topic", "partition", "minute", F.lit(1).alias("kind"), "end_minute", "tag", F.lit(None).cast(pos_type).alias("first_all")))
+    # Per partition, the held minutes and probes span the batch's event time,
+    # not its row count.
+    down = Window.partitionBy("topic", "partition").orderBy(F.col("minute").desc(), "kind", "end_minute", "tag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = rows.withColumn("after", F.min("first_all").over(down)).where(F.col("kind") == 1)
+    table = grid
+    for name, off in offsets.items():
+        r = off % 60
+        exact = per_minute.select("topic", "partition", (F.col("minute") - F.lit(off // 60)).alias("end_minute"), F.col(f"first_ge_{r}").alias(f"_in_{name}"))
+        later = after.where(F.col("tag") == name).select("topic", "partition", "end_minute", F.col("after").alias(f"_after_{name}"))
+        table = table.join(exact, ["topic", "partition", "end_minute"], "left").join(later, ["topic", "partition", "end_minute"], "left")
+        v = F.col("end_minute") * F.lit(60) + F.lit(off)
+        table = table.withColumn(f"_pre_{name}", F.coalesce(F.col("mark_s") >= v, F.lit(False))).withColumn(
+            f"_first_{name}", F.least(F.col(f"_in_{name}"), F.col(f"_after_{name}"))
+        )
+    out = table.groupBy("end_minute").agg(
+        *[
+            agg
+            for name in offsets
+            for agg in (
+                (F.count_if(~F.col(f"_pre_{name}") & F.col(f"_first_{name}").isNull()) > 0).alias(f"{name}_unreached"),
+                F.max(F.when(~F.col(f"_pre_{name}"), F.col(f"_first_{name}"))).alias(f"{name}_first"),
+            )
+        ]
+    )
+    out = out.checkpoint(eager=True)
+    return out, out.count()
+
+
+def combined_class(pos: Column) -> Column:
+    """Lateness class from a row's position and its combined thresholds."""
+
+    def reached(name: str) -> Column:
+        return ~F.col(f"{name}_unreached") & (F.col(f"{name}_first").isNull() | (F.col(f"{name}_first") < pos))
+
+    return (
+        F.when(F.col("expire_unreached").isNull(), F.lit(CLASS_ON_TIME))
+        .when(reached("expire"), F.lit(CLASS_TOO_LATE))
+        .when(reached("close"), F.lit(CLASS_LATE_ACCEPTED))
+        .otherwise(F.lit(CLASS_ON_TIME))
+    )

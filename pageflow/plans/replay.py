@@ -23,6 +23,7 @@ from pageflow.functions.render import event_line, late_line, window_line
 from pageflow.functions.validation import route
 from pageflow.functions.windows import seconds_between, truncate_seconds, with_window
 from pageflow.operators.dedup import distinct_messages
+from pageflow.operators.emissions import expand_corrections
 from pageflow.operators.lateness import arrival_position, attach, classify_from_mark, first_reaching, lateness_class, lateness_thresholds
 from pageflow.operators.scan import prefix_scan, rank_in_order
 from pageflow.sources.tables import web_events
@@ -149,15 +150,14 @@ def late_corrections(spark: SparkSession, base: str) -> DataFrame:
 
 def emission_log(classified: DataFrame) -> DataFrame:
     """Every line the aggregate output receives: the first emission of each
-    window with on-time rows, then one correction per late-accepted row."""
-    first = (
-        classified.where(F.col("class") == CLASS_ON_TIME)
-        .groupBy("postcode", "window_start", "window_end")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .withColumn("seq", F.lit(1))
+    window with on-time rows (its on-time count), then one correction per
+    late-accepted row carrying the new total; all from one count per window."""
+    parts = _window_parts(classified)
+    first = parts.where(F.col("on_time") > 0).select("postcode", "window_start", "window_end", F.col("on_time").alias("count"), F.lit(1).alias("seq"))
+    corrections = expand_corrections(parts, ["postcode", "window_start"], "on_time", "late").select(
+        "postcode", "window_start", "window_end", "count", (F.col("k") + F.when(F.col("on_time") > 0, 1).otherwise(0)).alias("seq")
     )
-    corrections = late_corrections_of(classified).select("postcode", "window_start", "window_end", "count", "seq")
-    log = first.select("postcode", "window_start", "window_end", "count", "seq").unionByName(corrections)
+    log = first.unionByName(corrections)
     return log.withColumn("line", window_line())
 
 

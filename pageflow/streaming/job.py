@@ -9,7 +9,10 @@ One ``foreachBatch`` query does, for micro-batch ``n``:
 3. validate, and classify each valid row against the combined high-water
    mark it meets on arrival: the minimum over the topic partitions of the
    largest valid event time each has delivered, seeded from state version
-   ``n - 1`` and advanced row by row with a distributed ordered scan;
+   ``n - 1``. No row-by-row scan is needed: per partition and event-time
+   minute the batch's first arrivals are aggregated, and a row is late
+   exactly when every partition's first arrival reaching its threshold
+   precedes it (``operators/lateness.py``);
 4. write rejects and too-late rows to the dead-letter output;
 5. merge the counted rows into the open windows (a union and a sum), emit
    each window's first line once the mark passes its end, and one
@@ -24,8 +27,6 @@ nothing is lost or repeated. Readers take only committed batches.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ from pageflow.config import (
 )
 from pageflow.functions.render import event_line, late_line, window_line
 from pageflow.functions.validation import reject_reason
-from pageflow.operators.scan import prefix_scan, rank_in_order
+from pageflow.operators.emissions import expand_corrections
+from pageflow.operators.lateness import BROADCAST_MINUTES, combined_class, combined_thresholds
 from pageflow.session import scratch_path, use_utc
 from pageflow.sinks.files import batch_folder, read_lines, write_lines
 from pageflow.sources.avro import PAGEVIEW_SUBJECT, decode_records, load_registry
@@ -49,30 +51,13 @@ from pageflow.sources.tables import app_messages, table_location, writer_schemas
 from pageflow.sources.topic import topic_stream
 from pageflow.streaming import state
 
+# Counts of each batch (quarantined, decoded, rejected, too late) are kept
+# beside its state version as a one-row report.
+
 ORDER = ["broker_time", "topic", "partition", "offset"]
 assert tuple(o if o != "broker_time" else "timestamp" for o in ORDER) == MESSAGE_ARRIVAL_ORDER
 
 
-@dataclass
-class BatchReport:
-    batch_id: int
-    quarantined: int
-    decoded: int
-    rejected: int
-    too_late: int
-    lines: int
-
-
-def _combined_mark(cols: list, known: list) -> F.Column:
-    """The minimum over partitions, defined only once every partition has a mark."""
-    if not cols:
-        return F.lit(None).cast("long")
-    all_known = F.lit(True)
-    for c in cols:
-        all_known = all_known & c.isNotNull()
-    return F.when(all_known, F.least(*cols) if len(cols) > 1 else cols[0])
-
-
 class WindowCountBatch:
     """The per-batch function given to ``foreachBatch``."""
 
@@ -82,7 +67,6 @@ class WindowCountBatch:
         self.partitions = sorted({(str(t), int(p)) for t, p in partitions})
         self.settings = settings
         self.subject = subject
-        self.reports: list[BatchReport] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -105,97 +89,97 @@ class WindowCountBatch:
         ok = decoded.where(F.col("error").isNull())
         d_obs = Observation(f"decoded-{n}")
         write_lines(ok.observe(d_obs, F.count(F.lit(1)).alias("n")).withColumn("line", event_line()), batch_folder(p.raw, n))
+        self._q_obs, self._d_obs = q_obs, d_obs
 
         routed = ok.withColumn("reason", reject_reason(s))
-        valid = routed.where(F.col("reason").isNull())
         width = s.window_s
-        valid = valid.withColumn("window_start_s", F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(width))).withColumn(
-            "window_end_s", F.col("window_start_s") + F.lit(width)
+        valid = (
+            routed.where(F.col("reason").isNull())
+            .withColumn("window_start_s", F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(width)))
+            .withColumn("window_end_s", F.col("window_start_s") + F.lit(width))
+            .withColumn("end_minute", (F.col("window_end_s") / F.lit(60)).cast("long"))
+            .withColumn("pos", F.struct(*[F.col(c) for c in ORDER]))
         )
 
         prev_version = state.latest_before(spark, p.state, n)
         marks_df, windows_df = state.load(spark, p.state, prev_version)
         marks = {(r["topic"], int(r["partition"])): r["mark_s"] for r in marks_df.collect()}
-        seen = {(r["topic"], int(r["partition"])) for r in valid.select("topic", "partition").distinct().collect()}
-        parts = sorted(set(self.partitions) | set(marks) | seen)
-
-        values = {
-            f"_pm{i}": ("max", F.when((F.col("topic") == t) & (F.col("partition") == pn), F.col("timestamp")))
-            for i, (t, pn) in enumerate(parts)
-        }
-        scanned = prefix_scan(valid, ORDER, values) if parts else valid
-        per_part = []
-        for i, k in enumerate(parts):
-            c = F.col(f"_pm{i}")
-            per_part.append(F.greatest(c, F.lit(marks[k]).cast("long")) if marks.get(k) is not None else c)
-        mark = _combined_mark(per_part, parts)
-        end = F.col("window_end_s")
-        cls = (
-            F.when(mark.isNull(), F.lit(CLASS_ON_TIME))
-            .when(mark >= end + F.lit(s.expire_after_s), F.lit(CLASS_TOO_LATE))
-            .when(mark >= end + F.lit(s.close_after_s), F.lit(CLASS_LATE_ACCEPTED))
-            .otherwise(F.lit(CLASS_ON_TIME))
-        )
-        classified = scanned.withColumn("class", cls).drop(*values.keys()).checkpoint(eager=True)
+        # One small job gives both the partitions this batch delivered and
+        # their marks after it.
+        batch_marks = {(r["topic"], int(r["partition"])): r["mark_s"] for r in valid.groupBy("topic", "partition").agg(F.max("timestamp").alias("mark_s")).collect()}
+        parts = sorted(set(self.partitions) | set(marks) | set(batch_marks))
+
+        if batch_marks:
+            table, size = combined_thresholds(valid.select("topic", "partition", "timestamp", "pos"), "pos", s, parts, marks, s.window_minutes)
+            side = F.broadcast(table) if size <= BROADCAST_MINUTES else table
+            classified = valid.join(side, "end_minute", "left").withColumn("class", combined_class(F.col("pos")))
+        else:
+            classified = valid.withColumn("class", F.lit(CLASS_ON_TIME))
+        classified = classified.drop("value", "key").persist()
+        try:
+            self._emit(spark, routed, classified, windows_df, marks, batch_marks, parts, n, s)
+        finally:
+            classified.unpersist()
+
+    def _emit(self, spark, routed, classified, windows_df, marks, batch_marks, parts, n, s) -> None:
+        p = self.paths
+        key = ["topic", "partition", "offset"]
+        width = s.window_s
 
         # Dead letters: rejects and too-late rows, one output.
-        rejects = routed.where(F.col("reason").isNotNull()).select(*key, "reason", event_line().alias("line"))
-        late = classified.where(F.col("class") == CLASS_TOO_LATE).select(*key, F.lit(REASON_TOO_LATE).alias("reason"), late_line(event_line()).alias("line"))
         r_obs, l_obs = Observation(f"rejected-{n}"), Observation(f"too-late-{n}")
-        dead = rejects.observe(r_obs, F.count(F.lit(1)).alias("n")).unionByName(late.observe(l_obs, F.count(F.lit(1)).alias("n")))
+        rejects = routed.where(F.col("reason").isNotNull()).observe(r_obs, F.count(F.lit(1)).alias("n"))
+        late = classified.where(F.col("class") == CLASS_TOO_LATE).observe(l_obs, F.count(F.lit(1)).alias("n"))
+        dead = rejects.select(*key, "reason", event_line().alias("line")).unionByName(
+            late.select(*key, F.lit(REASON_TOO_LATE).alias("reason"), late_line(event_line()).alias("line"))
+        )
         write_lines(dead, batch_folder(p.dead_letter, n))
 
         # Window counts of this batch, merged into the open windows.
-        counted = classified.where(F.col("class") != CLASS_TOO_LATE)
-        batch_counts = counted.groupBy("postcode", "window_start_s").agg(
+        batch_counts = classified.where(F.col("class") != CLASS_TOO_LATE).groupBy("postcode", "window_start_s").agg(
             F.count_if(F.col("class") == CLASS_ON_TIME).alias("on_time"),
-            F.count_if(F.col("class") == CLASS_LATE_ACCEPTED).alias("late"),
+            F.count_if(F.col("class") == CLASS_LATE_ACCEPTED).alias("batch_late"),
         )
         prior = windows_df.select("postcode", "window_start_s", F.col("on_time").alias("prev_on_time"), F.col("late").alias("prev_late"), "emitted")
         merged = (
             prior.join(batch_counts, ["postcode", "window_start_s"], "full")
-            .fillna(0, ["prev_on_time", "prev_late", "on_time", "late"])
+            .fillna(0, ["prev_on_time", "prev_late", "on_time", "batch_late"])
             .fillna(False, ["emitted"])
             .withColumn("on_time", F.col("prev_on_time") + F.col("on_time"))
-            .withColumn("late", F.col("prev_late") + F.col("late"))
-        ).checkpoint(eager=True)
-
-        # One correction per late-accepted row.
-        late_rows = counted.where(F.col("class") == CLASS_LATE_ACCEPTED)
-        ranked = rank_in_order(late_rows, ORDER, ["postcode", "window_start_s"], out="k")
-        corr = ranked.join(merged.select("postcode", "window_start_s", F.col("on_time").alias("c"), "prev_late"), ["postcode", "window_start_s"])
-        corrections = corr.select(
-            "postcode",
-            "window_start_s",
-            (F.col("c") + F.col("prev_late") + F.col("k")).alias("count"),
-        )
-
-        # The mark after the batch decides which windows close and expire.
-        batch_marks = valid.groupBy("topic", "partition").agg(F.max("timestamp").alias("mark_s"))
-        new_marks = marks_df.unionByName(batch_marks).groupBy("topic", "partition").agg(F.max("mark_s").alias("mark_s"))
-        mark_rows = {(r["topic"], int(r["partition"])): r["mark_s"] for r in new_marks.collect()}
-        after = None
-        if parts and all(mark_rows.get(k) is not None for k in parts):
-            after = min(int(mark_rows[k]) for k in parts)
-
-        closes = F.lit(False) if after is None else F.lit(after) >= F.col("window_start_s") + F.lit(width + s.close_after_s)
-        first = merged.where((F.col("on_time") > 0) & ~F.col("emitted") & closes).select("postcode", "window_start_s", F.col("on_time").alias("count"))
-        lines = first.unionByName(corrections)
-        lines = lines.withColumn("window_start", F.timestamp_seconds("window_start_s")).withColumn(
-            "window_end", F.timestamp_seconds(F.col("window_start_s") + F.lit(width))
-        )
-        write_lines(lines.withColumn("line", window_line()), batch_folder(p.aggregated, n))
-
-        expired = F.lit(False) if after is None else F.lit(after) >= F.col("window_start_s") + F.lit(width + s.expire_after_s)
-        kept = merged.withColumn("emitted", F.col("emitted") | ((F.col("on_time") > 0) & closes)).where(~expired)
-        state.save(spark, p.state, n, new_marks, kept)
-        state.commit(spark, p.state, n)
-        self.reports.append(
-            BatchReport(n, _get(q_obs), _get(d_obs), _get(r_obs), _get(l_obs), 0)
+            .withColumn("late", F.col("prev_late") + F.col("batch_late"))
+            .persist()
         )
+        try:
+            # The mark after the batch decides which windows close and expire.
+            new_marks = {k: max(v for v in (marks.get(k), batch_marks.get(k)) if v is not None) for k in set(marks) | set(batch_marks)}
+            after = min(int(new_marks[k]) for k in parts) if parts and all(k in new_marks for k in parts) else None
+            closes = F.lit(False) if after is None else F.lit(after) >= F.col("window_start_s") + F.lit(width + s.close_after_s)
+            first = merged.where((F.col("on_time") > 0) & ~F.col("emitted") & closes).select("postcode", "window_start_s", F.col("on_time").alias("count"))
+            # One correction per late row of this batch, numbered after the
+            # window's earlier corrections.
+            base = merged.withColumn("start", F.col("on_time") + F.col("prev_late"))
+            corrections = expand_corrections(base, ["postcode", "window_start_s"], "start", "batch_late").select("postcode", "window_start_s", "count")
+            lines = first.unionByName(corrections)
+            lines = lines.withColumn("window_start", F.timestamp_seconds("window_start_s")).withColumn(
+                "window_end", F.timestamp_seconds(F.col("window_start_s") + F.lit(width))
+            )
+            write_lines(lines.withColumn("line", window_line()), batch_folder(p.aggregated, n))
+
+            expired = F.lit(False) if after is None else F.lit(after) >= F.col("window_start_s") + F.lit(width + s.expire_after_s)
+            kept = merged.withColumn("emitted", F.col("emitted") | ((F.col("on_time") > 0) & closes)).where(~expired)
+            marks_out = spark.createDataFrame([(t, int(pn), int(v)) for (t, pn), v in sorted(new_marks.items())], state.MARKS_SCHEMA)
+            state.save(spark, p.state, n, marks_out, kept)
+            report = spark.createDataFrame(
+                [(n, _observed(self._q_obs), _observed(self._d_obs), _observed(r_obs), _observed(l_obs))],
+                "batch_id bigint, quarantined bigint, decoded bigint, rejected bigint, too_late bigint",
+            )
+            report.write.mode("overwrite").parquet(f"{state.version_path(p.state, n)}/report")
+            state.commit(spark, p.state, n)
+        finally:
+            merged.unpersist()
 
 
-def _get(obs: Observation) -> int:
+def _observed(obs: Observation) -> int:
     try:
         return int(obs.get.get("n", 0))
     except Exception:
