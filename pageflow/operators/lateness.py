@@ -86,14 +86,17 @@ def first_reaching(
     # The minute table is small; materialise it once so that its size and the
     # later joins read the same rows.
     per_minute = per_minute.checkpoint(eager=True)
-    held = per_minute.count()
     pos_type = per_minute.schema["first_all"].dataType
+    end_of = (F.floor(F.col("minute") / F.lit(window_minutes)) * F.lit(window_minutes) + F.lit(window_minutes)).cast("long")
     if end_minutes is None:
-        end_minutes = per_minute.select(
-            (F.floor(F.col("minute") / F.lit(window_minutes)) * F.lit(window_minutes) + F.lit(window_minutes)).cast("long").alias("end_minute")
-        ).distinct()
-    ends = end_minutes.select(F.col("end_minute").cast("long")).distinct().checkpoint(eager=True)
-    n_ends = ends.count()
+        # End minutes follow from the held minutes: one job sizes both.
+        sizes = per_minute.agg(F.count(F.lit(1)).alias("held"), F.count_distinct(end_of).alias("ends")).first()
+        held, n_ends = int(sizes["held"]), int(sizes["ends"])
+        ends = per_minute.select(end_of.alias("end_minute")).distinct()
+    else:
+        held = per_minute.count()
+        ends = end_minutes.select(F.col("end_minute").cast("long")).distinct().checkpoint(eager=True)
+        n_ends = ends.count()
     if held == 0 or n_ends == 0:
         cols = ", ".join(f"first_{n} {pos_type.simpleString()}" for n in offsets) if held else ", ".join(f"first_{n} string" for n in offsets)
         return rows.sparkSession.createDataFrame([], "end_minute long, " + cols), 0

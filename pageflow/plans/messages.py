@@ -12,7 +12,7 @@ from pageflow.functions.windows import truncate_seconds
 from pageflow.operators.scan import prefix_scan
 from pageflow.plans import feed, replay
 from pageflow.session import scratch_path
-from pageflow.sources.avro import PAGEVIEW_SUBJECT, READER_COLUMNS, decode_records, framed_record
+from pageflow.sources.avro import PAGEVIEW_SUBJECT, READER_COLUMNS, decode_records, framed_record, load_registry
 from pageflow.sources.tables import app_messages, offset_samples, writer_schemas
 from pageflow.sources.topic import publish_records
 
@@ -62,14 +62,14 @@ def skip_corrupt_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def schema_version_mix(spark: SparkSession, base: str) -> DataFrame:
     """Records per writer schema id and hour, with registration and decode counts."""
-    registry = writer_schemas(spark, base).where(F.col("subject") == PAGEVIEW_SUBJECT).select(
-        "schema_id", F.lit(True).alias("registered")
-    )
-    d = _decoded(spark, base)
+    schemas = load_registry(writer_schemas(spark, base))  # size-checked
+    registered = [(sid,) for sid, w in schemas.items() if w.subject == PAGEVIEW_SUBJECT]
+    registry = spark.createDataFrame(registered, "schema_id int").withColumn("registered", F.lit(True))
+    d = decode_records(app_messages(spark, base), schemas)
     agg = d.groupBy(truncate_seconds(F.col("broker_time"), 3600).alias("hour"), "schema_id").agg(
         F.count(F.lit(1)).alias("messages"), F.count_if(F.col("error").isNull()).alias("decoded")
     )
-    joined = agg.join(F.broadcast(registry.dropDuplicates(["schema_id"])), "schema_id", "left")
+    joined = agg.join(F.broadcast(registry), "schema_id", "left")
     return joined.select("hour", "schema_id", "messages", F.coalesce("registered", F.lit(False)).alias("registered"), "decoded")
 
 
