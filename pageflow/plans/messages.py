@@ -56,7 +56,8 @@ def skip_corrupt_messages(spark: SparkSession, base: str) -> DataFrame:
     from pyspark.sql import Observation
 
     d = _decoded(spark, base).where(F.col("error").isNotNull())
-    d = d.observe(Observation("quarantine"), F.count(F.lit(1)).alias("skipped"))
+    skipped = d.observe(Observation("quarantine"), F.count(F.lit(1)).alias("skipped"))
+    skipped.select(*KEY, "broker_time", "value", F.col("error").alias("reason")).write.mode("overwrite").parquet(scratch_path(spark, "quarantine"))
     return d.select(*KEY, "value", F.col("error").alias("reason"))
 
 

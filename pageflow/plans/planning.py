@@ -22,7 +22,7 @@ DEFAULT = PipelineSettings()
 
 
 def hourly_counts(spark: SparkSession, base: str) -> DataFrame:
-    counts = replay.pageview_window_replay(spark, base)
+    counts = replay.window_counts(replay.classified_valid(spark, base))
     return counts.groupBy("postcode", truncate_seconds(F.col("window_start"), 3600).alias("hour")).agg(F.sum("count").alias("n"))
 
 

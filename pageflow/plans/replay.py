@@ -8,6 +8,7 @@ form ``name(spark, base)`` reads the capture folder ``base``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ from pageflow.operators.dedup import distinct_messages
 from pageflow.operators.emissions import expand_corrections
 from pageflow.operators.lateness import arrival_position, attach, classify_from_mark, first_reaching, lateness_class, lateness_thresholds
 from pageflow.operators.scan import prefix_scan, rank_in_order
+from pageflow.session import scratch_path
+from pageflow.sinks.files import write_lines
 from pageflow.sources.tables import web_events
 
 DEFAULT = PipelineSettings()
@@ -110,9 +113,31 @@ def _scalar(df: DataFrame):
 # ---------------------------------------------------------------------------
 
 
-def pageview_window_replay(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
-    """Final count per postcode and window: on-time plus late-accepted rows."""
-    return window_counts(classified_valid(spark, base, settings))
+def pageview_window_replay(spark: SparkSession, base: str, out: str | None = None, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """Runs the bounded topology: writes the raw, aggregate and dead-letter
+    outputs as the streaming job does (windows still open at the end are
+    emitted by the end of input), and returns the final count per postcode
+    and window, read back from what was written."""
+    root = out or scratch_path(spark, "replay")
+    classified = classified_messages(spark, base, settings)
+    write_replay_outputs(classified, root)
+    return spark.read.schema("postcode string, window_start timestamp, window_end timestamp, count bigint").parquet(f"{root}/counts")
+
+
+def write_replay_outputs(classified: DataFrame, root: str) -> None:
+    """Writes ``raw``, ``dlq`` and ``aggregated`` line folders and the final
+    ``counts`` table from one classification, persisted (memory, spilling to
+    disk) so the input is read and deduplicated once; a lost block is
+    recomputed from the input."""
+    kept = classified.withColumn("line", event_line()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_lines(kept, f"{root}/raw")
+        write_lines(dead_letters_of(kept), f"{root}/dlq")
+        valid = kept.where(F.col("reason").isNull())
+        write_lines(emission_log(valid), f"{root}/aggregated")
+        window_counts(valid).write.mode("overwrite").parquet(f"{root}/counts")
+    finally:
+        kept.unpersist()
 
 
 def window_counts(classified: DataFrame) -> DataFrame:
@@ -161,10 +186,13 @@ def emission_log(classified: DataFrame) -> DataFrame:
     return log.withColumn("line", window_line())
 
 
-def aggregate_sink(spark: SparkSession, base: str) -> DataFrame:
-    return emission_log(classified_valid(spark, base)).select(
+def aggregate_sink(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Every emission line, appended to the aggregate output and returned."""
+    log = emission_log(classified_valid(spark, base)).select(
         "postcode", "window_start", F.col("seq").cast("int").alias("seq"), F.col("count").cast("long").alias("count"), "line"
     )
+    write_lines(log, out or scratch_path(spark, "aggregated"), mode="append")
+    return log
 
 
 def final_counts_from_emissions(spark: SparkSession, base: str) -> DataFrame:
@@ -216,6 +244,7 @@ def lateness_classes(spark: SparkSession, base: str, settings: PipelineSettings
 def too_late_events(spark: SparkSession, base: str) -> DataFrame:
     """Rows past their window's grace period, with the mark that made them late."""
     classified = classified_valid(spark, base).where(F.col("class") == CLASS_TOO_LATE)
+    write_lines(classified.withColumn("line", late_line(event_line())), scratch_path(spark, "late-dead-letters"))
     # The mark is needed only for the too-late rows; compute it over all valid
     # rows and keep those.
     marks = lateness_classes(spark, base).where(F.col("class") == CLASS_TOO_LATE).select("topic", "partition", "offset", "high_water")
@@ -321,8 +350,11 @@ def dead_letters_of(classified: DataFrame) -> DataFrame:
     )
 
 
-def dead_letter_sink(spark: SparkSession, base: str) -> DataFrame:
-    return dead_letters(spark, base).select("topic", "partition", "offset", "reason", "line")
+def dead_letter_sink(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rejects and too-late rows, written to one dead-letter folder and returned."""
+    dead = dead_letters(spark, base).select("topic", "partition", "offset", "reason", "line")
+    write_lines(dead, out or scratch_path(spark, "dead-letters"))
+    return dead
 
 
 def dlq_ratio_slo(spark: SparkSession, base: str, objective: float = 0.001, span_minutes: int = 60) -> DataFrame:
@@ -360,7 +392,7 @@ def dlq_ratio_slo(spark: SparkSession, base: str, objective: float = 0.001, span
 
 def hourly_postcode_rollup(spark: SparkSession, base: str) -> DataFrame:
     """Final minute counts rolled up to hours for long retention."""
-    counts = pageview_window_replay(spark, base)
+    counts = window_counts(classified_valid(spark, base))
     return counts.groupBy("postcode", _hour("window_start").alias("hour")).agg(
         F.sum("count").cast("long").alias("count"), F.count(F.lit(1)).alias("windows")
     )
