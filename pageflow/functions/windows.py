@@ -15,11 +15,6 @@ def to_timestamp_s(seconds: Column) -> Column:
     return F.timestamp_seconds(seconds)
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole epoch seconds of a timestamp, rounded down."""
-    return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")
-
-
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Difference of two timestamps in seconds, keeping microseconds."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

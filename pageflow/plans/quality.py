@@ -8,8 +8,6 @@ over values already reduced to their distinct members.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -124,7 +122,3 @@ def arrival_delay_quantiles(spark: SparkSession, base: str, accuracy: int = 1000
         F.col("q")[2].alias("p99"),
         F.col("q")[3].alias("p999"),
     )
-
-
-def union_all(frames):
-    return reduce(DataFrame.unionByName, frames)

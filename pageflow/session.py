@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,10 +39,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(base: str, name: str) -> str:
-    return os.path.join(base, f"{name}.parquet")
-
-
 def slice_count(spark: SparkSession) -> int:
     """How many ordered slices a distributed scan cuts its input into."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

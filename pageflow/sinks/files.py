@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 # Largest size of one line file in bytes (10 MiB).
 MAX_FILE_BYTES = 10 * 1024 * 1024
-COMMIT_MARKER = "_COMMITTED"
 
 
 def write_lines(df: DataFrame, path: str, line_col: str = "line", partition_cols: Sequence[str] = (), mode: str = "overwrite", max_records: int | None = None) -> None:

@@ -1,6 +1,5 @@
 """Framed Avro decoding and encoding."""
 
-import os
 
 from pyspark.sql import functions as F
 
