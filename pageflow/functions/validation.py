@@ -52,6 +52,20 @@ def reject_reason(settings: PipelineSettings, postcode: str = "postcode", timest
     )
 
 
+def is_valid(settings: PipelineSettings, postcode: str = "postcode", timestamp: str = "timestamp") -> Column:
+    """True exactly when ``reject_reason`` is null, written as a conjunction
+    so that its null checks and time bounds reach the Parquet scan."""
+    pc = F.col(postcode)
+    ts = F.col(timestamp)
+    return (
+        pc.isNotNull()
+        & ts.isNotNull()
+        & (ts >= F.lit(settings.earliest_valid_s))
+        & (ts <= F.lit(settings.clock_s() + settings.future_drift_s))
+        & ~pc.rlike(BLANK_PATTERN)
+    )
+
+
 def route(df, settings: PipelineSettings, reason_col: str = "reason"):
     """Adds the reject reason; valid rows have a null reason."""
     return df.withColumn(reason_col, reject_reason(settings))

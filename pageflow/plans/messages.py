@@ -13,7 +13,7 @@ from pageflow.operators.scan import prefix_scan
 from pageflow.plans import feed, replay
 from pageflow.session import scratch_path
 from pageflow.sources.avro import PAGEVIEW_SUBJECT, READER_COLUMNS, decode_records, framed_record, load_registry
-from pageflow.sources.tables import app_messages, offset_samples, writer_schemas
+from pageflow.sources.tables import app_messages, offset_samples, web_events, writer_schemas
 from pageflow.sources.topic import publish_records
 
 DEFAULT = PipelineSettings()
@@ -122,8 +122,8 @@ def keyed_records(valid: DataFrame) -> DataFrame:
 
 def publish_keyed_messages(spark: SparkSession, base: str, target: str | None = None, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Encodes valid captured events and writes them to a topic table."""
-    valid = replay.routed_messages(spark, base, settings).where(
-        F.col("reason").isNull() & F.col("user_id").isNotNull() & F.col("webpage").isNotNull()
+    valid = replay.routed_of(web_events(spark, base), settings, valid_only=True).where(
+        F.col("user_id").isNotNull() & F.col("webpage").isNotNull()
     )
     records = keyed_records(valid)
     publish_records(records.select("key", "value"), target or scratch_path(spark, "published"))

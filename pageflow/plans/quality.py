@@ -24,7 +24,7 @@ PAYLOAD = ["user_id", "postcode", "webpage", "timestamp"]
 
 
 def _valid(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
-    return replay.routed_messages(spark, base, settings).where(F.col("reason").isNull())
+    return replay.routed_of(web_events(spark, base), settings, valid_only=True)
 
 
 def producer_duplicate_detection(spark: SparkSession, base: str, within_s: float = 1.0) -> DataFrame:

@@ -21,7 +21,7 @@ from pageflow.config import (
     PipelineSettings,
 )
 from pageflow.functions.render import event_line, late_line, window_line
-from pageflow.functions.validation import route
+from pageflow.functions.validation import is_valid, route
 from pageflow.functions.windows import seconds_between, truncate_seconds, with_window
 from pageflow.operators.dedup import distinct_messages
 from pageflow.operators.emissions import expand_corrections
@@ -45,7 +45,13 @@ def routed_messages(spark: SparkSession, base: str, settings: PipelineSettings =
     return routed_of(web_events(spark, base), settings)
 
 
-def routed_of(events: DataFrame, settings: PipelineSettings = DEFAULT) -> DataFrame:
+def routed_of(events: DataFrame, settings: PipelineSettings = DEFAULT, valid_only: bool = False) -> DataFrame:
+    """Distinct messages with their reason. With ``valid_only`` the rows are
+    filtered before deduplication: validity is a function of the row and
+    copies are equal, so the result is the same, the filter reaches the scan
+    and only valid rows are shuffled."""
+    if valid_only:
+        events = events.where(is_valid(settings))
     return route(distinct_messages(events), settings)
 
 
@@ -64,7 +70,7 @@ def classified_messages(spark: SparkSession, base: str, settings: PipelineSettin
     return classified_of(web_events(spark, base), settings)
 
 
-def classified_of(events: DataFrame, settings: PipelineSettings = DEFAULT) -> DataFrame:
+def classified_of(events: DataFrame, settings: PipelineSettings = DEFAULT, valid_only: bool = False) -> DataFrame:
     """Distinct messages with reject ``reason``; valid rows also carry window
     columns, arrival ``pos`` and lateness ``class`` (null when rejected).
 
@@ -72,10 +78,9 @@ def classified_of(events: DataFrame, settings: PipelineSettings = DEFAULT) -> Da
     share position and event time, so they cannot change a first arrival, and
     that aggregation never waits for the deduplicating shuffle.
     """
-    narrow = route(events.select(*ORDER, "postcode", "timestamp"), settings)
-    narrow_valid = narrow.where(F.col("reason").isNull()).withColumn("pos", arrival_position(*ORDER))
+    narrow_valid = events.select(*ORDER, "postcode", "timestamp").where(is_valid(settings)).withColumn("pos", arrival_position(*ORDER))
     table, size = lateness_thresholds(narrow_valid, "pos", settings)
-    rows = _windowed(routed_of(events, settings), settings)
+    rows = _windowed(routed_of(events, settings, valid_only), settings)
     joined = attach(rows, table, size)
     return joined.withColumn(
         "class",
@@ -85,7 +90,7 @@ def classified_of(events: DataFrame, settings: PipelineSettings = DEFAULT) -> Da
 
 def classified_valid(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Distinct valid messages with window columns, ``pos`` and ``class``."""
-    return classified_messages(spark, base, settings).where(F.col("reason").isNull())
+    return classified_of(web_events(spark, base), settings, valid_only=True)
 
 
 def with_high_water(valid: DataFrame) -> DataFrame:
@@ -229,7 +234,7 @@ def end_of_input_flush(spark: SparkSession, base: str, settings: PipelineSetting
 
 def lateness_classes(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Every distinct valid message with the mark it met and its class."""
-    valid = _windowed(routed_messages(spark, base, settings), settings).where(F.col("reason").isNull())
+    valid = _windowed(routed_of(web_events(spark, base), settings, valid_only=True), settings)
     marked = with_high_water(valid.select("topic", "partition", "offset", "received_at", "pos", "timestamp", "window_start", "window_end_s"))
     return marked.select(
         "topic",
@@ -264,7 +269,7 @@ def open_window_state(spark: SparkSession, base: str, at: str = "2024-05-07T12:0
 
 def result_freshness(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT, objective_s: float = 120.0) -> DataFrame:
     """Delay from each window's close to its first emission by the watermark."""
-    valid = _windowed(routed_messages(spark, base, settings), settings).where(F.col("reason").isNull())
+    valid = _windowed(routed_of(web_events(spark, base), settings, valid_only=True), settings)
     marked = with_high_water(valid.select(*ORDER, "pos", "timestamp"))
     windows = (
         classified_valid(spark, base, settings)
@@ -430,7 +435,7 @@ def watermark_delay_tuning(spark: SparkSession, base: str, max_delay_s: int = 60
     under bound ``d`` exactly when ``lag = M - E - grace >= d``; a histogram
     of lags answers every ``d`` at once.
     """
-    valid = _windowed(routed_messages(spark, base, settings), settings).where(F.col("reason").isNull())
+    valid = _windowed(routed_of(web_events(spark, base), settings, valid_only=True), settings)
     marked = with_high_water(valid.select("topic", *[c for c in ORDER if c != "topic"], "pos", "timestamp", "window_end_s"))
     lag = F.col("high_water_s") - F.col("window_end_s") - F.lit(settings.allowed_lateness_s)
     clipped = F.when(F.col("high_water_s").isNull() | (lag < 0), F.lit(-1)).when(lag > max_delay_s, F.lit(max_delay_s + 1)).otherwise(lag)
