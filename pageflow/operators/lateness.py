@@ -180,6 +180,10 @@ def combined_thresholds(
     ``<name>_first``, the latest of the partitions' first arrivals (null
     when all had reached it before). Rows are ``topic, partition,
     timestamp`` and ``pos_col``.
+
+    The two small tables it builds are persisted, not checkpointed: the
+    caller (one micro-batch) unpersists them with ``release`` when done.
+    Returns ``(table, rows, release)``.
     """
     offsets = {"close": settings.close_after_s, "expire": settings.expire_after_s}
     value = F.col("timestamp")
@@ -193,7 +197,7 @@ def combined_thresholds(
             F.min("pos").alias("first_all"),
             *[F.min(F.when(F.col("sec") >= F.lit(r), F.col("pos"))).alias(f"first_ge_{r}") for r in rems],
         )
-        .checkpoint(eager=True)
+        .persist()
     )
     pos_type = per_minute.schema["first_all"].dataType
     ends = per_minute.select(
@@ -239,8 +243,14 @@ def combined_thresholds(
             )
         ]
     )
-    out = out.checkpoint(eager=True)
-    return out, out.count()
+    out = out.persist()
+    n = out.count()
+
+    def release() -> None:
+        out.unpersist()
+        per_minute.unpersist()
+
+    return out, n, release
 
 
 def combined_class(pos: Column) -> Column:

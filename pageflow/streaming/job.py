@@ -109,8 +109,9 @@ class WindowCountBatch:
         batch_marks = {(r["topic"], int(r["partition"])): r["mark_s"] for r in valid.groupBy("topic", "partition").agg(F.max("timestamp").alias("mark_s")).collect()}
         parts = sorted(set(self.partitions) | set(marks) | set(batch_marks))
 
+        release = None
         if batch_marks:
-            table, size = combined_thresholds(valid.select("topic", "partition", "timestamp", "pos"), "pos", s, parts, marks, s.window_minutes)
+            table, size, release = combined_thresholds(valid.select("topic", "partition", "timestamp", "pos"), "pos", s, parts, marks, s.window_minutes)
             side = F.broadcast(table) if size <= BROADCAST_MINUTES else table
             classified = valid.join(side, "end_minute", "left").withColumn("class", combined_class(F.col("pos")))
         else:
@@ -120,6 +121,8 @@ class WindowCountBatch:
             self._emit(spark, routed, classified, windows_df, marks, batch_marks, parts, n, s)
         finally:
             classified.unpersist()
+            if release is not None:
+                release()
 
     def _emit(self, spark, routed, classified, windows_df, marks, batch_marks, parts, n, s) -> None:
         p = self.paths

@@ -57,7 +57,7 @@ def test_combined_partition_marks_match_row_by_row(spark, rows, marks):
     data = [("t", p, i, E0 + dt) for i, (p, dt) in enumerate(rows)]
     df = spark.createDataFrame(data, "topic string, partition int, offset long, timestamp long")
     df = df.withColumn("pos", F.struct("offset")).withColumn("end_minute", ((F.col("timestamp") - F.pmod("timestamp", F.lit(60)) + 60) / 60).cast("long"))
-    table, _ = combined_thresholds(df, "pos", s, parts, {k: v for k, v in state.items() if v is not None})
+    table, _, release = combined_thresholds(df, "pos", s, parts, {k: v for k, v in state.items() if v is not None})
     got = [r["class"] for r in df.join(table, "end_minute", "left").withColumn("class", combined_class(F.col("pos"))).orderBy("offset").collect()]
 
     per = dict(state)
@@ -73,4 +73,5 @@ def test_combined_partition_marks_match_row_by_row(spark, rows, marks):
         else:
             expected.append("too_late")
         per[("t", p)] = t if per[("t", p)] is None else max(per[("t", p)], t)
+    release()
     assert got == expected
