@@ -166,6 +166,57 @@ def decode_body(body: bytes, fields: tuple) -> dict:
     return out
 
 
+def _compile(fields: tuple, names: list[str]):
+    """A reader for one writer schema: ``body -> tuple`` of the reader
+    fields (None where the writer lacks one), raising ``_Bad`` when the body
+    does not parse. Longs and strings, the common case, are read inline."""
+    slots = {n: i for i, n in enumerate(names)}
+    plan = []
+    for name, avro_type in fields:
+        kind = avro_type if isinstance(avro_type, str) and avro_type in ("long", "string") else None
+        plan.append((slots.get(name), kind, avro_type))
+
+    def read(body: bytes) -> tuple:
+        out = [None] * len(names)
+        pos = 0
+        size = len(body)
+        for slot, kind, avro_type in plan:
+            if kind is None:
+                value, pos = _read_value(body, pos, avro_type)
+            else:
+                # Inline zigzag varint.
+                result = 0
+                shift = 0
+                while True:
+                    if pos >= size:
+                        raise _Bad("truncated varint")
+                    b = body[pos]
+                    pos += 1
+                    result |= (b & 0x7F) << shift
+                    if b < 0x80:
+                        break
+                    shift += 7
+                    if shift > 63:
+                        raise _Bad("varint longer than 10 bytes")
+                value = (result >> 1) ^ -(result & 1)
+                if kind == "string":
+                    end = pos + value
+                    if value < 0 or end > size:
+                        raise _Bad("bad length")
+                    try:
+                        value = body[pos:end].decode("utf-8")
+                    except UnicodeDecodeError as exc:
+                        raise _Bad("invalid UTF-8") from exc
+                    pos = end
+            if slot is not None:
+                out[slot] = value
+        if pos != size:
+            raise _Bad("bytes left after record")
+        return tuple(out)
+
+    return read
+
+
 def decoder(registry: dict[int, WriterSchema], reader: WriterSchema, subject: str = PAGEVIEW_SUBJECT):
     """A vectorised UDF ``(value, schema_id) -> struct`` over the reader fields.
 
@@ -173,34 +224,42 @@ def decoder(registry: dict[int, WriterSchema], reader: WriterSchema, subject: st
     field, and ``has_<field>`` flags telling whether the writer had it, so
     that reader defaults are applied with column expressions afterwards.
     """
-    writers = {sid: s.fields for sid, s in registry.items() if s.subject == subject}
     names = [n for n, _ in reader.fields]
+    readers = {sid: _compile(s.fields, names) for sid, s in registry.items() if s.subject == subject}
+    present = {sid: [n in {f for f, _ in s.fields} for n in names] for sid, s in registry.items() if s.subject == subject}
     spark_types = {n: _spark_type(t) for n, t in reader.fields}
     ddl = ", ".join(["error string"] + [f"`{n}` {spark_types[n]}" for n in names] + [f"`has_{n}` boolean" for n in names])
+    width = len(names)
+    missing = (None,) * width
+    absent = [False] * width
 
     @pandas_udf(ddl)
     def decode(values: pd.Series, ids: pd.Series) -> pd.DataFrame:
-        rows = []
+        errors = []
+        cols = [[] for _ in range(width)]
+        flags = [[] for _ in range(width)]
         for value, sid in zip(values, ids):
-            rec = {"error": None}
+            row, has, error = missing, absent, None
             if value is None or sid is None or pd.isna(sid):
-                rec["error"] = "no framed header"
-            elif int(sid) not in writers:
-                rec["error"] = f"schema id {int(sid)} not registered under {subject}"
+                error = "no framed header"
             else:
-                try:
-                    fields = decode_body(bytes(value)[HEADER_BYTES:], writers[int(sid)])
-                    for n in names:
-                        rec[n] = fields.get(n)
-                        rec[f"has_{n}"] = n in fields
-                except _Bad as exc:
-                    rec["error"] = str(exc)
-            rows.append(rec)
-        columns = {"error": pd.Series([r.get("error") for r in rows], dtype=object)}
-        for n in names:
-            columns[n] = pd.Series([r.get(n) for r in rows], dtype=_pandas_dtype(spark_types[n]))
-        for n in names:
-            columns[f"has_{n}"] = pd.Series([bool(r.get(f"has_{n}", False)) for r in rows], dtype=bool)
+                read = readers.get(int(sid))
+                if read is None:
+                    error = f"schema id {int(sid)} not registered under {subject}"
+                else:
+                    try:
+                        row, has = read(bytes(value)[HEADER_BYTES:]), present[int(sid)]
+                    except _Bad as exc:
+                        error = str(exc)
+            errors.append(error)
+            for i in range(width):
+                cols[i].append(row[i])
+                flags[i].append(has[i])
+        columns = {"error": pd.Series(errors, dtype=object)}
+        for i, n in enumerate(names):
+            columns[n] = pd.Series(cols[i], dtype=_pandas_dtype(spark_types[n]))
+        for i, n in enumerate(names):
+            columns[f"has_{n}"] = pd.Series(flags[i], dtype=bool)
         return pd.DataFrame(columns)
 
     return decode
