@@ -78,12 +78,13 @@ def hot_key_share(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     per_key = _valid(spark, base).groupBy(truncate_seconds(F.col("received_at"), 3600).alias("hour"), "postcode").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    hour = Window.partitionBy("hour")
-    # Ordering on the raw bytes of the key matches code-point order.
-    ranked = per_key.withColumn(
-        "rank", F.row_number().over(hour.orderBy(F.col("rows").desc(), F.col("postcode").cast("binary")))
-    ).withColumn("total", F.sum("rows").over(hour))
-    return ranked.where(F.col("rank") <= k).select(
+    totals = per_key.groupBy("hour").agg(F.sum("rows").alias("total"))
+    # A row number filtered to the top k lets Spark keep only k rows per hour
+    # in each task before the shuffle. Ordering on the raw bytes of the key
+    # matches code-point order.
+    by_hour = Window.partitionBy("hour").orderBy(F.col("rows").desc(), F.col("postcode").cast("binary"))
+    top = per_key.withColumn("rank", F.row_number().over(by_hour)).where(F.col("rank") <= k)
+    return top.join(totals, "hour").select(
         "hour", F.col("rank").cast("int").alias("rank"), "postcode", "rows", (F.col("rows") / F.col("total")).alias("share")
     )
 
