@@ -153,3 +153,38 @@ def test_repaired_dead_letters_become_valid(spark, sf001):
         messages.writer_schemas(spark, sf001),
     )
     assert decoded.where("error IS NOT NULL").count() == 0
+
+
+def test_schema_version_mix_against_headers(spark, sf001):
+    got = {(r["hour"], r["schema_id"]): (r["messages"], r["registered"], r["decoded"]) for r in messages.schema_version_mix(spark, sf001).collect()}
+    rows = duck(sf001).execute(
+        """WITH h AS (
+             SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour,
+                    CASE WHEN octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00'
+                         THEN ('0x' || substr(hex(value), 3, 8))::BIGINT::INTEGER END AS sid
+             FROM pageview_messages)
+           SELECT hour, sid, count(*), sid IN (SELECT schema_id FROM writer_schemas WHERE subject = 'app-pageviews-value')
+           FROM h GROUP BY ALL"""
+    ).fetchall()
+    decoded = messages.decode_avro_messages(spark, sf001).join(
+        messages.topic_scan(spark, sf001).select("topic", "partition", "offset", "broker_time"), ["topic", "partition", "offset"]
+    )
+    per = {(r["h"], r["schema_id"]): r["n"] for r in decoded.groupBy(F.date_trunc("hour", "broker_time").alias("h"), "schema_id").count().withColumnRenamed("count", "n").collect()}
+    assert len(got) == len(rows)
+    for hour, sid, n, registered in rows:
+        key = (hour.replace(tzinfo=None), sid)
+        assert got[key][:2] == (n, bool(registered))
+        assert got[key][2] == per.get(key, 0)
+
+
+def test_key_consistency_by_brute_force(spark, sf001):
+    got = {(r["topic"], r["partition"], r["offset"]) for r in messages.key_postcode_consistency(spark, sf001).collect()}
+    keys = {(r["topic"], r["partition"], r["offset"]): r["key"] for r in messages.topic_scan(spark, sf001).select("topic", "partition", "offset").join(
+        spark.read.parquet(f"{sf001}/pageview_messages.parquet").select("topic", "partition", "offset", "key"), ["topic", "partition", "offset"]
+    ).collect()}
+    expected = set()
+    for r in messages.decode_avro_messages(spark, sf001).collect():
+        k = (r["topic"], r["partition"], r["offset"])
+        if keys[k] is None or bytes(keys[k]) != r["postcode"].encode("utf-8"):
+            expected.add(k)
+    assert got == expected
