@@ -185,3 +185,14 @@ def ingestion_availability(spark: SparkSession, base: str, objective: float = 0.
         .withColumn("share", F.col("live_minutes") / F.col("minutes"))
     )
     return out.select("topic", "day", "minutes", "live_minutes", "share", (F.col("share") >= F.lit(objective)).alias("met"))
+
+
+def partition_watermark_lag(spark: SparkSession, base: str, batch_s: int = BATCH_S, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """How far each partition's high-water mark runs ahead of the combined
+    mark after each batch; the partition at zero is the one holding the
+    combined watermark back."""
+    marks = partition_watermarks(spark, base, batch_s, settings)
+    lead = (F.unix_seconds("part_max") - F.unix_seconds("combined")).cast("long")
+    return marks.where(F.col("combined").isNotNull()).select(
+        "batch_start", "topic", "partition", lead.alias("lead_s"), (lead == F.lit(0)).alias("holding_back")
+    )

@@ -97,3 +97,11 @@ SELECT t.topic, d.day, d.minutes, coalesce(l.live_minutes, 0) AS live_minutes,
        coalesce(l.live_minutes, 0) / d.minutes AS share, coalesce(l.live_minutes, 0) / d.minutes >= 0.999 AS met
 FROM topics t, days d LEFT JOIN lpd l ON l.topic = t.topic AND l.day = d.day
 """
+
+PARTITION_WATERMARK_LAG_SQL = PARTITION_WATERMARKS_SQL.replace(
+    """SELECT batch_start, topic, "partition", to_timestamp(pm) AS part_max, to_timestamp(cm) AS combined,
+       to_timestamp(cm - 5) AS watermark
+FROM comb""",
+    """SELECT batch_start, topic, "partition", pm - cm AS lead_s, pm - cm = 0 AS holding_back
+FROM comb WHERE cm IS NOT NULL""",
+)

@@ -471,3 +471,16 @@ def watermark_delay_tuning(spark: SparkSession, base: str, max_delay_s: int = 60
         F.when(F.col("best_delay_s").isNull(), F.lit(None).cast("long")).otherwise(at_best).alias("too_late"),
         "too_late_default",
     )
+
+
+def late_row_share_per_postcode(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """Per postcode: valid rows, rows accepted late, rows too late, and the
+    share of valid rows that arrived too late, to see whether lateness sits
+    on a few keys."""
+    c = classified_valid(spark, base, settings)
+    agg = c.groupBy("postcode").agg(
+        F.count(F.lit(1)).alias("valid"),
+        F.count_if(F.col("class") == CLASS_LATE_ACCEPTED).alias("late_accepted"),
+        F.count_if(F.col("class") == CLASS_TOO_LATE).alias("too_late"),
+    )
+    return agg.withColumn("too_late_share", F.col("too_late") / F.col("valid"))

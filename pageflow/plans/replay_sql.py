@@ -203,3 +203,10 @@ SELECT b.topic, b.best::INTEGER AS best_delay_s,
        (SELECT too_late FROM tl WHERE tl.topic = b.topic AND tl.d = 5) AS too_late_default
 FROM best b
 """
+
+LATE_ROW_SHARE_PER_POSTCODE_SQL = CLASSIFIED_CTE + r"""
+SELECT postcode, count(*) AS valid, count(*) FILTER (WHERE class = 'late_accepted') AS late_accepted,
+       count(*) FILTER (WHERE class = 'too_late') AS too_late,
+       (count(*) FILTER (WHERE class = 'too_late')) / count(*) AS too_late_share
+FROM classified GROUP BY postcode
+"""
