@@ -289,3 +289,24 @@ def pageview_window_stream(spark: SparkSession, base: str, window_minutes: int =
     paths = stream_paths(out or scratch_path(spark, "pageview-stream"))
     partitions = topic_partitions(app_messages(spark, base))
     return run_to_end(spark, source, writer_schemas(spark, base), paths, partitions, settings)
+
+
+def batch_reports(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The per-batch counts of committed batches: decoded, quarantined,
+    rejected and too-late records."""
+    versions = state.committed_versions(spark, paths.state)
+    schema = "batch_id bigint, quarantined bigint, decoded bigint, rejected bigint, too_late bigint"
+    if not versions:
+        return spark.createDataFrame([], schema)
+    folders = [f"{state.version_path(paths.state, v)}/report" for v in versions if state.exists(spark, f"{state.version_path(paths.state, v)}/report")]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def stream_batch_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Runs the streaming job over the captured app topic and returns what
+    each micro-batch decoded, quarantined, rejected and found too late."""
+    root = out or scratch_path(spark, "pageview-stream")
+    pageview_window_stream(spark, base, out=root).count()
+    return batch_reports(spark, stream_paths(root))

@@ -97,3 +97,16 @@ def test_restart_neither_loses_nor_repeats_output(spark, sf001):
 
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert _outputs(spark, broken) == _outputs(spark, whole)
+
+
+def test_batch_reports_add_up(spark, sf001):
+    from pageflow.plans import messages
+
+    out = scratch_path(spark, "report-test")
+    reports = job.stream_batch_report(spark, sf001, out=out).collect()
+    paths = job.stream_paths(out)
+    assert sum(r["decoded"] for r in reports) == messages.decode_avro_messages(spark, sf001).count()
+    assert sum(r["quarantined"] for r in reports) == app_messages(spark, sf001).count() - messages.decode_avro_messages(spark, sf001).count()
+    dead = job.committed_lines(spark, paths.dead_letter, paths)
+    assert sum(r["too_late"] for r in reports) == dead.where(F.col("line").startswith("[LATE] ")).count()
+    assert sum(r["rejected"] for r in reports) == dead.where(~F.col("line").startswith("[LATE] ")).count()
