@@ -15,7 +15,8 @@ V3 = (
 )
 V2 = V3.replace(',{"name":"device","type":"string","default":"web"}', "")
 OTHER = '{"type":"record","name":"Checkout","fields":[{"name":"order_ref","type":"string"}]}'
-BODY = "0208535731390a2f686f6d6580c49fd50c"  # (1, SW19, /home, 1700000000)
+# A made-up record body: (1, SW19, /home, 1700000000) under schema version 1.
+BODY = "0208535731390a2f686f6d6580c49fd50c"
 
 
 def _registry(spark):
@@ -36,6 +37,7 @@ def test_decodes_the_documented_record(spark):
 
 def test_undecodable_values_are_flagged_not_fatal(spark):
     good = bytes.fromhex("0000000001" + BODY)
+    # Deliberately broken values, made up for the test.
     bad = [
         None,
         b"",

@@ -10,6 +10,7 @@ def _parse(spark, values):
 
 
 def test_object_lines(spark):
+    # Lines made up for the test, with unknown fields and wrong types.
     got = _parse(
         spark,
         [
@@ -28,5 +29,6 @@ def test_object_lines(spark):
 
 
 def test_text_that_is_not_an_object(spark):
+    # Malformed lines made up for the test.
     got = _parse(spark, ["{oops", "", None, '"str"', "[1, 2]", "www.example.com/a.html"])
     assert got == [(False, None, None, None, None)] * 6
