@@ -134,20 +134,31 @@ def _arrivals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def peak_ingest_rates(spark: SparkSession, base: str) -> DataFrame:
-    """Peak messages per second and per minute and the mean rate per topic."""
+    """Peak messages per second and per minute and the mean rate per topic.
+
+    One aggregation chain over one read: seconds fold into minutes, minutes
+    into topics, each step carrying the counts and extremes the next needs.
+    """
     a = _arrivals(spark, base)
-    per_s = a.groupBy("topic", truncate_seconds(F.col("received_at"), 1).alias("s")).agg(F.count(F.lit(1)).alias("n"))
-    per_min = a.groupBy("topic", truncate_seconds(F.col("received_at"), 60).alias("m")).agg(F.count(F.lit(1)).alias("n"))
-    span = a.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    per_s = a.groupBy("topic", truncate_seconds(F.col("received_at"), 1).alias("s")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    per_min = per_s.groupBy("topic", truncate_seconds(F.col("s"), 60).alias("m")).agg(
+        F.sum("n").alias("n"), F.max("n").alias("peak_s"), F.min("first").alias("first"), F.max("last").alias("last")
+    )
+    per_topic = per_min.groupBy("topic").agg(
+        F.max("peak_s").alias("peak_per_s"),
+        F.max("n").alias("peak_per_min"),
+        F.sum("n").alias("messages"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
     secs = seconds_between(F.col("last"), F.col("first"))
-    mean = F.when(secs > 0, F.col("messages") / secs)
-    return (
-        span.select("topic", mean.alias("mean_per_s"))
-        .join(per_s.groupBy("topic").agg(F.max("n").alias("peak_per_s")), "topic")
-        .join(per_min.groupBy("topic").agg(F.max("n").alias("peak_per_min")), "topic")
-        .select("topic", "peak_per_s", "peak_per_min", "mean_per_s")
+    return per_topic.select(
+        "topic",
+        F.col("peak_per_s").cast("long").alias("peak_per_s"),
+        F.col("peak_per_min").cast("long").alias("peak_per_min"),
+        F.when(secs > 0, F.col("messages") / secs).alias("mean_per_s"),
     )
 
 
@@ -162,22 +173,18 @@ def ingestion_availability(spark: SparkSession, base: str, objective: float = 0.
 
     The minute spine runs from the first to the last arrival of the table;
     each topic gets every day of it, with zero live minutes where silent.
+    The table is read once, into a small per-topic, per-minute table.
     """
     msgs = distinct_messages(web_events(spark, base).select("topic", "partition", "offset", "received_at"))
-    minute = truncate_seconds(F.col("received_at"), 60)
-    bounds = msgs.agg(F.unix_seconds(F.min("received_at")).alias("lo"), F.unix_seconds(F.max("received_at")).alias("hi")).first()
+    live = msgs.select("topic", truncate_seconds(F.col("received_at"), 60).alias("minute")).distinct().checkpoint(eager=True)
+    bounds = live.agg(F.unix_seconds(F.min("minute")).alias("lo"), F.unix_seconds(F.max("minute")).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "topic string, day date, minutes bigint, live_minutes bigint, share double, met boolean")
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
     per_day = minute_spine(spark, lo, hi).groupBy(F.to_date("minute").alias("day")).agg(F.count(F.lit(1)).alias("minutes"))
     days = F.sequence(F.to_date(F.timestamp_seconds(F.lit(lo))), F.to_date(F.timestamp_seconds(F.lit(hi))))
-    topic_days = msgs.select("topic").distinct().select("topic", F.explode(days).alias("day"))
-    live_per_day = (
-        msgs.select("topic", minute.alias("minute"))
-        .distinct()
-        .groupBy("topic", F.to_date("minute").alias("day"))
-        .agg(F.count(F.lit(1)).alias("live_minutes"))
-    )
+    topic_days = live.select("topic").distinct().select("topic", F.explode(days).alias("day"))
+    live_per_day = live.groupBy("topic", F.to_date("minute").alias("day")).agg(F.count(F.lit(1)).alias("live_minutes"))
     out = (
         topic_days.join(per_day, "day")
         .join(live_per_day, ["topic", "day"], "left")

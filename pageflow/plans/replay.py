@@ -373,8 +373,8 @@ def dlq_ratio_slo(spark: SparkSession, base: str, objective: float = 0.001, span
     minute = truncate_seconds(F.col("received_at"), 60)
     per_minute = o.groupBy(minute.alias("minute")).agg(
         F.count(F.lit(1)).alias("n_in"), F.count_if(F.col("outcome") != "counted").alias("n_dead")
-    )
-    bounds = o.agg(F.unix_seconds(F.min("received_at")).alias("lo"), F.unix_seconds(F.max("received_at")).alias("hi")).first()
+    ).checkpoint(eager=True)
+    bounds = per_minute.agg(F.unix_seconds(F.min("minute")).alias("lo"), F.unix_seconds(F.max("minute")).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "minute timestamp, ingested bigint, dead bigint, ratio double, met boolean")
     lo, hi = int(bounds["lo"]), int(bounds["hi"])
