@@ -199,12 +199,15 @@ def start_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
     query_name: str = "pageview-window-counts",
+    processor_class: type = None,
 ):
     """Starts the job. ``trigger`` defaults to a 10-second processing-time
-    trigger; pass ``{"availableNow": True}`` for a bounded run."""
+    trigger; pass ``{"availableNow": True}`` for a bounded run.
+    ``processor_class`` replaces the per-batch function (a subclass of
+    ``WindowCountBatch``), e.g. to add side outputs."""
     use_utc(spark)
     schemas = registry if isinstance(registry, dict) else load_registry(registry)
-    processor = WindowCountBatch(schemas, paths, partitions, settings)
+    processor = (processor_class or WindowCountBatch)(schemas, paths, partitions, settings)
     stream = topic_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(processor).option("checkpointLocation", paths.checkpoint).queryName(query_name)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))

@@ -110,3 +110,37 @@ def test_batch_reports_add_up(spark, sf001):
     dead = job.committed_lines(spark, paths.dead_letter, paths)
     assert sum(r["too_late"] for r in reports) == dead.where(F.col("line").startswith("[LATE] ")).count()
     assert sum(r["rejected"] for r in reports) == dead.where(~F.col("line").startswith("[LATE] ")).count()
+
+
+class _FailsOnceInBatchOne(job.WindowCountBatch):
+    # Simulates a crash in batch 1 after its quarantine and raw outputs were
+    # written but before its dead letters, aggregates and state.
+    failed = False
+
+    def _emit(self, spark, routed, classified, windows_df, marks, batch_marks, parts, n, s):
+        if n == 1 and not _FailsOnceInBatchOne.failed:
+            _FailsOnceInBatchOne.failed = True
+            raise RuntimeError("simulated crash between sink writes")
+        return super()._emit(spark, routed, classified, windows_df, marks, batch_marks, parts, n, s)
+
+
+def test_crash_between_sink_writes_then_restart(spark, sf001):
+    feed = _stage(spark, sf001, 3)
+    registry = writer_schemas(spark, sf001)
+    parts = job.topic_partitions(app_messages(spark, sf001))
+
+    whole = job.stream_paths(scratch_path(spark, "whole-crash"))
+    expected = job.run_to_end(spark, feed, registry, whole, parts, max_files_per_trigger=1)
+
+    crashed = job.stream_paths(scratch_path(spark, "crashed"))
+    q = job.start_stream(spark, feed, registry, crashed, parts, trigger={"availableNow": True}, max_files_per_trigger=1, processor_class=_FailsOnceInBatchOne)
+    try:
+        q.awaitTermination()
+    except Exception:
+        pass
+    assert _FailsOnceInBatchOne.failed
+    assert 1 not in state.committed_versions(spark, crashed.state)
+    got = job.run_to_end(spark, feed, registry, crashed, parts, max_files_per_trigger=1)
+
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert _outputs(spark, crashed) == _outputs(spark, whole)
