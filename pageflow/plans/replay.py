@@ -232,28 +232,28 @@ def end_of_input_flush(spark: SparkSession, base: str, settings: PipelineSetting
     return on_time.groupBy("postcode", "window_start").agg(F.count(F.lit(1)).alias("count"))
 
 
-def lateness_classes(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
-    """Every distinct valid message with the mark it met and its class."""
+def marked_valid(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """Distinct valid messages with the mark ``M`` each met (``high_water_s``,
+    from one distributed prefix scan) and the class it gives."""
     valid = _windowed(routed_of(web_events(spark, base), settings, valid_only=True), settings)
-    marked = with_high_water(valid.select("topic", "partition", "offset", "received_at", "pos", "timestamp", "window_start", "window_end_s"))
-    return marked.select(
-        "topic",
-        "partition",
-        "offset",
-        "window_start",
-        F.timestamp_seconds("high_water_s").alias("high_water"),
-        classify_from_mark(F.col("high_water_s"), F.col("window_end_s"), settings).alias("class"),
+    cols = ["topic", "partition", "offset", "received_at", "pos", "user_id", "postcode", "webpage", "timestamp", "window_start", "window_end_s"]
+    marked = with_high_water(valid.select(*cols))
+    return marked.withColumn("class", classify_from_mark(F.col("high_water_s"), F.col("window_end_s"), settings)).withColumn(
+        "high_water", F.timestamp_seconds("high_water_s")
     )
 
 
-def too_late_events(spark: SparkSession, base: str) -> DataFrame:
-    """Rows past their window's grace period, with the mark that made them late."""
-    classified = classified_valid(spark, base).where(F.col("class") == CLASS_TOO_LATE)
-    write_lines(classified.withColumn("line", late_line(event_line())), scratch_path(spark, "late-dead-letters"))
-    # The mark is needed only for the too-late rows; compute it over all valid
-    # rows and keep those.
-    marks = lateness_classes(spark, base).where(F.col("class") == CLASS_TOO_LATE).select("topic", "partition", "offset", "high_water")
-    return classified.select("topic", "partition", "offset", "postcode", "window_start").join(marks, ["topic", "partition", "offset"], "left")
+def lateness_classes(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
+    """Every distinct valid message with the mark it met and its class."""
+    return marked_valid(spark, base, settings).select("topic", "partition", "offset", "window_start", "high_water", "class")
+
+
+def too_late_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Rows past their window's grace period, with the mark that made them
+    late; they are written to a dead-letter folder tagged late."""
+    late = marked_valid(spark, base).where(F.col("class") == CLASS_TOO_LATE)
+    write_lines(late.withColumn("line", late_line(event_line())), out or scratch_path(spark, "late-dead-letters"))
+    return late.select("topic", "partition", "offset", "postcode", "window_start", "high_water")
 
 
 def open_window_state(spark: SparkSession, base: str, at: str = "2024-05-07T12:00:00Z", settings: PipelineSettings = DEFAULT) -> DataFrame:
