@@ -99,6 +99,17 @@ def with_high_water(valid: DataFrame) -> DataFrame:
     return prefix_scan(valid, ["pos"], {"high_water_s": ("max", "timestamp")})
 
 
+def valid_extremes(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT, until=None):
+    """The last valid arrival (``pos``) and the largest valid event time,
+    optionally among arrivals up to ``until``. Copies cannot change a
+    maximum, so this reads the pruned, filtered scan with a partial
+    aggregate and no deduplicating shuffle."""
+    rows = web_events(spark, base).select(*ORDER, "postcode", "timestamp").where(is_valid(settings))
+    if until is not None:
+        rows = rows.where(F.col("received_at") <= until)
+    return rows.agg(F.max(arrival_position(*ORDER)).alias("last_pos"), F.max("timestamp").alias("max_t")).first()
+
+
 def _counted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("class") != F.lit(CLASS_TOO_LATE))
 
@@ -108,11 +119,6 @@ def struct_literal(row, data_type) -> "F.Column":
     return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in data_type.fields])
 
 
-def _scalar(df: DataFrame):
-    row = df.first()
-    return None if row is None else row[0]
-
-
 # ---------------------------------------------------------------------------
 # Queries
 # ---------------------------------------------------------------------------
@@ -213,7 +219,7 @@ def on_time_emission(spark: SparkSession, base: str, settings: PipelineSettings
     first arrival reaching it is not the very last valid arrival.
     """
     classified = classified_valid(spark, base, settings)
-    last = classified.agg(F.max("pos").alias("last")).first()["last"]
+    last = valid_extremes(spark, base, settings)["last_pos"]
     closed = F.lit(False) if last is None else F.col("first_close").isNotNull() & (F.col("first_close") < struct_literal(last, classified.schema["pos"].dataType))
     return (
         classified.where(F.col("class") == CLASS_ON_TIME)
@@ -225,7 +231,7 @@ def on_time_emission(spark: SparkSession, base: str, settings: PipelineSettings
 def end_of_input_flush(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Windows with on-time rows that only the end of input emits."""
     classified = classified_valid(spark, base, settings)
-    final_mark = _scalar(classified.agg(F.max("timestamp")))
+    final_mark = valid_extremes(spark, base, settings)["max_t"]
     on_time = classified.where(F.col("class") == CLASS_ON_TIME)
     if final_mark is not None:
         on_time = on_time.where(F.lit(int(final_mark)) < F.col("window_end_s") + F.lit(settings.close_after_s))
@@ -260,7 +266,7 @@ def open_window_state(spark: SparkSession, base: str, at: str = "2024-05-07T12:0
     """Windows still held in state after the arrivals up to ``at``."""
     at_col = F.to_timestamp(F.lit(at))
     classified = classified_valid(spark, base, settings).where(F.col("received_at") <= at_col)
-    mark = _scalar(classified.agg(F.max("timestamp")))
+    mark = valid_extremes(spark, base, settings, until=at_col)["max_t"]
     counted = _counted(classified)
     if mark is not None:
         counted = counted.where(F.lit(int(mark)) < F.col("window_end_s") + F.lit(settings.expire_after_s))
