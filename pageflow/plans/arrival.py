@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pageflow.config import EVENT_ARRIVAL_ORDER, PipelineSettings
+from pageflow.functions.validation import is_valid
 from pageflow.functions.windows import seconds_between, truncate_seconds
 from pageflow.operators.dedup import distinct_messages
 from pageflow.operators.lateness import arrival_position
@@ -29,6 +30,19 @@ def _batched(spark: SparkSession, base: str, settings: PipelineSettings, batch_s
     return replay.routed_messages(spark, base, settings).withColumn("batch_start", truncate_seconds(F.col("received_at"), batch_s))
 
 
+def _batched_marks(spark: SparkSession, base: str, settings: PipelineSettings, batch_s: int) -> DataFrame:
+    """Arrivals with their batch and valid event time. Only maxima and the
+    set of batches are taken from these, which copies cannot change, so no
+    deduplication is needed."""
+    ev = web_events(spark, base).select("topic", "partition", "received_at", "postcode", "timestamp")
+    return ev.select(
+        "topic",
+        "partition",
+        truncate_seconds(F.col("received_at"), batch_s).alias("batch_start"),
+        F.when(is_valid(settings), F.col("timestamp")).alias("valid_t"),
+    )
+
+
 def dlq_routed_count(spark: SparkSession, base: str, batch_s: int = BATCH_S, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Validator rejects per arrival batch and their running total."""
     per_batch = _batched(spark, base, settings, batch_s).groupBy("batch_start").agg(
@@ -41,8 +55,7 @@ def dlq_routed_count(spark: SparkSession, base: str, batch_s: int = BATCH_S, set
 def watermark_progress(spark: SparkSession, base: str, batch_s: int = BATCH_S, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Watermark after each arrival batch: the largest valid event time so
     far minus the out-of-orderness bound; it never moves back."""
-    valid_t = F.when(F.col("reason").isNull(), F.col("timestamp"))
-    per_batch = _batched(spark, base, settings, batch_s).groupBy("batch_start").agg(F.max(valid_t).alias("batch_max"))
+    per_batch = _batched_marks(spark, base, settings, batch_s).groupBy("batch_start").agg(F.max("valid_t").alias("batch_max"))
     run = prefix_scan(per_batch, ["batch_start"], {"mark": ("max", "batch_max")}, inclusive=True)
     return run.select(
         "batch_start",
@@ -54,11 +67,10 @@ def watermark_progress(spark: SparkSession, base: str, batch_s: int = BATCH_S, s
 def partition_watermarks(spark: SparkSession, base: str, batch_s: int = BATCH_S, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Per-partition high-water marks after each batch and the combined mark,
     the minimum over the topic's partitions (null while any is silent)."""
-    msgs = _batched(spark, base, settings, batch_s)
-    valid_t = F.when(F.col("reason").isNull(), F.col("timestamp"))
-    batches = msgs.select("topic", "batch_start").distinct()
-    partitions = msgs.select("topic", "partition").distinct()
-    per_part = msgs.groupBy("topic", "partition", "batch_start").agg(F.max(valid_t).alias("batch_max"))
+    msgs = _batched_marks(spark, base, settings, batch_s)
+    per_part = msgs.groupBy("topic", "partition", "batch_start").agg(F.max("valid_t").alias("batch_max")).checkpoint(eager=True)
+    batches = per_part.select("topic", "batch_start").distinct()
+    partitions = per_part.select("topic", "partition").distinct()
     # Every batch of a topic meets each of its partitions: a join on topic
     # whose fan-out is the partition count.
     grid = batches.join(partitions, "topic").join(per_part, ["topic", "partition", "batch_start"], "left")
@@ -175,7 +187,8 @@ def ingestion_availability(spark: SparkSession, base: str, objective: float = 0.
     each topic gets every day of it, with zero live minutes where silent.
     The table is read once, into a small per-topic, per-minute table.
     """
-    msgs = distinct_messages(web_events(spark, base).select("topic", "partition", "offset", "received_at"))
+    # Copies cannot add a live minute, so the minutes are taken without deduplication.
+    msgs = web_events(spark, base).select("topic", "received_at")
     live = msgs.select("topic", truncate_seconds(F.col("received_at"), 60).alias("minute")).distinct().checkpoint(eager=True)
     bounds = live.agg(F.unix_seconds(F.min("minute")).alias("lo"), F.unix_seconds(F.max("minute")).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:

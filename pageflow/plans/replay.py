@@ -424,7 +424,8 @@ def peak_open_window_state(spark: SparkSession, base: str, bytes_per_window: int
     events = opens.select("pos", F.lit(1).alias("delta")).unionByName(
         opens.where(F.col("close_pos").isNotNull()).select(F.col("close_pos").alias("pos"), F.lit(-1).alias("delta"))
     )
-    messages = distinct_messages(web_events(spark, base).select(*ORDER)).withColumn("pos", arrival_position(*ORDER))
+    # The first message of each hour; copies cannot change a minimum.
+    messages = web_events(spark, base).select(*ORDER).withColumn("pos", arrival_position(*ORDER))
     hour_first = messages.groupBy(_hour("received_at").alias("hour")).agg(F.min("pos").alias("pos")).select("pos", F.lit(0).alias("delta"))
     per_pos = events.unionByName(hour_first).groupBy("pos").agg(F.sum("delta").alias("delta"))
     running = prefix_scan(per_pos, ["pos"], {"open": ("sum", "delta")}, inclusive=True)
