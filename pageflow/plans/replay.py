@@ -274,13 +274,15 @@ def open_window_state(spark: SparkSession, base: str, at: str = "2024-05-07T12:0
 
 
 def result_freshness(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT, objective_s: float = 120.0) -> DataFrame:
-    """Delay from each window's close to its first emission by the watermark."""
-    valid = _windowed(routed_of(web_events(spark, base), settings, valid_only=True), settings)
-    marked = with_high_water(valid.select(*ORDER, "pos", "timestamp"))
+    """Delay from each window's close to its first emission by the watermark.
+
+    From one marked pass: a window with on-time rows is emitted at the first
+    valid arrival whose mark reaches its end plus the close delay, found
+    with the same first-arrival table as the lateness classes."""
+    marked = marked_valid(spark, base, settings).withColumn("end_minute", (F.col("window_end_s") / F.lit(60)).cast("long"))
     windows = (
-        classified_valid(spark, base, settings)
-        .where(F.col("class") == CLASS_ON_TIME)
-        .select("postcode", "window_start", "window_end", "end_minute")
+        marked.where(F.col("class") == CLASS_ON_TIME)
+        .select("postcode", "window_start", F.timestamp_seconds("window_end_s").alias("window_end"), "end_minute")
         .distinct()
     )
     reach, size = first_reaching(marked, "high_water_s", "pos", {"emit": settings.close_after_s}, end_minutes=windows.select("end_minute"))
