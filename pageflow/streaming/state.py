@@ -53,6 +53,11 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The newest committed version before ``batch_id``. Batches run one
+    after another, so this is almost always ``batch_id - 1``, checked
+    directly; the folder is listed only when that version is missing."""
+    if batch_id > 0 and exists(spark, f"{version_path(root, batch_id - 1)}/{COMMIT}"):
+        return batch_id - 1
     earlier = [v for v in committed_versions(spark, root) if v < batch_id]
     return earlier[-1] if earlier else None
 
