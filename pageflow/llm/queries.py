@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageflow.llm import contamination, exact_copies, packing, quality, simhash, token_files, toxicity
+from pageflow.llm import contamination, exact_copies, packing, quality, repeats, simhash, token_files, toxicity, warc
 from pageflow.sources.tables import read_table
 
 _TOKENIZER = "byte_bpe_50k.json"
@@ -83,3 +83,16 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     labels = read_table(spark, base, "labels", "doc_id", "toxic").where(~_held_out(3, 1))
     scored = toxicity.score(docs, toxicity.fit(docs, labels), ["doc_id"])
     return scored.select("doc_id", _held_out(3, 1).alias("held_out"), "score", _predicted(0.7).alias("predicted"), "evidence")
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What each document loses when strings of 400 bytes that repeat are removed."""
+    left = repeats.remove_repeats(read_table(spark, base, "documents", "doc_id", "text"), length=400)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Archives all pages and looks each of them up again by its address."""
+    pages = read_table(spark, base, "pages", "page_id", "url", "html")
+    captures = warc.look_up(pages.select("url"), warc.write_archive(pages))
+    return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
