@@ -143,7 +143,9 @@ def write_archive(pages: DataFrame, least_bytes: int = 0, id_column: str = "page
         F.col(url_column).alias("url"),
         F.coalesce(F.col(payload_column), F.lit("")).alias("payload"),
     ).withColumn("digest", F.sha2("payload", 256))
-    stored = rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("stored")).where("stored is not null")
+    # Stored first, so that Spark knows its size: if it is small, payloads need no shuffle to meet it.
+    equal = rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("stored"), F.count("page_id").alias("n"))
+    stored = saved(equal.where("n > 1").select("digest", "stored"))
     target = F.when(F.col("page_id") < F.col("stored"), F.col("stored")).alias("refers_to")
     placed = rows.join(stored, "digest", "left").select("key", "page_id", "url", "payload", target)
     # The id is part of the order, so that one address with many captures can fill many files.
@@ -183,7 +185,8 @@ def look_up(urls: DataFrame, archives: DataFrame, url_column: str = "url") -> Da
 
     keys = urls.select(capture_key(F.col(url_column)).alias("key")).distinct()
     routed = keys.mapInArrow(route, "archive string, key string")
-    return routed.repartition("archive").sortWithinPartitions("archive", "key").mapInArrow(read, _CAPTURES)
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return routed.repartition(tasks, "archive").sortWithinPartitions("archive", "key").mapInArrow(read, _CAPTURES)
 
 
 class Shard:
