@@ -205,7 +205,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_column: str = "doc_id"
 
     source = docs.select(F.col(f"`{id_column}`").cast("bigint").alias("doc_id"), F.col(f"`{text_column}`").alias("text"))
     cover = saved(source.mapInArrow(write, _KEYS).groupBy("bucket").applyInArrow(_repeated(4), _KEYS))
-    suffixes = cover.groupBy("block").applyInArrow(sort_suffixes, _KEYS)
+    # A fixed number of tasks: answers are small, but the blocks they open are not.
+    suffixes = cover.repartition(buckets, "block").groupBy("block").applyInArrow(sort_suffixes, _KEYS)
     suffixes = suffixes.groupBy("bucket").applyInArrow(_repeated(8), _KEYS)
-    return cover.unionAll(suffixes).groupBy("block").applyInArrow(cut, _REPORT)
+    return cover.unionAll(suffixes).repartition(buckets, "block").groupBy("block").applyInArrow(cut, _REPORT)
 
