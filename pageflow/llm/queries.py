@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageflow.llm import contamination, exact_copies, packing, quality, repeats, simhash, token_files, toxicity, warc
+from pageflow.llm import contamination, exact_copies, packing, personal_data, quality, repeats, simhash, token_files, toxicity, warc
 from pageflow.sources.tables import read_table
 
 _TOKENIZER = "byte_bpe_50k.json"
@@ -96,3 +96,11 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     pages = read_table(spark, base, "pages", "page_id", "url", "html")
     captures = warc.look_up(pages.select("url"), warc.write_archive(pages))
     return captures.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and places of personal data in each document."""
+    found = personal_data.find(read_table(spark, base, "documents", "doc_id", "text"))
+    counts = [F.expr(f"cast(size(filter(known, s -> s.kind = {i})) as bigint)").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    every = found.withColumn("every", F.array_sort(F.concat("known", "learned")))
+    return every.select("doc_id", *counts, F.sha2(personal_data.rendered("known"), 256).alias("base_sha256"), personal_data.rendered("every").alias("spans"))

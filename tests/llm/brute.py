@@ -100,3 +100,26 @@ def repeats(docs, length=400):
         kept = bytes(np.frombuffer(t, np.uint8)[~gone])
         out.add((i, len(t), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
     return out
+
+
+def luhn(digits):
+    total = 0
+    for i, c in enumerate(reversed(digits)):
+        n = int(c) * (1 + i % 2)
+        total += n - 9 * (n > 9)
+    return total % 10 == 0
+
+
+def personal(docs):
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(d := re.sub("[ -]", "", m)) <= 19 and luhn(d)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    out = set()
+    for doc_id, text in docs:
+        spans = {k: [f"{k}:{m.start()}:{m.end()}" for m in re.finditer(p, text or "") if ok(m[0])] for k, (p, ok) in kinds.items()}
+        joined = ",".join(s for found in spans.values() for s in found)
+        out.add((doc_id, *map(len, spans.values()), hashlib.sha256(joined.encode()).hexdigest()))
+    return out
