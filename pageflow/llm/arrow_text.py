@@ -48,7 +48,7 @@ def map_texts(
     carried: list[str],
     added: str,
     start: Callable[[], Callable[[pa.Array], list[pa.Array]]],
-    max_bytes: int = 4_000_000,
+    max_bytes: int = 2_000_000,
 ) -> DataFrame:
     """The ``carried`` columns of ``docs`` with columns made from each row's text.
 
@@ -97,7 +97,7 @@ def _powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, np.uint64)
     if count:
         out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    return np.cumprod(out, dtype=np.uint64, out=out)
 
 
 class RollingHash:
@@ -107,7 +107,9 @@ class RollingHash:
         rng = np.random.default_rng(20240501)
         codes = rng.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * _powers(_BASE, len(data)), out=self._sums[1:])
+        terms = codes[data]
+        terms *= _powers(_BASE, len(data))
+        np.cumsum(terms, out=self._sums[1:])
         self._inverse = _powers(_INVERSE, len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pageflow.llm.arrow_text import LOWER, RollingHash, map_texts, text_bytes, w
 
 #: Benchmark text that is looked up in one pass; a larger benchmark takes several.
 BLOCK_BYTES = 16_000_000
-_SHARD_BYTES = 8_000_000
+_SHARD_BYTES = 2_000_000
 
 _CODES = np.arange(256)
 _WORD = ((_CODES >= 0x30) & (_CODES <= 0x39)) | ((_CODES >= 0x61) & (_CODES <= 0x7A)) | (_CODES >= 0x80)
@@ -82,7 +82,7 @@ class Passages:
         stops = np.concatenate([np.flatnonzero(ids == 0), first[1:]])
         stops.sort()
         all_words = np.arange(len(ids))
-        run = stops[np.searchsorted(stops, all_words, side="left")] - all_words
+        run = stops[np.searchsorted(stops, all_words, side="right")] - all_words
         end = np.repeat(first[1:], np.diff(first))
         run = np.where(ids == 0, 0, np.minimum(run, end - all_words))
         suffixes = np.flatnonzero(run >= self.shortest)

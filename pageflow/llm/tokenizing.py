@@ -18,8 +18,8 @@ import numpy as np
 
 # A space with white space on both sides.
 _UNSAFE_CUT = re.compile(r"\s \s")
-# Pieces a worker remembers, about 300 MB; later new ones are encoded each time.
-_CACHE_PIECES = 1_200_000
+# Pieces a worker remembers, about 220 MB; later new ones are encoded each time.
+_CACHE_PIECES = 900_000
 _LONGEST_KEPT = 40
 
 
