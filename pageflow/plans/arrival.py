@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,16 +66,19 @@ def watermark_progress(spark: SparkSession, base: str, batch_s: int = BATCH_S, s
     )
 
 
-def partition_watermarks(spark: SparkSession, base: str, batch_s: int = BATCH_S, settings: PipelineSettings = DEFAULT) -> DataFrame:
+def partition_watermarks(
+    spark: SparkSession, base: str, batch_s: int = BATCH_S, settings: PipelineSettings = DEFAULT, partitions: Sequence[int] = range(6)
+) -> DataFrame:
     """Per-partition high-water marks after each batch and the combined mark,
-    the minimum over the topic's partitions (null while any is silent)."""
+    the minimum over the topic's ``partitions`` (null while any is silent, even
+    one that never delivered a row)."""
     msgs = _batched_marks(spark, base, settings, batch_s)
     per_part = msgs.groupBy("topic", "partition", "batch_start").agg(F.max("valid_t").alias("batch_max")).checkpoint(eager=True)
-    batches = per_part.select("topic", "batch_start").distinct()
-    partitions = per_part.select("topic", "partition").distinct()
-    # Every batch of a topic meets each of its partitions: a join on topic
-    # whose fan-out is the partition count.
-    grid = batches.join(partitions, "topic").join(per_part, ["topic", "partition", "batch_start"], "left")
+    batches = per_part.select("batch_start").distinct()
+    topics = F.array(*[F.lit(r["topic"]) for r in per_part.select("topic").distinct().collect()]).cast("array<string>")
+    # Each batch gets a row for every partition of every topic.
+    grid = batches.select("batch_start", F.explode(topics).alias("topic"))
+    grid = grid.select("*", F.explode(F.array(*[F.lit(p) for p in partitions])).alias("partition")).join(per_part, ["topic", "partition", "batch_start"], "left")
     run = prefix_scan(grid, ["batch_start"], {"part_max_s": ("max", "batch_max")}, group_cols=["topic", "partition"], inclusive=True)
     per_batch = Window.partitionBy("topic", "batch_start")
     complete = F.count("part_max_s").over(per_batch) == F.count(F.lit(1)).over(per_batch)

@@ -22,12 +22,12 @@ SELECT batch_start, to_timestamp(mk) AS max_event_time, to_timestamp(mk - 5) AS
 """
 
 PARTITION_WATERMARKS_SQL = _BATCHED + r"""
-, batches AS (SELECT DISTINCT topic, batch_start FROM batched),
-parts AS (SELECT DISTINCT topic, "partition" FROM batched),
+, batches AS (SELECT DISTINCT batch_start FROM batched),
+parts AS (SELECT topic, p::INT AS "partition" FROM (SELECT DISTINCT topic FROM batched), range(6) r(p)),
 per AS (SELECT topic, "partition", batch_start, max(valid_t) AS bm FROM batched GROUP BY ALL),
 grid AS (
-  SELECT b.topic, p."partition", b.batch_start, per.bm
-  FROM batches b JOIN parts p USING (topic)
+  SELECT p.topic, p."partition", b.batch_start, per.bm
+  FROM batches b CROSS JOIN parts p
   LEFT JOIN per USING (topic, "partition", batch_start)
 ),
 run AS (

@@ -26,7 +26,8 @@ def json_kind(v: Column) -> Column:
     """JSON type name of a VARIANT value."""
     t = F.schema_of_variant(v)
     return (
-        F.when(t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
+        # Whole numbers are decimals only beyond 64 bits; a short one was written as 5.0.
+        F.when(t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\((19|[23]\d),0\)$"), F.lit("integer"))
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("fraction"))
         .when(t == "STRING", F.lit("string"))
         .when(t == "BOOLEAN", F.lit("boolean"))
@@ -53,7 +54,13 @@ def _string(v: Column, name: str) -> Column:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Adds ``parse_ok`` and the four typed event fields to raw JSON lines."""
-    v = F.try_parse_json(F.trim(F.col("value")))
+    # The parser stops after the first value and takes a repeated key for an error
+    # unless told otherwise. Text after the object breaks the array or the wrapper.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.trim(F.col("value"))
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    v = F.when(in_object.isNotNull(), F.try_variant_get(in_array, "$[0]", "variant"))
     parsed = lines.withColumn("_v", v).withColumn("parse_ok", F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)))
     ok = F.col("parse_ok")
     return parsed.select(

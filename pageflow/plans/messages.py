@@ -63,7 +63,7 @@ def skip_corrupt_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def schema_version_mix(spark: SparkSession, base: str) -> DataFrame:
     """Records per writer schema id and hour, with registration and decode counts."""
-    schemas = load_registry(writer_schemas(spark, base))  # size-checked
+    schemas = load_registry(writer_schemas(spark, base))
     registered = [(sid,) for sid, w in schemas.items() if w.subject == PAGEVIEW_SUBJECT]
     registry = spark.createDataFrame(registered, "schema_id int").withColumn("registered", F.lit(True))
     d = decode_records(app_messages(spark, base), schemas)

@@ -29,18 +29,15 @@ def event_time(spark: SparkSession, base: str, settings: PipelineSettings = DEFA
 
 def reject_blank_postcode(spark: SparkSession, base: str) -> DataFrame:
     """Messages whose postcode is null, empty or only white space."""
-    msgs = distinct_messages(web_events(spark, base))
-    return msgs.where(is_blank(F.col("postcode"))).select(*KEY, "postcode")
+    return distinct_messages(web_events(spark, base).where(is_blank(F.col("postcode"))).select(*KEY, "postcode"))
 
 
 def reject_old_timestamp(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Messages stamped before the earliest valid time; the bound itself passes."""
-    msgs = distinct_messages(web_events(spark, base))
-    return msgs.where(F.col("timestamp") < F.lit(settings.earliest_valid_s)).select(*KEY, "timestamp")
+    return distinct_messages(web_events(spark, base).where(F.col("timestamp") < F.lit(settings.earliest_valid_s)).select(*KEY, "timestamp"))
 
 
 def reject_future_timestamp(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Messages stamped more than the allowed drift past the clock."""
-    msgs = distinct_messages(web_events(spark, base))
     latest = settings.clock_s() + settings.future_drift_s
-    return msgs.where(F.col("timestamp") > F.lit(latest)).select(*KEY, "timestamp")
+    return distinct_messages(web_events(spark, base).where(F.col("timestamp") > F.lit(latest)).select(*KEY, "timestamp"))

@@ -25,8 +25,6 @@ from pyspark.sql.functions import pandas_udf
 
 # Subject under which the page-view writer schemas are registered.
 PAGEVIEW_SUBJECT = "app-pageviews-value"
-# The registry is configuration, not data; refuse to ship an unexpectedly large one.
-MAX_REGISTRY_ROWS = 10_000
 HEADER_BYTES = 5
 
 READER_COLUMNS = ("user_id", "postcode", "webpage", "timestamp")
@@ -48,13 +46,10 @@ def _parse_schema(text: str) -> tuple[tuple, dict]:
     return fields, defaults
 
 
-def load_registry(registry: DataFrame) -> dict[int, WriterSchema]:
-    """Reads the writer-schema table into a dictionary keyed by schema id."""
-    n = registry.count()
-    if n > MAX_REGISTRY_ROWS:
-        raise ValueError(f"schema registry has {n} rows, more than {MAX_REGISTRY_ROWS}")
+def load_registry(registry: DataFrame, subject: str = PAGEVIEW_SUBJECT) -> dict[int, WriterSchema]:
+    """The writer schemas of one subject, keyed by schema id."""
     out = {}
-    for row in registry.select("schema_id", "subject", "version", "schema").collect():
+    for row in registry.where(F.col("subject") == subject).select("schema_id", "subject", "version", "schema").collect():
         fields, defaults = _parse_schema(row["schema"])
         out[int(row["schema_id"])] = WriterSchema(int(row["schema_id"]), row["subject"], int(row["version"]), fields, defaults)
     return out
@@ -198,6 +193,8 @@ def _compile(fields: tuple, names: list[str]):
                     shift += 7
                     if shift > 63:
                         raise _Bad("varint longer than 10 bytes")
+                if result >= 1 << 64:
+                    raise _Bad("varint out of range")
                 value = (result >> 1) ^ -(result & 1)
                 if kind == "string":
                     end = pos + value
@@ -332,7 +329,7 @@ def decode_records(messages: DataFrame, registry: DataFrame | dict, subject: str
     """
     if "timestamp" in messages.columns:
         messages = messages.withColumnRenamed("timestamp", "broker_time")
-    schemas = registry if isinstance(registry, dict) else load_registry(registry)
+    schemas = registry if isinstance(registry, dict) else load_registry(registry, subject)
     reader = latest_reader(schemas, subject)
     decode = decoder(schemas, reader, subject)
     framed = messages.withColumn("schema_id", framed_schema_id(F.col("value")))

@@ -183,10 +183,7 @@ class WindowCountBatch:
 
 
 def _observed(obs: Observation) -> int:
-    try:
-        return int(obs.get.get("n", 0))
-    except Exception:
-        return 0
+    return int(obs.get["n"])
 
 
 def start_stream(
@@ -217,34 +214,43 @@ def start_stream(
 
 
 def flush(spark: SparkSession, paths: StreamPaths, settings: PipelineSettings = PipelineSettings()) -> int | None:
-    """At the end of input, emits every window whose first line is still
-    pending, as one more committed batch. Returns its batch id."""
+    """At the end of input, emits every window whose first line is still pending.
+
+    The lines stand apart from the micro-batches and leave the state as it is. If
+    more input arrives later, the next batch goes on as if nothing had been flushed,
+    and these lines no longer count. Returns the batch number that they carry.
+    """
     use_utc(spark)
     versions = state.committed_versions(spark, paths.state)
     if not versions:
         return None
-    last = versions[-1]
-    marks_df, windows_df = state.load(spark, paths.state, last)
-    pending = windows_df.where((F.col("on_time") > 0) & ~F.col("emitted"))
-    n = last + 1
+    _, windows_df = state.load(spark, paths.state, versions[-1])
     width = settings.window_s
-    lines = pending.select(
+    lines = windows_df.where((F.col("on_time") > 0) & ~F.col("emitted")).select(
         "postcode",
         F.timestamp_seconds("window_start_s").alias("window_start"),
         F.timestamp_seconds(F.col("window_start_s") + F.lit(width)).alias("window_end"),
         F.col("on_time").alias("count"),
     )
+    n = flush_number(versions[-1])
     write_lines(lines.withColumn("line", window_line()), batch_folder(paths.aggregated, n))
-    state.save(spark, paths.state, n, marks_df, windows_df.withColumn("emitted", F.col("emitted") | (F.col("on_time") > 0)))
-    state.commit(spark, paths.state, n)
+    state.touch(spark, state.flush_marker(paths.state, versions[-1]))
     return n
 
 
+def flush_number(version: int) -> int:
+    """The number of the flush after a micro-batch: negative, so that no batch has it."""
+    return -(version + 1)
+
+
 def committed_lines(spark: SparkSession, root: str, paths: StreamPaths) -> DataFrame:
-    """Lines of an output, from committed batches only."""
+    """Lines of an output from committed batches, and from a flush after the last of them."""
     versions = state.committed_versions(spark, paths.state)
     lines = read_lines(spark, root)
-    return lines.where(F.col("batch_id").isin(versions)) if versions else lines.limit(0)
+    if not versions:
+        return lines.limit(0)
+    flushed = [flush_number(versions[-1])] if state.exists(spark, state.flush_marker(paths.state, versions[-1])) else []
+    return lines.where(F.col("batch_id").isin(versions + flushed))
 
 
 def final_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:

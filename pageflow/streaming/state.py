@@ -40,6 +40,11 @@ def version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/v={int(version)}"
 
 
+def flush_marker(root: str, version: int) -> str:
+    """The file that says that the windows open after a version were flushed."""
+    return f"{root.rstrip('/')}/flushed={int(version)}"
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
     fs, p = _fs(spark, root)
     if not fs.exists(p):

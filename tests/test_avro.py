@@ -88,3 +88,12 @@ def test_published_records_decode_to_their_events(spark, sf001):
     )
     assert decoded.where("error IS NOT NULL").count() == 0
     assert decoded.where(F.col("key") != F.encode("postcode", "UTF-8")).count() == 0
+
+
+def test_number_beyond_64_bits_is_an_error_not_a_crash(spark, sf001):
+    # A message made up for the test: its first number is a ten-byte varint above 64 bits.
+    value = b"\x00\x00\x00\x00\x01" + b"\xff" * 9 + b"\x7f" + b"\x04N1\x02a\x02"
+    message = spark.createDataFrame([(bytearray(value),)], "value binary").selectExpr(
+        "cast(null as binary) as key", "value", "'t' as topic", "0 as partition", "0L as offset", "timestamp'2024-05-06' as timestamp", "1 as timestampType"
+    )
+    assert decode_records(message, writer_schemas(spark, sf001)).first()["error"] == "varint out of range"

@@ -1,6 +1,8 @@
 """Legacy JSON lines: typed fields only from the expected JSON types."""
 
-from pageflow.plans.legacy import parse_lines
+from pyspark.sql import functions as F
+
+from pageflow.plans.legacy import json_kind, parse_lines
 
 
 def _parse(spark, values):
@@ -32,3 +34,16 @@ def test_text_that_is_not_an_object(spark):
     # Malformed lines made up for the test.
     got = _parse(spark, ["{oops", "", None, '"str"', "[1, 2]", "www.example.com/a.html"])
     assert got == [(False, None, None, None, None)] * 6
+
+
+def test_one_object_and_nothing_else(spark):
+    # Lines made up for the test.
+    got = _parse(spark, ['{"user_id": 1} trailing', '{"user_id": 1},{"user_id": 2}', '{"user_id": 1}}', '{"user_id": 1, "user_id": 2}'])
+    assert [row[:2] for row in got] == [(False, None), (False, None), (False, None), (True, 2)]
+
+
+def test_whole_number_with_a_point_is_a_fraction(spark):
+    # Values made up for the test.
+    values = spark.createDataFrame([("5",), ("5.0",), ("5.5",), ("123456789012345678901",)], "v string")
+    kinds = [r[0] for r in values.select(json_kind(F.parse_json("v"))).collect()]
+    assert kinds == ["integer", "fraction", "fraction", "integer"]

@@ -144,3 +144,19 @@ def test_crash_between_sink_writes_then_restart(spark, sf001):
 
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert _outputs(spark, crashed) == _outputs(spark, whole)
+
+
+def test_runs_with_a_pause_equal_one_run(spark, sf001):
+    """Run, run again without new data, add data, run: no window may get lost."""
+    msgs, registry = app_messages(spark, sf001), writer_schemas(spark, sf001)
+    feed, out = scratch_path(spark, "paused-feed"), scratch_path(spark, "paused-run")
+    paths, parts = job.stream_paths(out), job.topic_partitions(msgs)
+    middle = msgs.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    early = F.unix_micros("timestamp") < middle
+    msgs.where(early).write.parquet(feed)
+    job.run_to_end(spark, feed, registry, paths, parts)
+    job.run_to_end(spark, feed, registry, paths, parts)
+    msgs.where(~early).write.mode("append").parquet(feed)
+    paused = job.run_to_end(spark, feed, registry, paths, parts)
+    whole = job.pageview_window_stream(spark, sf001)
+    assert sorted(map(tuple, paused.collect())) == sorted(map(tuple, whole.collect()))
