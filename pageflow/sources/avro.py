@@ -2,26 +2,26 @@
 
 A framed message is a zero byte, a 4-byte big-endian schema id, then the
 Avro binary body written with that id's schema. The header is split with
-column expressions. Bodies are decoded by a small vectorised helper that
-walks the bytes of one flat record (longs, ints, strings, booleans,
-doubles and unions of those), since no Avro reader is on the classpath;
-encoding needs no helper at all and is pure column arithmetic.
-
-The schema registry is a small configuration table (one row per writer
-schema); it is read once on the driver, after checking its size, and its
-parsed field lists travel with the decoding tasks.
+column expressions. Bodies are flat records (numbers, texts, booleans and
+unions of those), decoded a field at a time over whole Arrow batches
+(``avro_body``). Encoding is pure column arithmetic.
+
+The schema registry is a small configuration table, one row per writer
+schema. The schemas of one subject are read on the driver, and their field
+lists travel with the decoding tasks.
 """
 
 from __future__ import annotations
 
 import json
-import struct as _struct
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
+
+from pageflow.sources.avro_body import decode, main_type
 
 # Subject under which the page-view writer schemas are registered.
 PAGEVIEW_SUBJECT = "app-pageviews-value"
@@ -29,6 +29,8 @@ HEADER_BYTES = 5
 
 READER_COLUMNS = ("user_id", "postcode", "webpage", "timestamp")
 
+_SPARK_TYPES = {"long": "bigint", "int": "int", "boolean": "boolean", "double": "double", "float": "float", "string": "string", "bytes": "binary"}
+
 
 @dataclass(frozen=True)
 class WriterSchema:
@@ -77,203 +79,18 @@ def framed_schema_id(value: Column) -> Column:
     return F.when(framed, signed)
 
 
-# --------------------------------------------------------------------------
-# Body decoding (runs inside tasks, one Arrow batch at a time)
-# --------------------------------------------------------------------------
-
-
-class _Bad(Exception):
-    pass
-
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    result = 0
-    shift = 0
-    while True:
-        if pos >= len(buf):
-            raise _Bad("truncated varint")
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        if not b & 0x80:
-            break
-        shift += 7
-        if shift > 63:
-            raise _Bad("varint longer than 10 bytes")
-    if result >= 1 << 64:
-        raise _Bad("varint out of range")
-    return (result >> 1) ^ -(result & 1), pos
-
-
-def _read_bytes(buf: bytes, pos: int) -> tuple[bytes, int]:
-    n, pos = _read_long(buf, pos)
-    if n < 0 or pos + n > len(buf):
-        raise _Bad("bad length")
-    return buf[pos : pos + n], pos + n
-
-
-def _read_value(buf: bytes, pos: int, avro_type):
-    if isinstance(avro_type, list):
-        branch, pos = _read_long(buf, pos)
-        if branch < 0 or branch >= len(avro_type):
-            raise _Bad("bad union branch")
-        return _read_value(buf, pos, avro_type[branch])
-    if isinstance(avro_type, dict):
-        avro_type = avro_type.get("type")
-    if avro_type == "null":
-        return None, pos
-    if avro_type in ("long", "int"):
-        v, pos = _read_long(buf, pos)
-        if avro_type == "int" and not -(2**31) <= v < 2**31:
-            raise _Bad("int out of range")
-        return v, pos
-    if avro_type == "string":
-        raw, pos = _read_bytes(buf, pos)
-        try:
-            return raw.decode("utf-8"), pos
-        except UnicodeDecodeError as exc:
-            raise _Bad("invalid UTF-8") from exc
-    if avro_type == "bytes":
-        return _read_bytes(buf, pos)
-    if avro_type == "boolean":
-        if pos >= len(buf) or buf[pos] > 1:
-            raise _Bad("bad boolean")
-        return bool(buf[pos]), pos + 1
-    if avro_type == "double":
-        if pos + 8 > len(buf):
-            raise _Bad("truncated double")
-        return _struct.unpack("<d", buf[pos : pos + 8])[0], pos + 8
-    if avro_type == "float":
-        if pos + 4 > len(buf):
-            raise _Bad("truncated float")
-        return _struct.unpack("<f", buf[pos : pos + 4])[0], pos + 4
-    raise _Bad(f"unsupported type {avro_type!r}")
-
-
-def decode_body(body: bytes, fields: tuple) -> dict:
-    """Decodes one record body; every byte must be consumed."""
-    pos = 0
-    out = {}
-    for name, avro_type in fields:
-        out[name], pos = _read_value(body, pos, avro_type)
-    if pos != len(body):
-        raise _Bad("bytes left after record")
-    return out
+def decoder(writers: dict[int, WriterSchema], reader: WriterSchema):
+    """An Arrow function ``(value, schema_id) -> struct`` of an ``error``, null when
+    decoded, and the fields of ``reader``, null where the writer has none."""
+    writer_fields = {schema_id: schema.fields for schema_id, schema in writers.items()}
+    reader_fields = reader.fields
+    columns = ", ".join(f"`{name}` {_SPARK_TYPES[main_type(avro_type)]}" for name, avro_type in reader_fields)
 
+    @arrow_udf(f"error string, {columns}")
+    def decode_batch(values: pa.Array, ids: pa.Array) -> pa.Array:
+        return decode(values, ids, HEADER_BYTES, writer_fields, reader_fields)
 
-def _compile(fields: tuple, names: list[str]):
-    """A reader for one writer schema: ``body -> tuple`` of the reader
-    fields (None where the writer lacks one), raising ``_Bad`` when the body
-    does not parse. Longs and strings, the common case, are read inline."""
-    slots = {n: i for i, n in enumerate(names)}
-    plan = []
-    for name, avro_type in fields:
-        kind = avro_type if isinstance(avro_type, str) and avro_type in ("long", "string") else None
-        plan.append((slots.get(name), kind, avro_type))
-
-    def read(body: bytes) -> tuple:
-        out = [None] * len(names)
-        pos = 0
-        size = len(body)
-        for slot, kind, avro_type in plan:
-            if kind is None:
-                value, pos = _read_value(body, pos, avro_type)
-            else:
-                # Inline zigzag varint.
-                result = 0
-                shift = 0
-                while True:
-                    if pos >= size:
-                        raise _Bad("truncated varint")
-                    b = body[pos]
-                    pos += 1
-                    result |= (b & 0x7F) << shift
-                    if b < 0x80:
-                        break
-                    shift += 7
-                    if shift > 63:
-                        raise _Bad("varint longer than 10 bytes")
-                if result >= 1 << 64:
-                    raise _Bad("varint out of range")
-                value = (result >> 1) ^ -(result & 1)
-                if kind == "string":
-                    end = pos + value
-                    if value < 0 or end > size:
-                        raise _Bad("bad length")
-                    try:
-                        value = body[pos:end].decode("utf-8")
-                    except UnicodeDecodeError as exc:
-                        raise _Bad("invalid UTF-8") from exc
-                    pos = end
-            if slot is not None:
-                out[slot] = value
-        if pos != size:
-            raise _Bad("bytes left after record")
-        return tuple(out)
-
-    return read
-
-
-def decoder(registry: dict[int, WriterSchema], reader: WriterSchema, subject: str = PAGEVIEW_SUBJECT):
-    """A vectorised UDF ``(value, schema_id) -> struct`` over the reader fields.
-
-    The struct carries ``error`` (null when decoded), one column per reader
-    field, and ``has_<field>`` flags telling whether the writer had it, so
-    that reader defaults are applied with column expressions afterwards.
-    """
-    names = [n for n, _ in reader.fields]
-    readers = {sid: _compile(s.fields, names) for sid, s in registry.items() if s.subject == subject}
-    present = {sid: [n in {f for f, _ in s.fields} for n in names] for sid, s in registry.items() if s.subject == subject}
-    spark_types = {n: _spark_type(t) for n, t in reader.fields}
-    ddl = ", ".join(["error string"] + [f"`{n}` {spark_types[n]}" for n in names] + [f"`has_{n}` boolean" for n in names])
-    width = len(names)
-    missing = (None,) * width
-    absent = [False] * width
-
-    @pandas_udf(ddl)
-    def decode(values: pd.Series, ids: pd.Series) -> pd.DataFrame:
-        errors = []
-        cols = [[] for _ in range(width)]
-        flags = [[] for _ in range(width)]
-        for value, sid in zip(values, ids):
-            row, has, error = missing, absent, None
-            if value is None or sid is None or pd.isna(sid):
-                error = "no framed header"
-            else:
-                read = readers.get(int(sid))
-                if read is None:
-                    error = f"schema id {int(sid)} not registered under {subject}"
-                else:
-                    try:
-                        row, has = read(bytes(value)[HEADER_BYTES:]), present[int(sid)]
-                    except _Bad as exc:
-                        error = str(exc)
-            errors.append(error)
-            for i in range(width):
-                cols[i].append(row[i])
-                flags[i].append(has[i])
-        columns = {"error": pd.Series(errors, dtype=object)}
-        for i, n in enumerate(names):
-            columns[n] = pd.Series(cols[i], dtype=_pandas_dtype(spark_types[n]))
-        for i, n in enumerate(names):
-            columns[f"has_{n}"] = pd.Series(flags[i], dtype=bool)
-        return pd.DataFrame(columns)
-
-    return decode
-
-
-def _pandas_dtype(spark_type: str):
-    # Nullable integer columns keep 64-bit values exact next to nulls.
-    return {"bigint": "Int64", "int": "Int32", "boolean": "boolean", "double": "float64", "float": "float32"}.get(spark_type, object)
-
-
-def _spark_type(avro_type) -> str:
-    if isinstance(avro_type, list):
-        non_null = [t for t in avro_type if t != "null"]
-        return _spark_type(non_null[0]) if len(non_null) == 1 else "string"
-    if isinstance(avro_type, dict):
-        return _spark_type(avro_type.get("type"))
-    return {"long": "bigint", "int": "int", "string": "string", "boolean": "boolean", "double": "double", "float": "float", "bytes": "binary"}.get(avro_type, "string")
+    return decode_batch
 
 
 # --------------------------------------------------------------------------
@@ -331,14 +148,14 @@ def decode_records(messages: DataFrame, registry: DataFrame | dict, subject: str
         messages = messages.withColumnRenamed("timestamp", "broker_time")
     schemas = registry if isinstance(registry, dict) else load_registry(registry, subject)
     reader = latest_reader(schemas, subject)
-    decode = decoder(schemas, reader, subject)
     framed = messages.withColumn("schema_id", framed_schema_id(F.col("value")))
-    decoded = framed.withColumn("_d", decode(F.col("value"), F.col("schema_id")))
-    out = decoded.withColumn("error", F.col("_d.error"))
-    struct_type = out.schema["_d"].dataType
-    for name, _ in reader.fields:
-        value = F.col(f"_d.{name}")
+    decoded = framed.withColumn("_d", decoder(schemas, reader)(F.col("value"), F.col("schema_id")))
+    fields = {}
+    for name, avro_type in reader.fields:
+        fields[name] = F.col(f"_d.{name}")
         if name in reader.defaults:
-            value = F.when(F.col(f"_d.has_{name}"), value).otherwise(F.lit(reader.defaults[name]).cast(struct_type[name].dataType))
-        out = out.withColumn(name, F.when(F.col("error").isNull(), value))
-    return out.drop("_d")
+            written = [i for i, schema in schemas.items() if name in dict(schema.fields)]
+            default = F.lit(reader.defaults[name]).cast(_SPARK_TYPES[main_type(avro_type)])
+            fields[name] = F.when(F.col("schema_id").isin(written), fields[name]).otherwise(default)
+    known = {name: F.when(F.col("_d.error").isNull(), value) for name, value in fields.items()}
+    return decoded.withColumns({"error": F.col("_d.error"), **known}).drop("_d")

@@ -1,6 +1,8 @@
 """Framed Avro decoding and encoding."""
 
 
+import json
+
 from pyspark.sql import functions as F
 
 from pageflow.plans import messages
@@ -97,3 +99,45 @@ def test_number_beyond_64_bits_is_an_error_not_a_crash(spark, sf001):
         "cast(null as binary) as key", "value", "'t' as topic", "0 as partition", "0L as offset", "timestamp'2024-05-06' as timestamp", "1 as timestampType"
     )
     assert decode_records(message, writer_schemas(spark, sf001)).first()["error"] == "varint out of range"
+
+
+def _written_by_avro(spark, schema: dict, record: dict) -> bytes:
+    """The body that the Avro library in Spark writes for a record."""
+    avro = spark._jvm.org.apache.avro
+    parsed = avro.Schema.Parser().parse(json.dumps(schema))
+    filled = spark._jvm.org.apache.avro.generic.GenericData.Record(parsed)
+    for i, field in enumerate(schema["fields"]):
+        value = record[field["name"]]
+        if field["type"] == "long":
+            value = spark._jvm.java.lang.Long.valueOf(str(value))
+        filled.put(i, value)
+    out = spark._jvm.java.io.ByteArrayOutputStream()
+    encoder = avro.io.EncoderFactory.get().binaryEncoder(out, None)
+    avro.generic.GenericDatumWriter(parsed).write(filled, encoder)
+    encoder.flush()
+    return bytes(out.toByteArray())
+
+
+def test_reads_what_the_avro_library_writes(spark):
+    kinds = {"a": "long", "b": "string", "c": "int", "d": "double", "e": "boolean", "f": ["null", "string"], "g": ["null", "double"]}
+    schema = {"type": "record", "name": "R", "fields": [{"name": n, "type": t} for n, t in kinds.items()]}
+    rows = [
+        (-(2**63), "", 2**31 - 1, 0.1, True, None, 2.5),
+        (2**63 - 1, "ü€𝄞" * 100, -(2**31), -1e300, False, "x", None),
+        (0, "N1", 0, 0.0, True, "", 0.0),
+    ]
+    frame = b"\x00\x00\x00\x00\x07"
+    values = [frame + _written_by_avro(spark, schema, dict(zip(kinds, row))) for row in rows]
+    values.insert(1, frame + b"\x02\x04\xff\xfe")  # made up: its text is not UTF-8 and its record is cut short
+    registry = spark.createDataFrame([(7, "app-pageviews-value", 1, json.dumps(schema))], "schema_id int, subject string, version int, schema string")
+    got = decode_records(_messages(spark, values), registry).orderBy("offset").collect()
+    assert [tuple(r[n] for n in kinds) for r in got if r["error"] is None] == rows
+    assert [r["error"] is None for r in got] == [True, False, True, True]
+
+
+def test_invalid_text_spoils_its_own_message_only(spark):
+    good = bytes.fromhex("0000000001" + BODY)
+    bad = good.replace(b"SW19", b"SW\xff9")  # made up for the test
+    got = decode_records(_messages(spark, [good, bad, good]), _registry(spark)).orderBy("offset").collect()
+    assert [r["error"] for r in got] == [None, "invalid UTF-8", None]
+    assert [r["postcode"] for r in got] == ["SW19", None, "SW19"]
