@@ -91,6 +91,7 @@ class StreamPaths:
     quarantine: str
     state: str
     checkpoint: str
+    progress: str
 
 
 @dataclass(frozen=True)
@@ -101,10 +102,11 @@ class KafkaSettings:
     inject them, and fall back to the given values.
     """
 
-    bootstrap_servers: str = "kafka-broker:29092"
-    topic: str = "pageviews-raw"
-    group_id: str = "pv-window-counter"
-    schema_registry_url: str = "http://schema-registry:8081"
+    bootstrap_servers: str
+    topic: str
+    # Where a new query starts: "earliest", "latest", or offsets by topic and
+    # partition as JSON. A restarted one continues from its checkpoint.
+    starting_offsets: str = "earliest"
     sasl_username: str | None = None
     sasl_password: str | None = None
     extra: dict = field(default_factory=dict)

@@ -13,8 +13,8 @@ from pageflow.operators.scan import prefix_scan
 from pageflow.plans import feed, replay
 from pageflow.session import scratch_path
 from pageflow.sources.avro import PAGEVIEW_SUBJECT, READER_COLUMNS, decode_records, framed_record, load_registry
-from pageflow.sources.tables import app_messages, offset_samples, web_events, writer_schemas
-from pageflow.sources.topic import publish_records
+from pageflow.sources.tables import APP_MESSAGES, app_messages, offset_samples, table_location, web_events, writer_schemas
+from pageflow.sources.topic import publish_records, topic_stream
 
 DEFAULT = PipelineSettings()
 KEY = ["topic", "partition", "offset"]
@@ -22,10 +22,22 @@ KEY = ["topic", "partition", "offset"]
 MAX_PARTITION_ROWS = 100_000
 
 
-def topic_scan(spark: SparkSession, base: str) -> DataFrame:
-    """One typed row per record; only the value feeds later steps."""
-    m = app_messages(spark, base)
-    return m.select(
+def topic_scan(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """One typed row per record, read from the topic as a stream.
+
+    The rows are written to ``out``, with the checkpoint beside them: a first run
+    starts at the earliest record, and a later one adds what is new.
+    """
+    out = out or scratch_path(spark, "topic-scan")
+    rows = scanned(topic_stream(spark, table_location(base, APP_MESSAGES)))
+    writer = rows.writeStream.format("parquet").option("checkpointLocation", f"{out}/checkpoint")
+    writer.trigger(availableNow=True).start(f"{out}/rows").awaitTermination()
+    return spark.read.schema(rows.schema).parquet(f"{out}/rows")
+
+
+def scanned(records: DataFrame) -> DataFrame:
+    """What later steps need to know of each record beside its value."""
+    return records.select(
         *KEY,
         F.col("timestamp").alias("broker_time"),
         F.col("key").cast("string").alias("key_text"),

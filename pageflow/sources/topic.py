@@ -18,7 +18,7 @@ from pageflow.session import is_file
 from pageflow.sources.tables import APP_MESSAGES, SCHEMAS
 
 
-def kafka_options(settings: KafkaSettings, starting: str = "earliest") -> dict[str, str]:
+def kafka_options(settings: KafkaSettings) -> dict[str, str]:
     """Options for ``readStream.format("kafka")``.
 
     With a checkpoint, Spark resumes from the offsets it committed there;
@@ -29,7 +29,7 @@ def kafka_options(settings: KafkaSettings, starting: str = "earliest") -> dict[s
     opts = {
         "kafka.bootstrap.servers": settings.bootstrap_servers,
         "subscribe": settings.topic,
-        "startingOffsets": starting,
+        "startingOffsets": settings.starting_offsets,
         "failOnDataLoss": "true",
         "includeHeaders": "false",
     }

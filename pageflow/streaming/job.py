@@ -18,7 +18,9 @@ One ``foreachBatch`` query does, for micro-batch ``n``:
    each window's first line once the mark passes its end, and one
    correction per late row carrying the new total;
 6. drop windows whose grace period is over, write state version ``n``, and
-   only then the commit marker.
+   only then the commit marker;
+7. append the rows in and out of each stage to the progress table, which the
+   throughput and commit queries read.
 
 Every output of batch ``n`` is a ``batch_id=n`` folder written in overwrite
 mode, so a batch replayed after a failure replaces its own output and
@@ -27,6 +29,10 @@ nothing is lost or repeated. Readers take only committed batches.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +52,8 @@ from pageflow.operators.emissions import expand_corrections
 from pageflow.operators.lateness import BROADCAST_MINUTES, combined_class, combined_thresholds
 from pageflow.session import scratch_path, use_utc
 from pageflow.sinks.files import batch_folder, read_lines, write_lines
-from pageflow.sources.avro import PAGEVIEW_SUBJECT, decode_records, load_registry
-from pageflow.sources.tables import app_messages, table_location, writer_schemas
+from pageflow.sources.avro import PAGEVIEW_SUBJECT, decode_records
+from pageflow.sources.tables import BATCH_PROGRESS, SCHEMAS, app_messages, table_location, writer_schemas
 from pageflow.sources.topic import topic_stream
 from pageflow.streaming import state
 
@@ -59,10 +65,24 @@ assert tuple(o if o != "broker_time" else "timestamp" for o in ORDER) == MESSAGE
 
 
 class WindowCountBatch:
-    """The per-batch function given to ``foreachBatch``."""
+    """The per-batch function given to ``foreachBatch``.
+
+    ``registry`` is called for each batch, so that schemas registered while the
+    job runs are known as soon as messages use them.
+    """
 
-    def __init__(self, registry: dict, paths: StreamPaths, partitions: list[tuple[str, int]], settings: PipelineSettings, subject: str = PAGEVIEW_SUBJECT):
+    def __init__(
+        self,
+        registry: Callable[[], DataFrame],
+        paths: StreamPaths,
+        partitions: list[tuple[str, int]],
+        settings: PipelineSettings,
+        query_name: str,
+        subject: str = PAGEVIEW_SUBJECT,
+    ):
         self.registry = registry
+        self.query_name = query_name
+        self.run_id = str(uuid.uuid4())
         self.paths = paths
         self.partitions = sorted({(str(t), int(p)) for t, p in partitions})
         self.settings = settings
@@ -73,7 +93,8 @@ class WindowCountBatch:
         use_utc(spark)
         s = self.settings
         n = int(batch_id)
-        decoded = decode_records(batch, self.registry, self.subject).persist()
+        self.batch_ts = _now()
+        decoded = decode_records(batch, self.registry(), self.subject).persist()
         try:
             self._run(spark, decoded, n, s)
         finally:
@@ -166,21 +187,49 @@ class WindowCountBatch:
             lines = lines.withColumn("window_start", F.timestamp_seconds("window_start_s")).withColumn(
                 "window_end", F.timestamp_seconds(F.col("window_start_s") + F.lit(width))
             )
-            write_lines(lines.withColumn("line", window_line()), batch_folder(p.aggregated, n))
+            a_obs = Observation(f"aggregated-{n}")
+            write_lines(lines.observe(a_obs, F.count(F.lit(1)).alias("n")).withColumn("line", window_line()), batch_folder(p.aggregated, n))
 
+            commit_start = _now()
             expired = F.lit(False) if after is None else F.lit(after) >= F.col("window_start_s") + F.lit(width + s.expire_after_s)
             kept = merged.withColumn("emitted", F.col("emitted") | ((F.col("on_time") > 0) & closes)).where(~expired)
             marks_out = spark.createDataFrame([(t, int(pn), int(v)) for (t, pn), v in sorted(new_marks.items())], state.MARKS_SCHEMA)
             state.save(spark, p.state, n, marks_out, kept)
+            counts = [_observed(o) for o in (self._q_obs, self._d_obs, r_obs, l_obs)]
             report = spark.createDataFrame(
-                [(n, _observed(self._q_obs), _observed(self._d_obs), _observed(r_obs), _observed(l_obs))],
+                [(n, *counts)],
                 "batch_id bigint, quarantined bigint, decoded bigint, rejected bigint, too_late bigint",
             )
             report.write.mode("overwrite").parquet(f"{state.version_path(p.state, n)}/report")
             state.commit(spark, p.state, n)
+            self._log_progress(spark, n, *counts, _observed(a_obs), after, _now() - commit_start)
         finally:
             merged.unpersist()
 
+    def _log_progress(self, spark, n, quarantined, decoded, rejected, too_late, lines, mark_s, commit_time) -> None:
+        read, valid, dead = quarantined + decoded, decoded - rejected, rejected + too_late
+        stages = {
+            "source": (read, read),
+            "decode": (read, decoded),
+            "validate": (decoded, valid),
+            "window": (valid, valid - too_late),
+            "raw_sink": (decoded, decoded),
+            "agg_sink": (lines, lines),
+            "dlq_sink": (dead, dead),
+            "commit": (None, None),
+        }
+        mark = None if mark_s is None else dt.datetime.fromtimestamp(mark_s, dt.timezone.utc)
+        commit_ms = int(commit_time.total_seconds() * 1000)
+        rows = [
+            (self.run_id, self.query_name, n, stage, self.batch_ts, *io, commit_ms if stage == "commit" else None, mark if stage == "window" else None)
+            for stage, io in stages.items()
+        ]
+        spark.createDataFrame(rows, SCHEMAS[BATCH_PROGRESS]).coalesce(1).write.mode("append").parquet(self.paths.progress)
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
 
 def _observed(obs: Observation) -> int:
     return int(obs.get["n"])
@@ -189,7 +238,7 @@ def _observed(obs: Observation) -> int:
 def start_stream(
     spark: SparkSession,
     source: str | KafkaSettings,
-    registry: DataFrame | dict,
+    registry: Callable[[], DataFrame],
     paths: StreamPaths,
     partitions: list[tuple[str, int]],
     settings: PipelineSettings = PipelineSettings(),
@@ -198,13 +247,13 @@ def start_stream(
     query_name: str = "pageview-window-counts",
     processor_class: type = None,
 ):
-    """Starts the job. ``trigger`` defaults to a 10-second processing-time
+    """Starts the job. ``registry`` returns the current table of writer schemas.
+    ``trigger`` defaults to a 10-second processing-time
     trigger; pass ``{"availableNow": True}`` for a bounded run.
     ``processor_class`` replaces the per-batch function (a subclass of
     ``WindowCountBatch``), e.g. to add side outputs."""
     use_utc(spark)
-    schemas = registry if isinstance(registry, dict) else load_registry(registry)
-    processor = (processor_class or WindowCountBatch)(schemas, paths, partitions, settings)
+    processor = (processor_class or WindowCountBatch)(registry, paths, partitions, settings, query_name)
     stream = topic_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(processor).option("checkpointLocation", paths.checkpoint).queryName(query_name)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
@@ -282,6 +331,7 @@ def stream_paths(root: str) -> StreamPaths:
         quarantine=f"{root}/quarantine",
         state=f"{root}/state",
         checkpoint=f"{root}/checkpoint",
+        progress=table_location(root, BATCH_PROGRESS),
     )
 
 
@@ -297,7 +347,7 @@ def pageview_window_stream(spark: SparkSession, base: str, window_minutes: int =
     source = topic_path or table_location(base, "pageview_messages")
     paths = stream_paths(out or scratch_path(spark, "pageview-stream"))
     partitions = topic_partitions(app_messages(spark, base))
-    return run_to_end(spark, source, writer_schemas(spark, base), paths, partitions, settings)
+    return run_to_end(spark, source, lambda: writer_schemas(spark, base), paths, partitions, settings)
 
 
 def batch_reports(spark: SparkSession, paths: StreamPaths) -> DataFrame:

@@ -17,7 +17,7 @@ def test_kafka_options_escape_credentials(monkeypatch):
     monkeypatch.delenv("KAFKA_SASL_USERNAME", raising=False)
     monkeypatch.delenv("KAFKA_SASL_PASSWORD", raising=False)
     # A made-up password with characters that need escaping.
-    opts = kafka_options(KafkaSettings(topic="pageviews-raw", sasl_username="svc", sasl_password='p"a\\ss;word'))
+    opts = kafka_options(KafkaSettings("broker:9092", "pageviews-raw", sasl_username="svc", sasl_password='p"a\\ss;word'))
     assert opts["subscribe"] == "pageviews-raw"
     assert opts["startingOffsets"] == "earliest"
     assert opts["kafka.security.protocol"] == "SASL_PLAINTEXT"
@@ -28,7 +28,7 @@ def test_environment_credentials_win(monkeypatch):
     # Made-up credentials for the test.
     monkeypatch.setenv("KAFKA_SASL_USERNAME", "env-user")
     monkeypatch.setenv("KAFKA_SASL_PASSWORD", "env-pass")
-    opts = kafka_options(KafkaSettings(sasl_username="arg-user", sasl_password="arg-pass"))
+    opts = kafka_options(KafkaSettings("broker:9092", "pageviews-raw", sasl_username="arg-user", sasl_password="arg-pass"))
     assert 'username="env-user"' in opts["kafka.sasl.jaas.config"]
 
 

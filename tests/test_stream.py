@@ -81,7 +81,7 @@ def _outputs(spark, paths):
 
 def test_restart_neither_loses_nor_repeats_output(spark, sf001):
     feed = _stage(spark, sf001, 4)
-    registry = writer_schemas(spark, sf001)
+    registry = lambda: writer_schemas(spark, sf001)
     parts = job.topic_partitions(app_messages(spark, sf001))
 
     whole = job.stream_paths(scratch_path(spark, "whole"))
@@ -126,7 +126,7 @@ class _FailsOnceInBatchOne(job.WindowCountBatch):
 
 def test_crash_between_sink_writes_then_restart(spark, sf001):
     feed = _stage(spark, sf001, 3)
-    registry = writer_schemas(spark, sf001)
+    registry = lambda: writer_schemas(spark, sf001)
     parts = job.topic_partitions(app_messages(spark, sf001))
 
     whole = job.stream_paths(scratch_path(spark, "whole-crash"))
@@ -148,7 +148,7 @@ def test_crash_between_sink_writes_then_restart(spark, sf001):
 
 def test_runs_with_a_pause_equal_one_run(spark, sf001):
     """Run, run again without new data, add data, run: no window may get lost."""
-    msgs, registry = app_messages(spark, sf001), writer_schemas(spark, sf001)
+    msgs, registry = app_messages(spark, sf001), lambda: writer_schemas(spark, sf001)
     feed, out = scratch_path(spark, "paused-feed"), scratch_path(spark, "paused-run")
     paths, parts = job.stream_paths(out), job.topic_partitions(msgs)
     middle = msgs.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
@@ -160,3 +160,50 @@ def test_runs_with_a_pause_equal_one_run(spark, sf001):
     paused = job.run_to_end(spark, feed, registry, paths, parts)
     whole = job.pageview_window_stream(spark, sf001)
     assert sorted(map(tuple, paused.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_schema_registered_during_a_run_is_used_at_once(spark, sf001):
+    msgs, schemas = app_messages(spark, sf001), writer_schemas(spark, sf001)
+    known = schemas.where("subject = 'app-pageviews-value'").agg(F.max("schema_id")).first()[0]
+    feed, paths = scratch_path(spark, "new-schema-feed"), job.stream_paths(scratch_path(spark, "new-schema"))
+    newest = F.substring("value", 2, 4) == F.unhex(F.lpad(F.hex(F.lit(known)), 8, "0"))
+    registry = {"now": schemas.where(F.col("schema_id") != known)}
+    query = job.start_stream(spark, feed_of(msgs.where(~newest), feed), lambda: registry["now"], paths, job.topic_partitions(msgs), trigger={"processingTime": "0 seconds"})
+    query.processAllAvailable()
+    registry["now"] = schemas
+    feed_of(msgs.where(newest), feed)
+    query.processAllAvailable()
+    query.stop()
+    reports = job.batch_reports(spark, paths).orderBy("batch_id").collect()
+    decodable = decode_records(msgs, schemas).where("error is null")
+    assert decodable.where(newest).count() > 0
+    assert sum(r["decoded"] for r in reports) == decodable.count()
+
+
+def feed_of(messages, folder):
+    messages.write.mode("append").parquet(folder)
+    return folder
+
+
+def test_progress_table_feeds_the_operational_queries(spark, sf001):
+    from pageflow.plans import monitoring
+
+    out = scratch_path(spark, "progress-test")
+    job.pageview_window_stream(spark, sf001, out=out)
+    total = app_messages(spark, sf001).count()
+    rates = {r["stage"]: r["n"] for r in monitoring.stage_throughput(spark, out).groupBy("stage").agg((F.sum("in_rate") * 60).alias("n")).collect()}
+    assert round(rates["source"]) == total
+    assert set(rates) == {"source", "decode", "validate", "window", "raw_sink", "agg_sink", "dlq_sink", "commit"}
+    run = monitoring.commit_health(spark, out).first()
+    assert (run["commits"], run["band"]) == (1, "ok")
+
+
+def test_command_line_job_drains_a_captured_topic(spark, sf001):
+    from pageflow.sources.tables import APP_MESSAGES, WRITER_SCHEMAS, table_location
+    from pageflow.streaming import main
+
+    topics = job.topic_partitions(app_messages(spark, sf001))
+    out = scratch_path(spark, "command-line")
+    args = ["--topic", topics[0][0], "--partitions", str(len(topics)), "--captured", table_location(sf001, APP_MESSAGES), "--drain"]
+    main.main(spark, main.parse([*args, "--schemas", table_location(sf001, WRITER_SCHEMAS), "--output", out]))
+    assert job.final_counts(spark, job.stream_paths(out)).count() > 0
