@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from pageflow.config import CLASS_LATE_ACCEPTED, CLASS_ON_TIME, CLASS_TOO_LATE, PipelineSettings
 from pageflow.operators.scan import prefix_scan
 
-# A minute table up to this many rows is broadcast to the rows it classifies.
-BROADCAST_MINUTES = 2_000_000
+# A minute table up to this many rows, some 50 MB, is broadcast to the rows it classifies.
+BROADCAST_MINUTES = 200_000
 # Up to this many rows, the suffix minimum over held minutes runs in one task.
 SMALL_SCAN_ROWS = 500_000
 

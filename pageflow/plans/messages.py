@@ -4,7 +4,9 @@ schema versions, key checks, traffic, offsets and publishing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pageflow.config import PipelineSettings
@@ -16,6 +18,8 @@ from pageflow.sources.avro import PAGEVIEW_SUBJECT, READER_COLUMNS, decode_recor
 from pageflow.sources.tables import APP_MESSAGES, app_messages, offset_samples, table_location, web_events, writer_schemas
 from pageflow.sources.topic import publish_records, topic_stream
 
+log = logging.getLogger(__name__)
+
 DEFAULT = PipelineSettings()
 KEY = ["topic", "partition", "offset"]
 # Partition-level tables joined onto messages stay below this many rows.
@@ -62,15 +66,14 @@ def read_mixed_schema_versions(spark: SparkSession, base: str) -> DataFrame:
 def skip_corrupt_messages(spark: SparkSession, base: str) -> DataFrame:
     """Every record that does not decode, with its bytes and the reason.
 
-    The number skipped is observed per batch as the rows flow, and the job
-    goes on past every bad record.
+    They are written to a quarantine folder and read from there. Their number is
+    observed as the rows flow, and logged.
     """
-    from pyspark.sql import Observation
-
-    d = _decoded(spark, base).where(F.col("error").isNotNull())
-    skipped = d.observe(Observation("quarantine"), F.count(F.lit(1)).alias("skipped"))
-    skipped.select(*KEY, "broker_time", "value", F.col("error").alias("reason")).write.mode("overwrite").parquet(scratch_path(spark, "quarantine"))
-    return d.select(*KEY, "value", F.col("error").alias("reason"))
+    skipped, out = Observation("quarantine"), scratch_path(spark, "quarantine")
+    bad = _decoded(spark, base).where(F.col("error").isNotNull()).select(*KEY, "broker_time", "value", F.col("error").alias("reason"))
+    bad.observe(skipped, F.count(F.lit(1)).alias("skipped")).write.parquet(out)
+    log.info("%d messages quarantined in %s", skipped.get["skipped"], out)
+    return spark.read.schema(bad.schema).parquet(out).drop("broker_time")
 
 
 def schema_version_mix(spark: SparkSession, base: str) -> DataFrame:

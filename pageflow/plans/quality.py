@@ -15,7 +15,6 @@ from pageflow.config import PipelineSettings
 from pageflow.functions.validation import postcode_form
 from pageflow.functions.windows import seconds_between, truncate_seconds
 from pageflow.operators.dedup import distinct_messages
-from pageflow.operators.scan import prefix_scan, previous_in_order
 from pageflow.plans import replay
 from pageflow.sources.tables import app_messages, web_events
 
@@ -33,15 +32,15 @@ def producer_duplicate_detection(spark: SparkSession, base: str, within_s: float
     Offsets rise with arrival inside a partition, so a message repeats an
     earlier one within the limit exactly when the previous message with the
     same payload (by offset) arrived within it. Chains are numbered by their
-    first message; nulls in the payload compare equal.
+    first message; nulls in the payload compare equal. A payload holds its visitor
+    and second, so few messages share one.
     """
     msgs = distinct_messages(web_events(spark, base))
-    group = ["topic", "partition", *PAYLOAD]
-    prev = previous_in_order(msgs, ["offset"], ["received_at"], group_cols=group)
-    dup = F.col("prev_received_at").isNotNull() & (seconds_between(F.col("received_at"), F.col("prev_received_at")) <= F.lit(within_s))
-    flagged = prev.withColumn("dup", dup).withColumn("start_offset", F.when(~F.col("dup"), F.col("offset")))
-    chained = prefix_scan(flagged, ["offset"], {"original_offset": ("max", "start_offset")}, group_cols=group, inclusive=True)
-    return chained.where("dup").select("topic", "partition", "offset", F.col("original_offset").cast("long").alias("original_offset"))
+    by_offset = Window.partitionBy("topic", "partition", *PAYLOAD).orderBy("offset")
+    since = seconds_between(F.col("received_at"), F.lag("received_at").over(by_offset))
+    flagged = msgs.withColumn("dup", F.coalesce(since <= F.lit(within_s), F.lit(False)))
+    chained = flagged.withColumn("original_offset", F.max(F.when(~F.col("dup"), F.col("offset"))).over(by_offset))
+    return chained.where("dup").select("topic", "partition", "offset", "original_offset")
 
 
 def partition_key_affinity(spark: SparkSession, base: str) -> DataFrame:

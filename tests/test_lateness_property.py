@@ -75,3 +75,14 @@ def test_combined_partition_marks_match_row_by_row(spark, rows, marks):
         per[("t", p)] = t if per[("t", p)] is None else max(per[("t", p)], t)
     release()
     assert got == expected
+
+
+def test_a_large_minute_table_is_joined_by_shuffle(spark, monkeypatch):
+    from pageflow.operators import lateness
+
+    data = [(i, "A", "/p", E0 + t) for i, t in enumerate([0, 70, 30, 200, 20, 210])]
+    s = PipelineSettings(as_of_s=E0 + 7200)
+    monkeypatch.setattr(lateness, "BROADCAST_MINUTES", 0)
+    monkeypatch.setattr(lateness, "SMALL_SCAN_ROWS", 0)
+    got = [r["class"] for r in replay.classified_of(events(spark, data), s).orderBy("offset").collect()]
+    assert got == _brute([t for _, _, _, t in data], s)
