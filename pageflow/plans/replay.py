@@ -140,9 +140,9 @@ def write_replay_outputs(classified: DataFrame, root: str) -> None:
     ``counts`` table from one classification, persisted (memory, spilling to
     disk) so the input is read and deduplicated once; a lost block is
     recomputed from the input."""
-    kept = classified.withColumn("line", event_line()).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_lines(kept, f"{root}/raw")
+        write_lines(kept.withColumn("line", event_line()), f"{root}/raw")
         write_lines(dead_letters_of(kept), f"{root}/dlq")
         valid = kept.where(F.col("reason").isNull())
         write_lines(emission_log(valid), f"{root}/aggregated")
