@@ -20,7 +20,7 @@ from pageflow.functions.validation import is_valid
 from pageflow.functions.windows import seconds_between, truncate_seconds
 from pageflow.operators.dedup import distinct_messages
 from pageflow.operators.lateness import arrival_position
-from pageflow.operators.scan import prefix_scan, previous_in_order
+from pageflow.operators.scan import prefix_scan
 from pageflow.plans import replay
 from pageflow.sources.tables import app_messages, legacy_lines, web_events
 
@@ -133,13 +133,17 @@ def dlq_spike_alert(spark: SparkSession, base: str, threshold: int = 10, span_s:
 
 
 def idle_partition_detection(spark: SparkSession, base: str, idle_s: float = 300.0) -> DataFrame:
-    """Spells in which a partition delivered nothing for longer than ``idle_s``."""
-    msgs = distinct_messages(web_events(spark, base).select("topic", "partition", "offset", "received_at"))
-    prev = previous_in_order(msgs, ["received_at", "offset"], ["received_at"], group_cols=["topic", "partition"])
-    gap = seconds_between(F.col("received_at"), F.col("prev_received_at"))
-    return prev.where(gap > F.lit(idle_s)).select(
-        "topic", "partition", F.col("prev_received_at").alias("gap_start"), F.col("received_at").alias("gap_end"), gap.alias("gap_s")
-    )
+    """Spells in which a partition delivered nothing for longer than ``idle_s``.
+
+    No such spell fits into a slice of ``idle_s`` seconds, so the first and last
+    arrival of each slice are enough to find them all.
+    """
+    arrivals = web_events(spark, base).where(F.col("received_at").isNotNull())
+    step = F.floor(F.unix_micros("received_at") / F.lit(int(idle_s * 1_000_000)))
+    slices = arrivals.groupBy("topic", "partition", step.alias("step")).agg(F.min("received_at").alias("gap_end"), F.max("received_at").alias("last"))
+    order = Window.partitionBy("topic", "partition").orderBy("step")
+    spells = slices.withColumn("gap_start", F.lag("last").over(order)).withColumn("gap_s", seconds_between(F.col("gap_end"), F.col("gap_start")))
+    return spells.where(F.col("gap_s") > F.lit(idle_s)).select("topic", "partition", "gap_start", "gap_end", "gap_s")
 
 
 def _arrivals(spark: SparkSession, base: str) -> DataFrame:

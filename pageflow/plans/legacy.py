@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageflow.session import scratch_path
+from pageflow.session import saved, scratch_path
 from pageflow.sinks.files import write_lines
 from pageflow.operators.dedup import distinct_messages
 from pageflow.sources.tables import legacy_lines
@@ -77,7 +77,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 def parse_json_messages(spark: SparkSession, base: str, dead_letter: str | None = None) -> DataFrame:
     """One typed row per distinct legacy message, flagged when not a JSON
     object; the unparseable lines are written to a dead-letter folder."""
-    parsed = parse_lines(distinct_messages(legacy_lines(spark, base)))
+    parsed = saved(parse_lines(distinct_messages(legacy_lines(spark, base))).drop("_v"))
     write_lines(legacy_dead_letters(parsed), dead_letter or scratch_path(spark, "legacy-dead-letters"))
     return parsed.select(*KEY, "parse_ok", "user_id", "postcode", "webpage", "timestamp")
 

@@ -13,7 +13,7 @@ from pageflow.config import PipelineSettings
 from pageflow.functions.windows import truncate_seconds
 from pageflow.operators.scan import prefix_scan
 from pageflow.plans import feed, replay
-from pageflow.session import scratch_path
+from pageflow.session import saved, scratch_path
 from pageflow.sources.avro import PAGEVIEW_SUBJECT, READER_COLUMNS, decode_records, framed_record, load_registry
 from pageflow.sources.tables import APP_MESSAGES, app_messages, offset_samples, table_location, web_events, writer_schemas
 from pageflow.sources.topic import publish_records, topic_stream
@@ -140,7 +140,7 @@ def publish_keyed_messages(spark: SparkSession, base: str, target: str | None =
     valid = replay.routed_of(web_events(spark, base), settings, valid_only=True).where(
         F.col("user_id").isNotNull() & F.col("webpage").isNotNull()
     )
-    records = keyed_records(valid)
+    records = saved(keyed_records(valid))
     publish_records(records.select("key", "value"), target or scratch_path(spark, "published"))
     return records
 
@@ -159,7 +159,7 @@ def dead_letter_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dead_letter_topic_publish(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    records = dead_letter_records(spark, base)
+    records = saved(dead_letter_records(spark, base))
     publish_records(records.select("key", "value", "reason"), target or scratch_path(spark, "dead-letter-topic"))
     return records
 

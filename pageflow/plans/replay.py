@@ -8,7 +8,6 @@ form ``name(spark, base)`` reads the capture folder ``base``.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from pageflow.operators.dedup import distinct_messages
 from pageflow.operators.emissions import expand_corrections
 from pageflow.operators.lateness import arrival_position, attach, classify_from_mark, first_reaching, lateness_class, lateness_thresholds
 from pageflow.operators.scan import prefix_scan, rank_in_order
-from pageflow.session import scratch_path
+from pageflow.session import saved, scratch_path
 from pageflow.sinks.files import write_lines
 from pageflow.sources.tables import web_events
 
@@ -55,6 +54,11 @@ def routed_of(events: DataFrame, settings: PipelineSettings = DEFAULT, valid_onl
     return route(distinct_messages(events), settings)
 
 
+def _valid_arrivals(events: DataFrame, settings: PipelineSettings) -> DataFrame:
+    """Place in arrival order (``pos``) and event time of the valid rows, copies included."""
+    return events.select(*ORDER, "postcode", "timestamp").where(is_valid(settings)).select(arrival_position(*ORDER).alias("pos"), "timestamp")
+
+
 def _windowed(df: DataFrame, settings: PipelineSettings) -> DataFrame:
     """Window columns, arrival position and window-end minute for valid rows
     (null for rejected rows)."""
@@ -78,8 +82,7 @@ def classified_of(events: DataFrame, settings: PipelineSettings = DEFAULT, valid
     share position and event time, so they cannot change a first arrival, and
     that aggregation never waits for the deduplicating shuffle.
     """
-    narrow_valid = events.select(*ORDER, "postcode", "timestamp").where(is_valid(settings)).withColumn("pos", arrival_position(*ORDER))
-    table, size = lateness_thresholds(narrow_valid, "pos", settings)
+    table, size = lateness_thresholds(_valid_arrivals(events, settings), "pos", settings)
     rows = _windowed(routed_of(events, settings, valid_only), settings)
     joined = attach(rows, table, size)
     return joined.withColumn(
@@ -93,10 +96,35 @@ def classified_valid(spark: SparkSession, base: str, settings: PipelineSettings
     return classified_of(web_events(spark, base), settings, valid_only=True)
 
 
-def with_high_water(valid: DataFrame) -> DataFrame:
+def with_high_water(valid: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
     """Adds ``high_water_s``: the largest valid event time strictly earlier in
-    arrival order, by a distributed prefix scan."""
-    return prefix_scan(valid, ["pos"], {"high_water_s": ("max", "timestamp")})
+    arrival order.
+
+    Rows are scanned in order within their second of arrival only. What came in
+    earlier seconds is a maximum per second and then per day, taken from
+    ``arrivals``: the same rows, where copies do no harm (default ``valid``).
+    """
+    second = F.coalesce(F.unix_seconds(F.col("pos").getField("received_at")), F.lit(0))
+    earlier = (Window.unboundedPreceding, -1)
+    seconds = (
+        (valid if arrivals is None else arrivals)
+        .groupBy(second.alias("_second"))
+        .agg(F.max("timestamp").alias("_max"))
+        .withColumn("_day", F.floor(F.col("_second") / F.lit(86400)))
+    )
+    # One row per day: the only order that spans the whole input.
+    days = seconds.groupBy("_day").agg(F.max("_max").alias("_max"))
+    days = days.select("_day", F.max("_max").over(Window.orderBy("_day").rowsBetween(*earlier)).alias("_days_before"))
+    before = (
+        seconds.withColumn("_same_day", F.max("_max").over(Window.partitionBy("_day").orderBy("_second").rowsBetween(*earlier)))
+        .join(days, "_day")
+        .select("_second", F.greatest("_same_day", "_days_before").alias("_before"))
+    )
+    scanned = valid.withColumn("_second", second).withColumn(
+        "_within", F.max("timestamp").over(Window.partitionBy("_second").orderBy("pos").rowsBetween(*earlier))
+    )
+    marked = scanned.join(before, "_second", "left").withColumn("high_water_s", F.greatest("_within", "_before"))
+    return marked.drop("_second", "_within", "_before")
 
 
 def valid_extremes(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT, until=None):
@@ -104,10 +132,10 @@ def valid_extremes(spark: SparkSession, base: str, settings: PipelineSettings =
     optionally among arrivals up to ``until``. Copies cannot change a
     maximum, so this reads the pruned, filtered scan with a partial
     aggregate and no deduplicating shuffle."""
-    rows = web_events(spark, base).select(*ORDER, "postcode", "timestamp").where(is_valid(settings))
+    events = web_events(spark, base)
     if until is not None:
-        rows = rows.where(F.col("received_at") <= until)
-    return rows.agg(F.max(arrival_position(*ORDER)).alias("last_pos"), F.max("timestamp").alias("max_t")).first()
+        events = events.where(F.col("received_at") <= until)
+    return _valid_arrivals(events, settings).agg(F.max("pos").alias("last_pos"), F.max("timestamp").alias("max_t")).first()
 
 
 def _counted(classified: DataFrame) -> DataFrame:
@@ -137,18 +165,14 @@ def pageview_window_replay(spark: SparkSession, base: str, out: str | None = Non
 
 def write_replay_outputs(classified: DataFrame, root: str) -> None:
     """Writes ``raw``, ``dlq`` and ``aggregated`` line folders and the final
-    ``counts`` table from one classification, persisted (memory, spilling to
-    disk) so the input is read and deduplicated once; a lost block is
-    recomputed from the input."""
-    kept = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_lines(kept.withColumn("line", event_line()), f"{root}/raw")
-        write_lines(dead_letters_of(kept), f"{root}/dlq")
-        valid = kept.where(F.col("reason").isNull())
-        write_lines(emission_log(valid), f"{root}/aggregated")
-        window_counts(valid).write.mode("overwrite").parquet(f"{root}/counts")
-    finally:
-        kept.unpersist()
+    ``counts`` table from one classification. It is stored by column, so the
+    input is read and deduplicated once and each output reads what it needs."""
+    kept = saved(classified.drop("pos", "end_minute", "first_close", "first_expire"))
+    write_lines(kept.withColumn("line", event_line()), f"{root}/raw")
+    write_lines(dead_letters_of(kept), f"{root}/dlq")
+    valid = kept.where(F.col("reason").isNull())
+    write_lines(emission_log(valid), f"{root}/aggregated")
+    window_counts(valid).write.mode("overwrite").parquet(f"{root}/counts")
 
 
 def window_counts(classified: DataFrame) -> DataFrame:
@@ -199,8 +223,10 @@ def emission_log(classified: DataFrame) -> DataFrame:
 
 def aggregate_sink(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Every emission line, appended to the aggregate output and returned."""
-    log = emission_log(classified_valid(spark, base)).select(
-        "postcode", "window_start", F.col("seq").cast("int").alias("seq"), F.col("count").cast("long").alias("count"), "line"
+    log = saved(
+        emission_log(classified_valid(spark, base)).select(
+            "postcode", "window_start", F.col("seq").cast("int").alias("seq"), F.col("count").cast("long").alias("count"), "line"
+        )
     )
     write_lines(log, out or scratch_path(spark, "aggregated"), mode="append")
     return log
@@ -240,10 +266,11 @@ def end_of_input_flush(spark: SparkSession, base: str, settings: PipelineSetting
 
 def marked_valid(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Distinct valid messages with the mark ``M`` each met (``high_water_s``,
-    from one distributed prefix scan) and the class it gives."""
-    valid = _windowed(routed_of(web_events(spark, base), settings, valid_only=True), settings)
+    from one ordered scan) and the class it gives."""
+    events = web_events(spark, base)
+    valid = _windowed(routed_of(events, settings, valid_only=True), settings)
     cols = ["topic", "partition", "offset", "received_at", "pos", "user_id", "postcode", "webpage", "timestamp", "window_start", "window_end_s"]
-    marked = with_high_water(valid.select(*cols))
+    marked = with_high_water(valid.select(*cols), _valid_arrivals(events, settings))
     return marked.withColumn("class", classify_from_mark(F.col("high_water_s"), F.col("window_end_s"), settings)).withColumn(
         "high_water", F.timestamp_seconds("high_water_s")
     )
@@ -257,7 +284,7 @@ def lateness_classes(spark: SparkSession, base: str, settings: PipelineSettings
 def too_late_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Rows past their window's grace period, with the mark that made them
     late; they are written to a dead-letter folder tagged late."""
-    late = marked_valid(spark, base).where(F.col("class") == CLASS_TOO_LATE)
+    late = saved(marked_valid(spark, base).where(F.col("class") == CLASS_TOO_LATE).drop("pos"))
     write_lines(late.withColumn("line", late_line(event_line())), out or scratch_path(spark, "late-dead-letters"))
     return late.select("topic", "partition", "offset", "postcode", "window_start", "high_water")
 
@@ -280,6 +307,7 @@ def result_freshness(spark: SparkSession, base: str, settings: PipelineSettings
     valid arrival whose mark reaches its end plus the close delay, found
     with the same first-arrival table as the lateness classes."""
     marked = marked_valid(spark, base, settings).withColumn("end_minute", (F.col("window_end_s") / F.lit(60)).cast("long"))
+    marked = saved(marked.select("postcode", "window_start", "window_end_s", "end_minute", "class", "high_water_s", "pos"))
     windows = (
         marked.where(F.col("class") == CLASS_ON_TIME)
         .select("postcode", "window_start", F.timestamp_seconds("window_end_s").alias("window_end"), "end_minute")
@@ -365,7 +393,7 @@ def dead_letters_of(classified: DataFrame) -> DataFrame:
 
 def dead_letter_sink(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Rejects and too-late rows, written to one dead-letter folder and returned."""
-    dead = dead_letters(spark, base).select("topic", "partition", "offset", "reason", "line")
+    dead = saved(dead_letters(spark, base).select("topic", "partition", "offset", "reason", "line"))
     write_lines(dead, out or scratch_path(spark, "dead-letters"))
     return dead
 
@@ -444,11 +472,12 @@ def watermark_delay_tuning(spark: SparkSession, base: str, max_delay_s: int = 60
     under bound ``d`` exactly when ``lag = M - E - grace >= d``; a histogram
     of lags answers every ``d`` at once.
     """
-    valid = _windowed(routed_of(web_events(spark, base), settings, valid_only=True), settings)
-    marked = with_high_water(valid.select("topic", *[c for c in ORDER if c != "topic"], "pos", "timestamp", "window_end_s"))
+    events = web_events(spark, base)
+    valid = _windowed(routed_of(events, settings, valid_only=True), settings)
+    marked = with_high_water(valid.select("topic", "pos", "timestamp", "window_end_s"), _valid_arrivals(events, settings))
     lag = F.col("high_water_s") - F.col("window_end_s") - F.lit(settings.allowed_lateness_s)
     clipped = F.when(F.col("high_water_s").isNull() | (lag < 0), F.lit(-1)).when(lag > max_delay_s, F.lit(max_delay_s + 1)).otherwise(lag)
-    hist = marked.groupBy("topic", clipped.alias("lag")).agg(F.count(F.lit(1)).alias("n"))
+    hist = saved(marked.groupBy("topic", clipped.alias("lag")).agg(F.count(F.lit(1)).alias("n")))
     totals = hist.groupBy("topic").agg(F.sum("n").alias("valid"))
     # too_late(d) = rows with lag >= d; candidates for the answer are 0 and l + 1.
     suffix = Window.partitionBy("topic").orderBy(F.col("lag").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -41,6 +41,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept as Parquet in the shared checkpoint folder.
+
+    Later steps read only the columns they need, and a lost executor costs no
+    recomputation.
+    """
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slice_count(spark: SparkSession) -> int:
     """How many ordered slices a distributed scan cuts its input into."""
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

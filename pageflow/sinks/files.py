@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 # Largest size of one line file in bytes (10 MiB).
 MAX_FILE_BYTES = 10 * 1024 * 1024
+# Bytes that one task writes to one folder.
+TASK_BYTES = 128 * 1024 * 1024
+# A line over so many times the mean length counts as long.
+LONG_LINE = 8
 
 
 def write_lines(df: DataFrame, path: str, line_col: str = "line", partition_cols: Sequence[str] = (), mode: str = "overwrite", max_records: int | None = None) -> None:
@@ -29,17 +33,26 @@ def write_lines(df: DataFrame, path: str, line_col: str = "line", partition_cols
     writer.text(path)
 
 
-def records_per_file_under(df: DataFrame, line_col: str = "line", max_bytes: int = MAX_FILE_BYTES) -> int:
-    """How many lines fit in a file of at most ``max_bytes``, whatever the lines:
-    the budget divided by the longest line (with its newline)."""
-    longest = df.agg(F.max(F.octet_length(F.col(line_col)) + F.lit(1)).alias("m")).first()["m"]
-    return max(1, max_bytes // int(longest or 1))
-
-
 def write_rolled(df: DataFrame, path: str, line_col: str = "line", partition_cols: Sequence[str] = ("dt", "hour"), max_bytes: int = MAX_FILE_BYTES) -> None:
-    """Line files in partition folders, each file under ``max_bytes``."""
-    per_file = records_per_file_under(df, line_col, max_bytes)
-    write_lines(df, path, line_col, partition_cols, max_records=per_file)
+    """Line files in partition folders, each file under ``max_bytes``.
+
+    A folder's lines are gathered in as many tasks as their bytes call for, so the
+    number of files follows the data, not the tasks that read it. A file ends after
+    as many lines as fit whatever their length. Long lines get files of their own,
+    so that a few of them do not make all files small. ``df`` is read several times.
+    """
+    size = F.octet_length(line_col) + F.lit(1)
+    # A struct, since nulls in it are equal. There is one row per folder to broadcast.
+    folder = F.struct(*partition_cols).alias("_folder")
+    tasks = df.groupBy(folder).agg(F.ceil(F.sum(size) / F.lit(TASK_BYTES)).alias("_tasks"))
+    spread = df.withColumn("_salt", F.xxhash64(*df.columns)).withColumn("_folder", folder).join(F.broadcast(tasks), "_folder")
+    spread = spread.repartition("_folder", F.pmod("_salt", "_tasks"))
+    found = df.agg(F.max(size).alias("longest"), F.avg(size).alias("mean")).first()
+    longest = found["longest"] or 1
+    ordinary = min(longest, int(LONG_LINE * (found["mean"] or 1)))
+    write_lines(spread.where(size <= ordinary), path, line_col, partition_cols, max_records=max(1, max_bytes // ordinary))
+    if longest > ordinary:
+        write_lines(spread.where(size > ordinary), path, line_col, partition_cols, mode="append", max_records=max(1, max_bytes // longest))
 
 
 def read_lines(spark, path: str) -> DataFrame:
