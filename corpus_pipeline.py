@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 
 from pageflow.llm import contamination, exact_copies, packing, simhash, toxicity
 from pageflow.llm.queries import tokenizer_path
-from pageflow.llm.storage import saved
+from pageflow.session import saved
 from pageflow.sources.tables import read_table
 
 TOXIC = 0.7
+_KEY = ["doc_id", "digest"]
+
+
+def _neutral(docs: DataFrame) -> list[str]:
+    """Column names that clash with none that an operator adds."""
+    return [f"column_{i}" for i in range(len(docs.columns))]
 
 
 def _where(docs: DataFrame, judge: Callable[[DataFrame, list[str], str], DataFrame], keep: Column) -> DataFrame:
@@ -29,7 +35,7 @@ def _where(docs: DataFrame, judge: Callable[[DataFrame, list[str], str], DataFra
 
     Columns are renamed meanwhile, so that none can clash with an added one.
     """
-    names = [f"column_{i}" for i in range(len(docs.columns))]
+    names = _neutral(docs)
     judged = judge(docs.toDF(*names), names, names[docs.columns.index("text")])
     return judged.where(keep).select(names).toDF(*docs.columns)
 
@@ -40,16 +46,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return _where(docs, lambda rows, names, text: toxicity.score(rows, model, names, text), F.col("score") < TOXIC)
 
 
+def _identified(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
+    """``docs`` under neutral column names, with ``doc_id`` and the text's ``digest``.
+
+    Together they tell rows apart where different texts share an id.
+    """
+    rows = docs.toDF(*_neutral(docs))
+    doc_id, text = (F.col(f"column_{docs.columns.index(c)}") for c in ("doc_id", "text"))
+    return rows.select("*", doc_id.alias("doc_id"), digest(text).alias("digest"))
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the smallest id of equal texts."""
-    copies = exact_copies.copy_groups(docs).where("not kept and doc_id is not null")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps the smallest id of equal texts, and one of several rows that have it."""
+    copies = saved(exact_copies.copy_groups(docs).where("doc_id is not null").select("doc_id", F.col("text_sha256").alias("digest"), "kept"))
+    # Stored, so that Spark knows their sizes before it plans the joins.
+    gone = saved(copies.where("not kept").select(_KEY))
+    repeated = saved(copies.where("kept").groupBy(_KEY).count().where("count > 1").select(_KEY))
+    rows = _identified(docs, lambda text: F.sha2(exact_copies.normalised(text), 256))
+    one_each = rows.join(repeated, _KEY, "left_semi").dropDuplicates(_KEY)
+    kept = rows.join(gone.union(repeated), _KEY, "left_anti").unionByName(one_each)
+    return kept.select(_neutral(docs)).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps the smallest id of each group of near duplicates."""
-    groups = simhash.near_groups(docs, words=3, distance=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = _identified(docs, F.xxhash64)
+    groups = simhash.near_groups(rows, words=3, distance=2, text_column=f"column_{docs.columns.index('text')}", carried=("digest",))
+    gone = saved(groups.where("doc_id <> component_id").select(_KEY))
+    return rows.join(gone, _KEY, "left_anti").select(_neutral(docs)).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

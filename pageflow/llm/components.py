@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.llm.storage import saved
+from pageflow.session import saved
 
 
 def _stars(links: DataFrame, larger_only: bool) -> DataFrame:

@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageflow.llm.arrow_text import RollingHash, small_batches, text_bytes
-from pageflow.llm.storage import filesystem, new_folder, saved
+from pageflow.llm.storage import filesystem, new_folder
+from pageflow.session import saved
 
 #: Differences modulo this period all occur between two positions of the cover.
 PERIOD = 181

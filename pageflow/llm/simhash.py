@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pageflow.llm.arrow_text import LOWER, map_texts, text_bytes, word_bounds
 from pageflow.llm.components import components
-from pageflow.llm.storage import saved
+from pageflow.session import saved
 
 _SLICE = 100_000
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -72,8 +72,8 @@ def simhash(column: pa.Array, words: int) -> np.ndarray:
     return np.packbits(2 * ones > shingles[:, None], axis=1).view(">u8").astype(np.int64).ravel()
 
 
-def fingerprints(docs: DataFrame, words: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of each row.
+def fingerprints(docs: DataFrame, words: int = 3, id_column: str = "doc_id", text_column: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the ``carried`` columns and ``fingerprint`` of each row.
 
     Texts are lower-cased (A to Z) and cut at white space; the hashes of all runs of
     ``words`` words vote on each bit. A shorter text votes with its whole sequence,
@@ -81,9 +81,9 @@ def fingerprints(docs: DataFrame, words: int = 3, id_column: str = "doc_id", tex
     """
 
     return map_texts(
-        docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text")),
+        docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"), *carried),
         "text",
-        ["doc_id"],
+        ["doc_id", *carried],
         "fingerprint bigint",
         lambda: lambda texts: [pa.array(simhash(texts, words))],
     )
@@ -115,15 +115,17 @@ def close_links(prints: DataFrame, distance: int) -> DataFrame:
     return met.where("array_contains(met, between)").selectExpr("explode(met) as a", "between as b").where("a <> b").distinct()
 
 
-def near_groups(docs: DataFrame, words: int = 3, distance: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of each row.
+def near_groups(
+    docs: DataFrame, words: int = 3, distance: int = 2, id_column: str = "doc_id", text_column: str = "text", carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """``doc_id``, ``fingerprint``, ``component_id`` and the ``carried`` columns of each row.
 
     Rows whose fingerprints differ in at most ``distance`` bits are linked, and the
     component is the smallest id that links lead to. Rows with equal ids are kept
     apart. A null id stays null and never names a component, unless no row of the
     component has an id. An empty table gives no rows; other columns are ignored.
     """
-    prints = saved(fingerprints(docs, words, id_column, text_column))
+    prints = saved(fingerprints(docs, words, id_column, text_column, carried))
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
     links = close_links(distinct.select("fingerprint"), distance) if distance else None
     if links is None:
@@ -133,4 +135,4 @@ def near_groups(docs: DataFrame, words: int = 3, distance: int = 2, id_column: s
         rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
         names = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
         named = rooted.join(names, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", *carried)

@@ -1,9 +1,9 @@
-"""Files that tasks write to and read from the shared folder, and cut lineage."""
+"""Files that tasks write to and read from the shared folder."""
 
 from __future__ import annotations
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pageflow.session import checkpoint_root, scratch_path
 
@@ -13,18 +13,6 @@ def filesystem(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(location)
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder.
-
-    Later steps read the stored rows, so a lost executor costs no recomputation
-    and a step that is not repeatable runs only once.
-    """
-    spark = df.sparkSession
-    path = scratch_path(spark, "step")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused shared folder, made here so that tasks can write into it."""
     checkpoint_root(spark)

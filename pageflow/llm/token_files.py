@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageflow.llm.arrow_text import small_batches
-from pageflow.llm.storage import filesystem, new_folder, saved
+from pageflow.llm.storage import filesystem, new_folder
+from pageflow.session import saved
 from pageflow.llm.tokenizing import encoder
 
 SEQUENCE = 2048

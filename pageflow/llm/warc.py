@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageflow.llm.arrow_text import small_batches
-from pageflow.llm.storage import filesystem, new_folder, saved
+from pageflow.llm.storage import filesystem, new_folder
+from pageflow.session import saved
 
 BLOCK_LINES = 500
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
