@@ -46,23 +46,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return _where(docs, lambda rows, names, text: toxicity.score(rows, model, names, text), F.col("score") < TOXIC)
 
 
-def _identified(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
-    """``docs`` under neutral column names, with ``doc_id`` and the text's ``digest``.
+def _identified(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` under neutral column names, with ``doc_id`` and the text's ``digest``,
+    and the new name of the text column.
 
     Together they tell rows apart where different texts share an id.
     """
     rows = docs.toDF(*_neutral(docs))
-    doc_id, text = (F.col(f"column_{docs.columns.index(c)}") for c in ("doc_id", "text"))
-    return rows.select("*", doc_id.alias("doc_id"), digest(text).alias("digest"))
+    doc_id, text = (f"column_{docs.columns.index(c)}" for c in ("doc_id", "text"))
+    return rows.select("*", F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("digest")), text
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the smallest id of equal texts, and one of several rows that have it."""
-    copies = saved(exact_copies.copy_groups(docs).where("doc_id is not null").select("doc_id", F.col("text_sha256").alias("digest"), "kept"))
+    """Keeps the smallest id of equal texts, and one of several rows with equal id and text."""
+    rows, text = _identified(docs)
+    copies = saved(exact_copies.copy_groups(rows, text_column=text, carried=("digest",)).where("doc_id is not null").select(*_KEY, "kept"))
     # Stored, so that Spark knows their sizes before it plans the joins.
     gone = saved(copies.where("not kept").select(_KEY))
     repeated = saved(copies.where("kept").groupBy(_KEY).count().where("count > 1").select(_KEY))
-    rows = _identified(docs, lambda text: F.sha2(exact_copies.normalised(text), 256))
     one_each = rows.join(repeated, _KEY, "left_semi").dropDuplicates(_KEY)
     kept = rows.join(gone.union(repeated), _KEY, "left_anti").unionByName(one_each)
     return kept.select(_neutral(docs)).toDF(*docs.columns)
@@ -70,8 +71,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keeps the smallest id of each group of near duplicates."""
-    rows = _identified(docs, F.xxhash64)
-    groups = simhash.near_groups(rows, words=3, distance=2, text_column=f"column_{docs.columns.index('text')}", carried=("digest",))
+    rows, text = _identified(docs)
+    groups = simhash.near_groups(rows, words=3, distance=2, text_column=text, carried=("digest",))
     gone = saved(groups.where("doc_id <> component_id").select(_KEY))
     return rows.join(gone, _KEY, "left_anti").select(_neutral(docs)).toDF(*docs.columns)
 

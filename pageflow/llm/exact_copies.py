@@ -20,8 +20,8 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
-def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of ``docs``, saying which of its copies stays.
+def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``docs``, with its ``carried`` columns, saying which of its copies stays.
 
     ``keep_id`` is the smallest id among equal texts, ``group_size`` their number,
     ``kept`` whether this row stays, and ``text_sha256`` the digest of the
@@ -30,7 +30,7 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     tells them apart. An empty table gives no rows; other columns are ignored.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select(F.col(id_column).alias("doc_id"), normalised(F.col(text_column)).alias("content"))
+    rows = docs.select(F.col(id_column).alias("doc_id"), normalised(F.col(text_column)).alias("content"), *carried)
     rows = rows.withColumn("text_sha256", F.sha2("content", 256))
     # The first characters place a text, the digest separates texts that begin alike.
     place = ["head", "text_sha256"]
@@ -51,7 +51,7 @@ def copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         .select("text_sha256", F.col("least.doc_id").alias("keep_id"), "group_size")
     )
     return (
-        rows.select("doc_id", "text_sha256")
+        rows.select("doc_id", "text_sha256", *carried)
         .join(groups, "text_sha256")
-        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", *carried)
     )
