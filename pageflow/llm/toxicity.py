@@ -1,156 +1,157 @@
 """Toxicity scores from the nearest labelled examples.
 
-Documents and examples are TF-IDF vectors over those word stems that tell the classes
-apart. Stem frequencies come from all documents. For each document the
-examples with the highest cosine are found exactly. The examples lie in blocks; an
-inverted index holds, for each stem, the weights of a block's examples and the
-largest of them. Those maxima bound what any example of the block can reach, and a
-block that cannot beat the neighbours found so far is never scored. The neighbours
-vote with their similarity as weight. Each vote also counts for the labelled documents
-that were not drawn as examples, so that scores follow the true class shares.
+Documents and examples are TF-IDF vectors over the words of the examples. Word
+frequencies come from all documents, and only words that tell the classes apart count. For
+each document the cosines with all examples are found exactly, from posting lists that
+hold, for each word, the examples with it. The nearest examples vote with their
+similarity as weight. Each vote also counts for the labelled documents that were not
+drawn as examples, so that scores follow the true class shares.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.llm.arrow_text import LOWER, map_texts, small_batches, text_bytes, word_bounds
+from pageflow.llm.arrow_text import RollingHash, map_texts, small_batches, text_bytes, word_bounds
 
 #: At most so many labelled documents of each class serve as examples.
 EXAMPLES_PER_CLASS = 1024
-#: At most so many stems span the vectors: those that depend most on the label, if
+#: At most so many words span the vectors: those that depend most on the label, if
 #: their chi-squared statistic reaches this value (a chance of about 1 in 100,000).
-STEMS = 4096
+WORDS = 4096
 LEAST_CHI_SQUARED = 20.0
+#: So many examples vote, and all that are as near as the last of them.
 NEIGHBOURS = 9
-_STEM_BYTES = 4
-_BLOCK = 64
-
-_CODES = np.arange(256)
-_WORD = ((_CODES >= 0x61) & (_CODES <= 0x7A)) | (_CODES >= 0x80)
-
-
-def stem_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document number, stem and count for each stem of each text.
-
-    A stem is the first four bytes of a word: inflected forms then count as one.
-    """
+_ROUNDING = 1e-5
+#: Words in a larger share of the examples have a dense row in place of a posting list.
+_COMMON = 1 / 16
+_SLICE = 256
+
+_BETWEEN_WORDS = r"[^\pL\pM]+"
+#: Scripts without spaces between words: each character counts as a word.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+_NOT_SPACE = np.arange(256) != 0x20
+_NOT_SPACE[0x0A] = False
+
+
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Document number and 64-bit hash of each word, in lower case."""
+    try:
+        texts = pc.utf8_lower(texts)
+    except pa.ArrowInvalid:  # not all of it is UTF-8
+        texts = pc.utf8_lower(pa.array([t and t.decode(errors="replace") for t in texts.cast(pa.large_binary()).to_pylist()], pa.large_string()))
+    texts = pc.replace_substring_regex(pc.replace_substring_regex(texts, _BETWEEN_WORDS, " "), _UNSPACED, r" \1 ")
     data, bounds = text_bytes(texts)
-    data = LOWER[data]
-    starts, ends = word_bounds(data, _WORD)
-    stems = np.zeros(len(starts), np.int64)
-    for i in range(_STEM_BYTES):
-        at = starts + i
-        stems |= np.where(at < ends, data[np.minimum(at, len(data) - 1)], 0).astype(np.int64) << (8 * i) if len(at) else 0
-    doc = np.searchsorted(bounds, starts, side="right") - 1
-    keys, counts = np.unique(doc << 32 | stems, return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, counts
-
-
-@dataclass
-class Vocabulary:
-    """Stems in ascending order, and the weight that each has by its rarity."""
+    starts, ends = word_bounds(data, _NOT_SPACE)
+    return np.searchsorted(bounds, starts, side="right") - 1, RollingHash(data).of(starts, ends).view(np.int64)
 
-    stems: np.ndarray
-    idf: np.ndarray
 
-    def vectors(self, doc: np.ndarray, stem: np.ndarray, count: np.ndarray, docs: int) -> np.ndarray:
-        """Unit vectors of ``docs`` documents; all zero for one without these stems."""
-        out = np.zeros((docs, len(self.stems)), np.float32)
-        if len(self.stems):
-            at = np.minimum(np.searchsorted(self.stems, stem), len(self.stems) - 1)
-            known = self.stems[at] == stem
-            out[doc[known], at[known]] = (1 + np.log(count[known])) * self.idf[at[known]]
-        norm = np.sqrt((out * out).sum(axis=1, keepdims=True))
-        return out / np.where(norm > 0, norm, 1)
+def known_words(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document number, place in the ascending ``vocabulary``, and count of each word that it has."""
+    doc, word = words(texts)
+    at = np.minimum(np.searchsorted(vocabulary, word), len(vocabulary) - 1)
+    known = vocabulary[at] == word
+    keys, counts = np.unique(doc[known] << 32 | at[known], return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, counts
 
 
-def telling_stems(doc: np.ndarray, stem: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The stems whose presence depends on the label, in ascending order."""
+def dependence(doc: np.ndarray, word: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """The chi-squared statistic of each of ``size`` words: how far its presence depends on the label."""
     positive, negative = labels.sum(), len(labels) - labels.sum()
-    if not positive or not negative:
-        return np.zeros(0, np.int64)
-    stems, which = np.unique(stem, return_inverse=True)
-    present = np.bincount(which, minlength=len(stems))
-    among = np.bincount(which, weights=labels[doc], minlength=len(stems))
+    present = np.bincount(word, minlength=size)
+    among = np.bincount(word, weights=labels[doc], minlength=size)
     share = present / len(labels)
     gap = among / positive - (present - among) / negative
-    chi = gap**2 / np.maximum(share * (1 - share) * (1 / positive + 1 / negative), 1e-12)
-    chosen = np.argsort(-chi, kind="stable")[:STEMS]
-    return np.sort(stems[chosen[chi[chosen] >= LEAST_CHI_SQUARED]])
+    return gap**2 / np.maximum(share * (1 - share) * (1 / positive + 1 / negative), 1e-12)
 
 
 class ExampleIndex:
-    """Blocks of examples, each with its largest weight for every stem."""
-
-    def __init__(self, vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray, weights: tuple[float, float]):
-        # Examples with the same main stem share a block, which keeps the bounds low.
-        order = np.argsort(vectors.argmax(axis=1), kind="stable") if vectors.size else np.arange(len(vectors))
-        vectors = vectors[order]
-        self.labels, self.ids = labels[order], ids[order]
-        self.share = np.where(self.labels == 1, weights[1], weights[0]).astype(np.float32)
-        self.blocks = [np.ascontiguousarray(vectors[i : i + _BLOCK].T) for i in range(0, len(vectors), _BLOCK)]
-        self.largest = np.stack([block.max(axis=1) for block in self.blocks], axis=1) if vectors.size else None
-
-    def nearest(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The highest cosines of each query above 0, and which examples have them."""
-        best = np.zeros((len(queries), NEIGHBOURS), np.float32)
-        found = np.zeros((len(queries), NEIGHBOURS), np.int64)
-        if self.largest is None:
-            return best, found
-        bound = queries @ self.largest
-        for block in np.argsort(-bound.sum(axis=0), kind="stable"):
-            can_beat = np.flatnonzero(bound[:, block] > best[:, -1])
-            if not len(can_beat):
-                continue
-            cosines = queries[can_beat] @ self.blocks[block]
-            numbers = np.broadcast_to(block * _BLOCK + np.arange(cosines.shape[1]), cosines.shape)
-            cosines = np.concatenate([best[can_beat], cosines], axis=1)
-            numbers = np.concatenate([found[can_beat], numbers], axis=1)
-            top = np.argsort(-cosines, axis=1, kind="stable")[:, :NEIGHBOURS]
-            best[can_beat] = np.take_along_axis(cosines, top, 1)
-            found[can_beat] = np.take_along_axis(numbers, top, 1)
-        return best, found
-
-    def score(self, queries: np.ndarray) -> tuple[np.ndarray, list[list[int]]]:
-        """The weighted share of toxic neighbours, and the ids of those neighbours."""
-        cosine, found = self.nearest(queries)
-        if not len(self.labels):
-            return np.zeros(len(queries)), [[] for _ in queries]
-        vote = cosine * self.share[found]
-        toxic = (vote * self.labels[found]).sum(axis=1)
-        score = toxic / np.maximum(vote.sum(axis=1), 1e-9)
-        ids = self.ids[found]
-        return score.astype(float), [ids[i, cosine[i] > 0].tolist() for i in range(len(queries))]
-
-
-def _frequencies(docs: DataFrame, text_column: str, stems: np.ndarray) -> tuple[int, np.ndarray]:
-    """The number of documents, and of those with each stem."""
+    """Posting lists of the examples, under the words of an ascending vocabulary.
+
+    ``doc``, ``word`` and ``count`` give the words of each example by their places in the
+    vocabulary, ``weights`` what each word weighs, and ``shares`` what a vote of either class does.
+    """
+
+    def __init__(
+        self,
+        vocabulary: np.ndarray,
+        weights: np.ndarray,
+        entries: tuple[np.ndarray, np.ndarray, np.ndarray],
+        labels: np.ndarray,
+        ids: np.ndarray,
+        shares: tuple[float, float],
+    ):
+        doc, word, count = entries
+        self.vocabulary, self.weights, self.labels, self.ids = vocabulary, weights, labels, ids
+        self.share = np.where(labels == 1, shares[1], shares[0])
+        value = (1 + np.log(count)) * weights[word]
+        value /= np.sqrt(np.bincount(doc, weights=value**2, minlength=len(ids)))[doc]
+        length = np.bincount(word, minlength=len(vocabulary))
+        common = length > _COMMON * len(ids)
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.dense = np.zeros((common.sum(), len(ids)), np.float32)
+        dense = common[word]
+        self.dense[self.row[word[dense]], doc[dense]] = value[dense]
+        order = np.flatnonzero(~dense)[np.argsort(word[~dense], kind="stable")]
+        self.example, self.value = doc[order], value[order]
+        self.length = np.where(common, 0, length)
+        self.start = np.cumsum(self.length) - self.length
+
+    def cosines(self, texts: pa.Array) -> np.ndarray:
+        """Each text's cosine with every example, times the length of the text's own vector."""
+        doc, word, count = known_words(texts, self.vocabulary)
+        value = (1 + np.log(count)) * self.weights[word]
+        common = self.row[word] >= 0
+        dense = np.zeros((len(texts), len(self.dense)), np.float32)
+        dense[doc[common], self.row[word[common]]] = value[common]
+        length = self.length[word]
+        entry = np.repeat(np.arange(len(word)), length)
+        at = np.arange(len(entry)) + (self.start[word] - np.cumsum(length) + length)[entry]
+        cells = len(texts) * len(self.ids)
+        rare = np.bincount(doc[entry] * len(self.ids) + self.example[at], weights=value[entry] * self.value[at], minlength=cells)
+        return rare.reshape(len(texts), -1) + dense @ self.dense
+
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The weighted share of toxic examples among the nearest, and the ids of these."""
+        if not len(self.ids):
+            return np.zeros(len(texts)), [self.ids] * len(texts)
+        cosine = self.cosines(texts)
+        last = max(0, len(self.ids) - NEIGHBOURS)
+        least = np.partition(cosine, last, axis=1)[:, last, None] * (1 - _ROUNDING)
+        near = (cosine >= least) & (cosine > 0)
+        vote = np.where(near, cosine * self.share, 0)
+        score = vote @ self.labels / np.maximum(vote.sum(axis=1), 1e-9)
+        text, example = np.nonzero(near)
+        order = np.lexsort((-cosine[text, example], text))
+        return score, np.split(self.ids[example[order]], np.cumsum(near.sum(axis=1))[:-1])
+
+
+def _frequencies(docs: DataFrame, text_column: str, vocabulary: np.ndarray) -> tuple[int, np.ndarray]:
+    """The number of documents, and of those with each word."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(stems) + 1, np.int64)
-        for batch in small_batches(batches, "text", 4_000_000):
-            _, stem, _ = stem_counts(batch.column("text"))
-            at = np.searchsorted(stems, stem)
-            known = stems[np.minimum(at, len(stems) - 1)] == stem
-            total[:-1] += np.bincount(at[known], minlength=len(stems))
+        size = len(shared.value)
+        total = np.zeros(size + 1, np.int64)
+        for batch in small_batches(batches, "text", 2_000_000):
+            total[:-1] += np.bincount(known_words(batch.column("text"), shared.value)[1], minlength=size)
             total[-1] += batch.num_rows
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["stem", "docs"])
+        present = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(present), pa.array(total[present])], names=["word", "docs"])
 
-    rows = docs.select(F.col(f"`{text_column}`").alias("text")).mapInArrow(count, "stem bigint, docs bigint").groupBy("stem").agg(F.sum("docs")).collect()
-    total = np.zeros(len(stems) + 1, np.int64)
-    for stem, number in rows:
-        total[stem] = number
+    rows = docs.select(F.col(f"`{text_column}`").alias("text")).mapInArrow(count, "word bigint, docs bigint").groupBy("word").agg(F.sum("docs").alias("docs")).toArrow()
+    total = np.zeros(len(vocabulary) + 1, np.int64)
+    total[rows["word"].to_numpy()] = rows["docs"].to_numpy()
     return int(total[-1]), total[:-1]
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "toxic", text_column: str = "text") -> tuple[Vocabulary, ExampleIndex]:
+def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_column: str = "toxic", text_column: str = "text") -> ExampleIndex:
     """Draws the examples and indexes them.
 
     ``labels`` gives ids with 1 or 0. Rows without id or label are ignored, as are
@@ -163,42 +164,46 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_col
     drawn = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES_PER_CLASS) for value in (0, 1)]
     examples = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
 
-    def stems_of(texts: pa.Array) -> list[pa.Array]:
-        doc, stem, count = stem_counts(texts)
-        bounds = pa.array(np.searchsorted(doc, np.arange(len(texts) + 1)), pa.int32())
-        return [pa.ListArray.from_arrays(bounds, pa.array(values)) for values in (stem, count)]
+    def words_of(texts: pa.Array) -> list[pa.Array]:
+        doc, word = words(texts)
+        bounds = np.searchsorted(doc, np.arange(len(texts) + 1))
+        found = [np.unique(word[a:b], return_counts=True) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        return [pa.array([pair[i].tobytes() for pair in found], pa.binary()) for i in (0, 1)]
 
-    rows = map_texts(examples, "text", ["doc_id", "label"], "stems array<bigint>, counts array<bigint>", lambda: stems_of).collect()
+    rows = map_texts(examples, "text", ["doc_id", "label"], "words binary, counts binary", lambda: words_of).collect()
     rows = sorted({row["doc_id"]: row for row in rows}.values(), key=lambda row: row["doc_id"])
     y = np.array([row["label"] for row in rows], np.int64)
-    doc = np.repeat(np.arange(len(rows)), [len(row["stems"]) for row in rows])
-    stem = np.array([s for row in rows for s in row["stems"]], np.int64)
-    count = np.array([c for row in rows for c in row["counts"]], np.int64)
-    stems = telling_stems(doc, stem, y)
-    if not len(stems):
-        return Vocabulary(stems, np.zeros(0)), ExampleIndex(np.zeros((0, 0), np.float32), y[:0], y[:0], (1.0, 1.0))
-    total, present = _frequencies(docs, text_column, stems)
-    vocabulary = Vocabulary(stems, np.log((1 + total) / (1 + present)) + 1)
-    weights = tuple(shares[value] / max(1, int((y == value).sum())) for value in (0, 1))
     ids = np.array([row["doc_id"] for row in rows], np.int64)
-    return vocabulary, ExampleIndex(vocabulary.vectors(doc, stem, count, len(rows)), y, ids, weights)
-
-
-def score(docs: DataFrame, model: tuple[Vocabulary, ExampleIndex], carried: list[str], text_column: str = "text") -> DataFrame:
+    word, count = (np.frombuffer(b"".join(row[name] for row in rows), np.int64) for name in ("words", "counts"))
+    doc = np.repeat(np.arange(len(rows)), [len(row["words"]) // 8 for row in rows])
+    vocabulary, word = np.unique(word, return_inverse=True)
+    if not 0 < y.sum() < len(y):
+        return ExampleIndex(np.zeros(0, np.int64), np.zeros(0), (np.zeros(0, np.int64),) * 3, y[:0], ids[:0], (1.0, 1.0))
+    chi = dependence(doc, word, y, len(vocabulary))
+    telling = np.zeros(len(chi), bool)
+    telling[np.argsort(-chi, kind="stable")[:WORDS]] = True
+    telling &= chi >= LEAST_CHI_SQUARED
+    if not telling.any():
+        return ExampleIndex(np.zeros(0, np.int64), np.zeros(0), (np.zeros(0, np.int64),) * 3, y[:0], ids[:0], (1.0, 1.0))
+    used = telling[word]
+    vocabulary, doc, word, count = vocabulary[telling], doc[used], (np.cumsum(telling) - 1)[word[used]], count[used]
+    total, present = _frequencies(docs, text_column, vocabulary)
+    weights = np.log((1 + total) / (1 + present)) + 1
+    shares = tuple(shares[value] / int((y == value).sum()) for value in (0, 1))
+    return ExampleIndex(vocabulary, weights, (doc, word, count), y, ids, shares)
+
+
+def score(docs: DataFrame, model: ExampleIndex, carried: list[str], text_column: str = "text") -> DataFrame:
     """The ``carried`` columns with ``score`` from 0 to 1 and ``evidence``.
 
-    Evidence lists the ids of the examples that voted, nearest first. A text without
-    any telling stem, such as an empty or null one, has score 0 and no evidence.
+    Evidence lists the ids of the examples that voted, nearest first. A text that
+    shares no telling word with any example, such as an empty or null one, has score 0 and no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def start() -> Callable[[pa.Array], list[pa.Array]]:
-        vocabulary, index = shared.value
-
-        def run(texts: pa.Array) -> list[pa.Array]:
-            scores, evidence = index.score(vocabulary.vectors(*stem_counts(texts), len(texts)))
-            return [pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))]
-
-        return run
+    def run(texts: pa.Array) -> list[pa.Array]:
+        parts = [shared.value.score(texts.slice(i, _SLICE)) for i in range(0, len(texts), _SLICE)]
+        evidence = [ids for _, part in parts for ids in part]
+        return [pa.array(np.concatenate([scores for scores, _ in parts]), pa.float64()), pa.array(evidence, pa.list_(pa.int64()))]
 
-    return map_texts(docs, text_column, carried, "score double, evidence array<bigint>", start, max_bytes=2_000_000)
+    return map_texts(docs, text_column, carried, "score double, evidence array<bigint>", lambda: run, max_bytes=500_000)

@@ -215,3 +215,20 @@ def test_classifiers_on_unseen_rows(spark, docs, none):
             assert [f.dataType.typeName() for f in scored.schema if f.name == "score"] == ["double"]
             assert all(0 <= r.score <= 1 for r in scored.collect()), column
             assert module.score(none, fitted, ["doc_id"]).count() == 0
+
+
+def test_toxic_words_count_whole_in_any_script(spark):
+    """Made-up texts: the insult begins like every other word, and unseen ones have a capital."""
+    rng = random.Random(5)
+    others = ["ду" + "".join(rng.choices("аеиклмнорст", k=5)) for _ in range(60)]
+    rows = [(i, " ".join(rng.choices(others, k=8) + ["дурень" if i < 80 else "Дурень"] * (i % 2) * 4), i % 2) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    scored = toxicity.score(table, toxicity.fit(table, table.where("doc_id < 80")), ["doc_id", "toxic"]).where("doc_id >= 80")
+    assert all((r.score >= 0.7) == bool(r.toxic) for r in scored.collect())
+
+
+def test_all_equally_near_examples_vote(spark):
+    """Made-up texts: 30 toxic examples are the same."""
+    table = spark.createDataFrame([(i, "you fool" if i < 30 else f"good day {i}", int(i < 30)) for i in range(60)], "doc_id bigint, text string, toxic int")
+    row = toxicity.score(table.where("doc_id = 0"), toxicity.fit(table, table), ["doc_id"]).first()
+    assert row.score == 1 and sorted(row.evidence) == list(range(30))
