@@ -1,7 +1,7 @@
 """Toxicity scores from the nearest labelled examples.
 
 Documents and examples are TF-IDF vectors over the words of the examples. Word
-frequencies come from all documents, and only words that tell the classes apart count. For
+frequencies come from all documents, and words weigh more the further they tell the classes apart. For
 each document the cosines with all examples are found exactly, from posting lists that
 hold, for each word, the examples with it. The nearest examples vote with their
 similarity as weight. Each vote also counts for the labelled documents that were not
@@ -22,10 +22,6 @@ from pageflow.llm.arrow_text import RollingHash, map_texts, small_batches, text_
 
 #: At most so many labelled documents of each class serve as examples.
 EXAMPLES_PER_CLASS = 1024
-#: At most so many words span the vectors: those that depend most on the label, if
-#: their chi-squared statistic reaches this value (a chance of about 1 in 100,000).
-WORDS = 4096
-LEAST_CHI_SQUARED = 20.0
 #: So many examples vote, and all that are as near as the last of them.
 NEIGHBOURS = 9
 _ROUNDING = 1e-5
@@ -177,18 +173,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_col
     word, count = (np.frombuffer(b"".join(row[name] for row in rows), np.int64) for name in ("words", "counts"))
     doc = np.repeat(np.arange(len(rows)), [len(row["words"]) // 8 for row in rows])
     vocabulary, word = np.unique(word, return_inverse=True)
-    if not 0 < y.sum() < len(y):
+    if not 0 < y.sum() < len(y) or not len(vocabulary):
         return ExampleIndex(np.zeros(0, np.int64), np.zeros(0), (np.zeros(0, np.int64),) * 3, y[:0], ids[:0], (1.0, 1.0))
-    chi = dependence(doc, word, y, len(vocabulary))
-    telling = np.zeros(len(chi), bool)
-    telling[np.argsort(-chi, kind="stable")[:WORDS]] = True
-    telling &= chi >= LEAST_CHI_SQUARED
-    if not telling.any():
-        return ExampleIndex(np.zeros(0, np.int64), np.zeros(0), (np.zeros(0, np.int64),) * 3, y[:0], ids[:0], (1.0, 1.0))
-    used = telling[word]
-    vocabulary, doc, word, count = vocabulary[telling], doc[used], (np.cumsum(telling) - 1)[word[used]], count[used]
     total, present = _frequencies(docs, text_column, vocabulary)
-    weights = np.log((1 + total) / (1 + present)) + 1
+    weights = (np.log((1 + total) / (1 + present)) + 1) * (1 + dependence(doc, word, y, len(vocabulary)))
     shares = tuple(shares[value] / int((y == value).sum()) for value in (0, 1))
     return ExampleIndex(vocabulary, weights, (doc, word, count), y, ids, shares)
 
@@ -197,7 +185,7 @@ def score(docs: DataFrame, model: ExampleIndex, carried: list[str], text_column:
     """The ``carried`` columns with ``score`` from 0 to 1 and ``evidence``.
 
     Evidence lists the ids of the examples that voted, nearest first. A text that
-    shares no telling word with any example, such as an empty or null one, has score 0 and no evidence.
+    shares no word with any example, such as an empty or null one, has score 0 and no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

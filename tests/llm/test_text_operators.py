@@ -232,3 +232,12 @@ def test_all_equally_near_examples_vote(spark):
     table = spark.createDataFrame([(i, "you fool" if i < 30 else f"good day {i}", int(i < 30)) for i in range(60)], "doc_id bigint, text string, toxic int")
     row = toxicity.score(table.where("doc_id = 0"), toxicity.fit(table, table), ["doc_id"]).first()
     assert row.score == 1 and sorted(row.evidence) == list(range(30))
+
+
+def test_rare_toxic_words_count(spark):
+    """Made-up texts: one insult stands in most toxic examples, another in five of them."""
+    rows = [(i, f"day{i % 7} " + ("gudgeon" if i < 5 else "fool" if i < 100 else "friend"), int(i < 100)) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    unseen = spark.createDataFrame([(1000, "what a gudgeon")], "doc_id bigint, text string")
+    row = toxicity.score(unseen, toxicity.fit(table, table), ["doc_id"]).first()
+    assert row.score == 1 and sorted(row.evidence) == list(range(5))
