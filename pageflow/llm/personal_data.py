@@ -2,8 +2,8 @@
 
 Addresses, numbers and the like have forms that expressions can describe. Others are
 known by their context only. Starting from the first kind, the method learns: words
-that stand before many different known identifiers form a pattern, and whatever
-looks like an identifier after a trusted pattern is one too. These finds lend trust to
+that stand before many different known identifiers form a pattern, be it the last word
+or the last two, and whatever looks like an identifier after a trusted pattern is one too. These finds lend trust to
 further patterns, for a few rounds. All steps are DataFrame operations.
 """
 
@@ -78,21 +78,33 @@ def _candidates() -> Column:
     return F.expr(_occurrences(CANDIDATE, "content rlike '[0-9@]'", before))
 
 
+def _by_pattern(places: DataFrame) -> DataFrame:
+    """``places`` once for the words in ``before`` and once for the last of them, after a space.
+
+    A label such as "tel:" thus counts by itself, whatever word it follows.
+    """
+    return places.withColumn("before", F.explode(F.expr(r"array(before, concat(' ', regexp_extract(before, r'\S+$', 0)))")))
+
+
 def trusted_patterns(seen: DataFrame) -> DataFrame:
-    """Patterns that mostly introduce identifiers, with the kind of these.
+    """Patterns that mostly introduce identifiers, with their ``share`` and the kind of these.
 
     ``seen`` has a row for each ``before`` and ``value`` that stand together, and the
     ``kind`` of values known from the start. Patterns and values form a graph. In each
-    round patterns gain trust from their values, and values from their patterns.
+    round patterns gain trust from their values, and values from their patterns. For a
+    last word only values of its main kind count: "of" may stand before any kind, and so
+    says nothing about the next number.
     """
+    of_one_kind = F.greatest(*(F.sum(F.when(F.coalesce("kind", F.lit(-1)) == i, F.col("trust")).otherwise(0.0)) for i in range(len(KINDS))))
+    trust = F.when(F.col("before").startswith(" "), of_one_kind).otherwise(F.sum("trust"))
     edges = seen.groupBy("before", "value").agg(F.max("kind").alias("kind")).withColumn("trust", F.col("kind").isNotNull().cast("double"))
     for last in [False] * (ROUNDS - 1) + [True]:
         edges = saved(edges)
-        share = (F.sum("trust") / F.count("*")).alias("share")
-        patterns = edges.groupBy("before").agg(share, F.sum("trust").alias("seeds"), F.mode("kind", deterministic=True).alias("learned"))
+        share = (trust / F.count("*")).alias("share")
+        patterns = edges.groupBy("before").agg(share, trust.alias("seeds"), F.mode("kind", deterministic=True).alias("learned"))
         patterns = patterns.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("share") >= TRUSTED)).select("before", "share", "learned")
         if last:
-            return patterns.select("before", F.col("learned").alias("kind"))
+            return patterns.select("before", "share", F.col("learned").alias("kind"))
         values = edges.join(patterns, "before").groupBy("value").agg(F.max("share").alias("share"), F.max_by("learned", "share").alias("learned"))
         edges = edges.join(values, "value", "left").select(
             "before", "value", F.coalesce("kind", "learned").alias("kind"), F.greatest("trust", F.coalesce("share", F.lit(0.0))).alias("trust")
@@ -114,8 +126,10 @@ def find(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     overlap = "filter(known, k -> k.start < end and k.end > start)"
     places = found.select("doc_id", "known", F.inline("candidates")).where("before <> '' and doc_id is not null")
     places = places.selectExpr("doc_id", "start", "end", "value", "before", f"get({overlap}, 0).kind as kind")
-    patterns = trusted_patterns(places.select("before", "value", "kind"))
-    new = places.where("kind is null").drop("kind").join(patterns, "before")
+    patterns = trusted_patterns(_by_pattern(places.select("before", "value", "kind")))
+    new = _by_pattern(places.where("kind is null").drop("kind")).join(patterns, "before")
+    # Where both patterns are trusted, the surer one names the kind, or else the one of all words.
+    new = new.groupBy("doc_id", "start", "end").agg(F.max_by("kind", F.struct("share", ~F.col("before").startswith(" "))).alias("kind"))
     learned = new.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("learned"))
     nothing = F.array().cast("array<struct<kind: int, start: int, end: int>>")
     return found.select("doc_id", "known").join(learned, "doc_id", "left").withColumn("learned", F.coalesce("learned", nothing))

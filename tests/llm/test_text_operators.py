@@ -171,6 +171,16 @@ def test_personal_data(spark, none):
     assert personal_data.find(none).count() == 0
 
 
+def test_label_counts_after_any_word(spark):
+    """Made-up numbers: each stands after "tel:", and that after another word each time."""
+    rows = [(i, f"word{chr(97 + i)} tel: +49 30 12345{i:02}") for i in range(8)] + [(20, "office tel: 5550-1234")]
+    # "of" stands before several kinds, so a number after it is nothing yet.
+    rows += [(30 + i, f"word{chr(97 + i)} of " + (f"10.0.0.{i}" if i % 2 else f"a{i}@mail.example.com")) for i in range(12)] + [(50, "sum of 7086638319846192")]
+    found = {r.doc_id: r.learned for r in personal_data.find(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [(personal_data.KINDS[s.kind], s.start, s.end) for s in found[20]] == [("phone", 12, 21)]
+    assert not any(spans for i, spans in found.items() if i != 20)
+
+
 def test_archive(spark):
     # Invented sites.
     urls = ["https://www.a.org/x", "http://b.a.org/?q=1\n2", None, "", "no address"]
