@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageflow.llm import contamination, exact_copies, packing, personal_data, quality, repeats, simhash, token_files, toxicity, warc
+from pageflow.llm import contamination, exact_copies, filter_audit, lattice, packing, personal_data, quality, repeats, simhash, token_files, toxicity, warc
 from pageflow.sources.tables import read_table
 
 _TOKENIZER = "byte_bpe_50k.json"
+_PIECES = "piece_bpe_32k.model"
 
 
 def tokenizer_path() -> str:
@@ -104,3 +105,46 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(known, s -> s.kind = {i})) as bigint)").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
     every = found.withColumn("every", F.array_sort(F.concat("known", "learned")))
     return every.select("doc_id", *counts, F.sha2(personal_data.rendered("known"), 256).alias("base_sha256"), personal_data.rendered("every").alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five filters remove per language, in each of their 120 orders.
+
+    A: under 200 words. B: under half of the words distinct. C: over 3 % capitals.
+    D: holds one of ``#$%&*|``. E: the text of a smaller id.
+    """
+    docs = read_table(spark, base, "documents", "doc_id", "text", "lang")
+    rows = filter_audit.store_rows(docs, "#$%&*|", F.coalesce("lang", F.lit("")))
+    labels = read_table(spark, base, "labels", "doc_id", "quality", "toxic").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    later = filter_audit.later_copies(rows).withColumn("copy", F.lit(True))
+    filters = {
+        "A": F.expr("n_words < 200"),
+        "B": F.expr("100 * n_distinct < 50 * n_words"),
+        "C": F.expr("100 * n_capitals > 3 * n_points"),
+        "D": F.col("marked"),
+        "E": F.col("copy"),
+    }
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    found = filter_audit.interactions(rows.join(later, "row", "left").join(labels, "doc_id", "left"), filters, losses)
+    return found.select(
+        "part",
+        F.array_join("filter_order", "").alias("filter_order"),
+        "step",
+        "kept",
+        "removed",
+        "redundant",
+        "unique_fails",
+        "good_lost",
+        "toxic_lost",
+        "shapley",
+    )
+
+
+def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """How likely each text is under a language model learned from six sevenths of them."""
+    docs = read_table(spark, base, "documents", "doc_id", "text")
+    model = lattice.fit(docs.where(~_held_out(7, 2)), os.path.join(os.environ["TOKENIZER_DIR"], _PIECES))
+    return lattice.score(docs, model).select(
+        "doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
+    )
