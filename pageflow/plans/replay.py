@@ -128,25 +128,19 @@ def with_high_water(valid: DataFrame, arrivals: DataFrame | None = None) -> Data
 
 
 def valid_extremes(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT, until=None):
-    """The last valid arrival (``pos``) and the largest valid event time,
-    optionally among arrivals up to ``until``. Copies cannot change a
+    """The largest valid event time, optionally among arrivals up to ``until``. Copies cannot change a
     maximum, so this reads the pruned, filtered scan with a partial
     aggregate and no deduplicating shuffle."""
     events = web_events(spark, base)
     if until is not None:
         events = events.where(F.col("received_at") <= until)
-    return _valid_arrivals(events, settings).agg(F.max("pos").alias("last_pos"), F.max("timestamp").alias("max_t")).first()
+    return _valid_arrivals(events, settings).agg(F.max("timestamp").alias("max_t")).first()
 
 
 def _counted(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("class") != F.lit(CLASS_TOO_LATE))
 
 
-def struct_literal(row, data_type) -> "F.Column":
-    """A typed literal of a collected struct value."""
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in data_type.fields])
-
-
 # ---------------------------------------------------------------------------
 # Queries
 # ---------------------------------------------------------------------------
@@ -238,15 +232,11 @@ def final_counts_from_emissions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def on_time_emission(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
-    """First emission of each window with on-time rows, and whether the
-    watermark (rather than the end of input) emitted it.
-
-    The mark only grows, so some later valid row reaches ``E + close`` iff the
-    first arrival reaching it is not the very last valid arrival.
-    """
+    """First emission of each window with on-time rows, and whether the watermark
+    emitted it. Otherwise the end of input did, as ``end_of_input_flush`` lists."""
     classified = classified_valid(spark, base, settings)
-    last = valid_extremes(spark, base, settings)["last_pos"]
-    closed = F.lit(False) if last is None else F.col("first_close").isNotNull() & (F.col("first_close") < struct_literal(last, classified.schema["pos"].dataType))
+    final_mark = valid_extremes(spark, base, settings)["max_t"] or 0
+    closed = F.lit(int(final_mark)) >= F.col("window_end_s") + F.lit(settings.close_after_s)
     return (
         classified.where(F.col("class") == CLASS_ON_TIME)
         .groupBy("postcode", "window_start")

@@ -84,9 +84,9 @@ FROM seqs
 """
 
 ON_TIME_EMISSION_SQL = CLASSIFIED_CTE + r"""
-, maxm AS (SELECT max(m) AS mm FROM classified)
+, fin AS (SELECT max("timestamp") AS mf FROM classified)
 SELECT postcode, to_timestamp(ws) AS window_start, count(*) AS count,
-       bool_or(coalesce((SELECT mm FROM maxm) >= we + 5, false)) AS closed_by_watermark
+       bool_or((SELECT mf FROM fin) >= we + 5) AS closed_by_watermark
 FROM classified WHERE class = 'on_time' GROUP BY postcode, ws
 """
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +59,13 @@ def slice_count(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def share_library(spark: SparkSession) -> None:
+    """Sends this package to all executors, so that a start script needs no other option."""
+    package = Path(__file__).parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='pageflow-')}/{package.name}", "zip", package.parent, package.name)
+    spark.sparkContext.addPyFile(archive)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

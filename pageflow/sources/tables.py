@@ -18,6 +18,7 @@ LEGACY_LINES = "pageview_json_lines"
 WRITER_SCHEMAS = "writer_schemas"
 BATCH_PROGRESS = "batch_progress"
 OFFSET_SAMPLES = "offset_samples"
+OFFSET_COMMITS = "offset_commits"
 METRIC_SAMPLES = "metric_samples"
 
 # Explicit schemas: a stream must declare its schema, and batch reads check it.
@@ -32,6 +33,7 @@ SCHEMAS = {
     "input_rows bigint, output_rows bigint, duration_ms bigint, watermark timestamp",
     OFFSET_SAMPLES: "sampled_at timestamp, group_id string, topic string, partition int, "
     "log_end_offset bigint, committed_offset bigint",
+    OFFSET_COMMITS: "group_id string, topic string, partition int, committed_at timestamp, batch_id bigint, next_offset bigint",
     METRIC_SAMPLES: "series string, instance string, sampled_at timestamp, value double",
 }
 
@@ -71,5 +73,9 @@ def offset_samples(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, OFFSET_SAMPLES)
 
 
+def offset_commits(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, OFFSET_COMMITS)
+
+
 def metric_samples(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, METRIC_SAMPLES)

@@ -9,9 +9,13 @@ DataFrame columns: ``key, value, topic, partition, offset, timestamp``.
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pageflow.config import KafkaSettings
 from pageflow.session import is_file
@@ -49,11 +53,30 @@ def kafka_options(settings: KafkaSettings) -> dict[str, str]:
     return opts
 
 
-def topic_stream(spark: SparkSession, source: str | KafkaSettings, max_files_per_trigger: int | None = None) -> DataFrame:
+def offsets_json(starts: DataFrame, partitions: Sequence[tuple[str, int]]) -> str:
+    """Kafka's starting offsets: those of ``starts``, and the earliest elsewhere."""
+    offsets: dict[str, dict[str, int]] = {}
+    for topic, partition in partitions:
+        offsets.setdefault(topic, {})[str(partition)] = -2  # Kafka's number for the earliest
+    for row in starts.collect():
+        offsets.setdefault(row["topic"], {})[str(row["partition"])] = row["start"]
+    return json.dumps(offsets)
+
+
+def topic_stream(
+    spark: SparkSession,
+    source: str | KafkaSettings,
+    max_files_per_trigger: int | None = None,
+    starts: DataFrame | None = None,
+    partitions: Sequence[tuple[str, int]] = (),
+) -> DataFrame:
     """Streams topic records from Kafka, or from a folder of captured record
     files with the topic's fixed schema. A new query starts at the earliest
-    record; a restarted one continues from its checkpoint."""
+    record, or at ``starts`` (``topic, partition, start``); a restarted one
+    continues from its checkpoint. ``partitions`` are all that Kafka should read."""
     if isinstance(source, KafkaSettings):
+        if starts is not None:
+            source = replace(source, starting_offsets=offsets_json(starts, partitions))
         return spark.readStream.format("kafka").options(**kafka_options(source)).load()
     reader = spark.readStream.schema(SCHEMAS[APP_MESSAGES])
     if max_files_per_trigger:
@@ -62,8 +85,14 @@ def topic_stream(spark: SparkSession, source: str | KafkaSettings, max_files_per
         # A file stream watches a folder; a single captured file is read as
         # the one matching file of its folder.
         folder, name = source.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(source)
+        records = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        records = reader.parquet(source)
+    if starts is None:
+        return records
+    # One row per partition of the topic, of which there are never many.
+    begun = records.join(F.broadcast(starts), ["topic", "partition"], "left").where("start is null or offset >= start")
+    return begun.select(records.columns)
 
 
 def publish_records(records: DataFrame, target: str | KafkaSettings) -> None:

@@ -17,14 +17,14 @@ One ``foreachBatch`` query does, for micro-batch ``n``:
 5. merge the counted rows into the open windows (a union and a sum), emit
    each window's first line once the mark passes its end, and one
    correction per late row carrying the new total;
-6. drop windows whose grace period is over, write state version ``n``, and
-   only then the commit marker;
-7. append the rows in and out of each stage to the progress table, which the
-   throughput and commit queries read.
+6. drop windows whose grace period is over and write state version ``n``;
+7. write the rows in and out of each stage to the progress table, which the
+   throughput and commit queries read, and only then the commit marker.
 
 Every output of batch ``n`` is a ``batch_id=n`` folder written in overwrite
 mode, so a batch replayed after a failure replaces its own output and
-nothing is lost or repeated. Readers take only committed batches.
+nothing is lost or repeated. If it failed after its commit marker, there is
+nothing left to do. Readers take only committed batches.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pageflow.config import (
@@ -53,7 +53,7 @@ from pageflow.operators.lateness import BROADCAST_MINUTES, combined_class, combi
 from pageflow.session import scratch_path, use_utc
 from pageflow.sinks.files import batch_folder, read_lines, write_lines
 from pageflow.sources.avro import PAGEVIEW_SUBJECT, decode_records
-from pageflow.sources.tables import BATCH_PROGRESS, SCHEMAS, app_messages, table_location, writer_schemas
+from pageflow.sources.tables import BATCH_PROGRESS, SCHEMAS, app_messages, offset_commits, table_location, writer_schemas
 from pageflow.sources.topic import topic_stream
 from pageflow.streaming import state
 
@@ -87,12 +87,15 @@ class WindowCountBatch:
         self.partitions = sorted({(str(t), int(p)) for t, p in partitions})
         self.settings = settings
         self.subject = subject
+        self.versions: list[int] = []  # state versions that this run wrote and still keeps
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         use_utc(spark)
         s = self.settings
         n = int(batch_id)
+        if state.is_committed(spark, self.paths.state, n):
+            return  # the run before stopped after this batch was complete
         self.batch_ts = _now()
         decoded = decode_records(batch, self.registry(), self.subject).persist()
         try:
@@ -200,9 +203,12 @@ class WindowCountBatch:
                 [(n, *counts)],
                 "batch_id bigint, quarantined bigint, decoded bigint, rejected bigint, too_late bigint",
             )
-            report.write.mode("overwrite").parquet(f"{state.version_path(p.state, n)}/report")
-            state.commit(spark, p.state, n)
+            report.drop("batch_id").write.mode("overwrite").parquet(batch_folder(_reports(p), n))
             self._log_progress(spark, n, *counts, _observed(a_obs), after, _now() - commit_start)
+            state.commit(spark, p.state, n)
+            self.versions.append(n)
+            if len(self.versions) > 2:
+                state.discard(spark, p.state, self.versions.pop(0))
         finally:
             merged.unpersist()
 
@@ -212,7 +218,7 @@ class WindowCountBatch:
             "source": (read, read),
             "decode": (read, decoded),
             "validate": (decoded, valid),
-            "window": (valid, valid - too_late),
+            "window": (valid, lines),
             "raw_sink": (decoded, decoded),
             "agg_sink": (lines, lines),
             "dlq_sink": (dead, dead),
@@ -224,7 +230,17 @@ class WindowCountBatch:
             (self.run_id, self.query_name, n, stage, self.batch_ts, *io, commit_ms if stage == "commit" else None, mark if stage == "window" else None)
             for stage, io in stages.items()
         ]
-        spark.createDataFrame(rows, SCHEMAS[BATCH_PROGRESS]).coalesce(1).write.mode("append").parquet(self.paths.progress)
+        _write_progress(spark, self.paths, n, rows)
+
+
+def _write_progress(spark: SparkSession, paths: StreamPaths, n: int, rows: list[tuple]) -> None:
+    """Replaces the batch's rows in the progress table, so that a retried batch counts once."""
+    progress = spark.createDataFrame(rows, SCHEMAS[BATCH_PROGRESS]).drop("batch_id")
+    progress.coalesce(1).write.mode("overwrite").parquet(batch_folder(paths.progress, n))
+
+
+def _reports(paths: StreamPaths) -> str:
+    return f"{paths.state.rstrip('/')}/reports"
 
 
 def _now() -> dt.datetime:
@@ -246,15 +262,20 @@ def start_stream(
     max_files_per_trigger: int | None = None,
     query_name: str = "pageview-window-counts",
     processor_class: type = None,
+    group_offsets: DataFrame | None = None,
 ):
     """Starts the job. ``registry`` returns the current table of writer schemas.
+    ``group_offsets`` (``topic, partition, start``) says where a first run begins, as
+    another consumer left off. A restarted run goes on from its own checkpoint.
     ``trigger`` defaults to a 10-second processing-time
     trigger; pass ``{"availableNow": True}`` for a bounded run.
     ``processor_class`` replaces the per-batch function (a subclass of
     ``WindowCountBatch``), e.g. to add side outputs."""
     use_utc(spark)
     processor = (processor_class or WindowCountBatch)(registry, paths, partitions, settings, query_name)
-    stream = topic_stream(spark, source, max_files_per_trigger)
+    if group_offsets is not None:
+        group_offsets = _first_starts(spark, paths, group_offsets)
+    stream = topic_stream(spark, source, max_files_per_trigger, group_offsets, processor.partitions)
     writer = stream.writeStream.foreachBatch(processor).option("checkpointLocation", paths.checkpoint).queryName(query_name)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
     query = writer.start()
@@ -262,6 +283,14 @@ def start_stream(
     return query
 
 
+def _first_starts(spark: SparkSession, paths: StreamPaths, group_offsets: DataFrame) -> DataFrame:
+    """The offsets that the job's first run began at: stored then, and read by later runs."""
+    path = f"{paths.state.rstrip('/')}/starts"
+    if not state.exists(spark, f"{path}/_SUCCESS"):
+        group_offsets.select("topic", "partition", "start").write.mode("overwrite").parquet(path)
+    return spark.read.schema("topic string, partition int, start bigint").parquet(path)
+
+
 def flush(spark: SparkSession, paths: StreamPaths, settings: PipelineSettings = PipelineSettings()) -> int | None:
     """At the end of input, emits every window whose first line is still pending.
 
@@ -270,10 +299,10 @@ def flush(spark: SparkSession, paths: StreamPaths, settings: PipelineSettings =
     and these lines no longer count. Returns the batch number that they carry.
     """
     use_utc(spark)
-    versions = state.committed_versions(spark, paths.state)
-    if not versions:
+    last = state.last_committed(spark, paths.state)
+    if last is None:
         return None
-    _, windows_df = state.load(spark, paths.state, versions[-1])
+    _, windows_df = state.load(spark, paths.state, last)
     width = settings.window_s
     lines = windows_df.where((F.col("on_time") > 0) & ~F.col("emitted")).select(
         "postcode",
@@ -281,9 +310,14 @@ def flush(spark: SparkSession, paths: StreamPaths, settings: PipelineSettings =
         F.timestamp_seconds(F.col("window_start_s") + F.lit(width)).alias("window_end"),
         F.col("on_time").alias("count"),
     )
-    n = flush_number(versions[-1])
-    write_lines(lines.withColumn("line", window_line()), batch_folder(paths.aggregated, n))
-    state.touch(spark, state.flush_marker(paths.state, versions[-1]))
+    n = flush_number(last)
+    flushed = Observation("flushed")
+    write_lines(lines.observe(flushed, F.count(F.lit(1)).alias("n")).withColumn("line", window_line()), batch_folder(paths.aggregated, n))
+    emitted = _observed(flushed)
+    run = spark.read.schema(SCHEMAS[BATCH_PROGRESS]).parquet(batch_folder(paths.progress, last)).select("run_id", "query_name").first()
+    rows = [(*run, n, stage, _now(), took, emitted, None, None) for stage, took in (("window", 0), ("agg_sink", emitted))]
+    _write_progress(spark, paths, n, rows)
+    state.touch(spark, state.flush_marker(paths.state, last))
     return n
 
 
@@ -292,14 +326,19 @@ def flush_number(version: int) -> int:
     return -(version + 1)
 
 
+def is_complete(spark: SparkSession, paths: StreamPaths) -> Column:
+    """Whether a row's ``batch_id`` is a committed batch, or a flush after the last of them."""
+    last = state.last_committed(spark, paths.state)
+    if last is None:
+        return F.lit(False)
+    complete = F.col("batch_id").between(0, last)
+    if state.exists(spark, state.flush_marker(paths.state, last)):
+        complete |= F.col("batch_id") == flush_number(last)
+    return complete
+
+
 def committed_lines(spark: SparkSession, root: str, paths: StreamPaths) -> DataFrame:
-    """Lines of an output from committed batches, and from a flush after the last of them."""
-    versions = state.committed_versions(spark, paths.state)
-    lines = read_lines(spark, root)
-    if not versions:
-        return lines.limit(0)
-    flushed = [flush_number(versions[-1])] if state.exists(spark, state.flush_marker(paths.state, versions[-1])) else []
-    return lines.where(F.col("batch_id").isin(versions + flushed))
+    return read_lines(spark, root).where(is_complete(spark, paths))
 
 
 def final_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -312,9 +351,9 @@ def final_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     ).agg(F.max("count").alias("count"))
 
 
-def run_to_end(spark: SparkSession, source, registry, paths: StreamPaths, partitions, settings: PipelineSettings = PipelineSettings(), max_files_per_trigger: int | None = None) -> DataFrame:
+def run_to_end(spark: SparkSession, source, registry, paths: StreamPaths, partitions, settings: PipelineSettings = PipelineSettings(), max_files_per_trigger: int | None = None, group_offsets: DataFrame | None = None) -> DataFrame:
     """Processes everything available, flushes open windows, returns final counts."""
-    query = start_stream(spark, source, registry, paths, partitions, settings, {"availableNow": True}, max_files_per_trigger)
+    query = start_stream(spark, source, registry, paths, partitions, settings, {"availableNow": True}, max_files_per_trigger, group_offsets=group_offsets)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -353,14 +392,10 @@ def pageview_window_stream(spark: SparkSession, base: str, window_minutes: int =
 def batch_reports(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The per-batch counts of committed batches: decoded, quarantined,
     rejected and too-late records."""
-    versions = state.committed_versions(spark, paths.state)
     schema = "batch_id bigint, quarantined bigint, decoded bigint, rejected bigint, too_late bigint"
-    if not versions:
-        return spark.createDataFrame([], schema)
-    folders = [f"{state.version_path(paths.state, v)}/report" for v in versions if state.exists(spark, f"{state.version_path(paths.state, v)}/report")]
-    if not folders:
+    if state.last_committed(spark, paths.state) is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(_reports(paths)).where(is_complete(spark, paths))
 
 
 def stream_batch_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -369,3 +404,39 @@ def stream_batch_report(spark: SparkSession, base: str, out: str | None = None)
     root = out or scratch_path(spark, "pageview-stream")
     pageview_window_stream(spark, base, out=root).count()
     return batch_reports(spark, stream_paths(root))
+
+
+def job_progress_log(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Runs the streaming job over the captured app topic and adds up its own progress
+    table: the rows in and out of each stage, every batch once."""
+    paths = stream_paths(out or scratch_path(spark, "pageview-stream"))
+    topic = table_location(base, "pageview_messages")
+    run_to_end(spark, topic, lambda: writer_schemas(spark, base), paths, topic_partitions(app_messages(spark, base)))
+    progress = spark.read.schema(SCHEMAS[BATCH_PROGRESS]).parquet(paths.progress).where(is_complete(spark, paths))
+    return progress.groupBy("stage").agg(F.sum("input_rows").alias("input_rows"), F.sum("output_rows").alias("output_rows"))
+
+
+def committed_offsets(commits: DataFrame, group: str) -> DataFrame:
+    """Where a consumer group's next message is, per ``topic`` and ``partition``.
+
+    The latest commit counts, even if an earlier one was further on.
+    """
+    latest = F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("start")
+    return commits.where(F.col("group_id") == group).groupBy("topic", "partition").agg(latest)
+
+
+def group_takeover_stream(spark: SparkSession, base: str, group: str = "pv-minute-counter-old", partitions: int = 6, out: str | None = None) -> DataFrame:
+    """Runs the job over the captured app topic from where a stopped consumer group left off.
+
+    Every topic has ``partitions`` partitions; one that the group never committed is read
+    from its earliest message.
+    """
+    topics = [row["topic"] for row in app_messages(spark, base).select("topic").distinct().collect()]
+    return run_to_end(
+        spark,
+        table_location(base, "pageview_messages"),
+        lambda: writer_schemas(spark, base),
+        stream_paths(out or scratch_path(spark, "takeover")),
+        [(topic, p) for topic in topics for p in range(partitions)],
+        group_offsets=committed_offsets(offset_commits(spark, base), group),
+    )

@@ -5,7 +5,8 @@ event time per topic partition (``marks``) and the counts of windows still
 inside their grace period (``windows``). A version counts only once its
 commit marker exists, and the marker is written after every output of the
 batch, so a batch retried after a failure reads version ``n - 1`` again and
-overwrites whatever it had half-written.
+overwrites whatever it had half-written. Batches run one after another: all up
+to the newest committed version are complete, and older versions aren't needed.
 
 Listing and marker files go through Hadoop's FileSystem API, so the same
 code works on local disk, HDFS or object stores.
@@ -57,14 +58,26 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def is_committed(spark: SparkSession, root: str, version: int) -> bool:
+    return exists(spark, f"{version_path(root, version)}/{COMMIT}")
+
+
+def last_committed(spark: SparkSession, root: str) -> int | None:
+    """The newest version; few are kept, so listing them is cheap."""
+    return max(committed_versions(spark, root), default=None)
+
+
 def latest_before(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """The newest committed version before ``batch_id``. Batches run one
-    after another, so this is almost always ``batch_id - 1``, checked
-    directly; the folder is listed only when that version is missing."""
-    if batch_id > 0 and exists(spark, f"{version_path(root, batch_id - 1)}/{COMMIT}"):
+    """The newest committed version before ``batch_id``: almost always the one before it."""
+    if batch_id > 0 and is_committed(spark, root, batch_id - 1):
         return batch_id - 1
-    earlier = [v for v in committed_versions(spark, root) if v < batch_id]
-    return earlier[-1] if earlier else None
+    return max((v for v in committed_versions(spark, root) if v < batch_id), default=None)
+
+
+def discard(spark: SparkSession, root: str, version: int) -> None:
+    """Removes a version; only the run that wrote it may ask for that."""
+    fs, p = _fs(spark, version_path(root, version))
+    fs.delete(p, True)
 
 
 def load(spark: SparkSession, root: str, version: int | None) -> tuple[DataFrame, DataFrame]:

@@ -1,9 +1,14 @@
 """The streaming job against a row-by-row replay of its rules, and a
 stopped-and-restarted run against an uninterrupted one."""
 
+import os
+import subprocess
+import sys
 import time
 from collections import defaultdict
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pageflow.config import PipelineSettings
@@ -11,7 +16,7 @@ from pageflow.functions.validation import reject_reason
 from pageflow.session import scratch_path
 from pageflow.sinks.files import read_lines
 from pageflow.sources.avro import decode_records
-from pageflow.sources.tables import app_messages, writer_schemas
+from pageflow.sources.tables import BATCH_PROGRESS, SCHEMAS, WRITER_SCHEMAS, app_messages, table_location, writer_schemas
 from pageflow.streaming import job, state
 
 SETTINGS = PipelineSettings()
@@ -75,7 +80,7 @@ def _outputs(spark, paths):
         return sorted(r["line"] for r in job.committed_lines(spark, p, paths).collect())
 
     q = spark.read.parquet(paths.quarantine)
-    q = q.where(F.col("batch_id").isin(state.committed_versions(spark, paths.state)))
+    q = q.where(job.is_complete(spark, paths))
     return lines(paths.raw), lines(paths.aggregated), lines(paths.dead_letter), sorted(q.select("offset").rdd.map(lambda r: r[0]).collect())
 
 
@@ -198,12 +203,62 @@ def test_progress_table_feeds_the_operational_queries(spark, sf001):
     assert (run["commits"], run["band"]) == (1, "ok")
 
 
-def test_command_line_job_drains_a_captured_topic(spark, sf001):
-    from pageflow.sources.tables import APP_MESSAGES, WRITER_SCHEMAS, table_location
-    from pageflow.streaming import main
+def test_command_starts_in_a_new_process_and_goes_on(spark, sf001, tmp_path):
+    """First run: half of the topic, from a group's offsets. Second run: the rest, though the group has moved on."""
+    table, out = {name: f"{tmp_path}/{name}" for name in ("feed", "commits")}, f"{tmp_path}/out"
+    msgs = app_messages(spark, sf001)
+    topics = sorted({topic for topic, _ in job.topic_partitions(msgs)})
+    middle = msgs.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    early = F.unix_micros("timestamp") < middle
+    # Made-up commits: the later one is lower, and it is the one that counts.
+    starts = msgs.where("partition < 3").groupBy("topic", "partition").agg(F.min("offset").alias("least"))
+    commits = starts.selectExpr("'old' as group_id", "topic", "partition", "explode(array(struct(timestamp'2024-05-06' as committed_at, least + 9 as next_offset), struct(timestamp'2024-05-07' as committed_at, least + 5 as next_offset))) as c")
+    commits.select("group_id", "topic", "partition", "c.*").write.parquet(table["commits"])
+    repository = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    command = [sys.executable, f"{repository}/count_pageviews.py", "--topic", ",".join(topics), "--partitions", "6", "--captured", table["feed"], "--drain"]
+    command += ["--schemas", table_location(sf001, WRITER_SCHEMAS), "--output", out, "--raw", f"{tmp_path}/elsewhere", "--clock", "2024-05-08T00:00:00Z"]
+    command += ["--group", "old", "--group-offsets", table["commits"]]
+    environment = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"} | {"PYSPARK_SUBMIT_ARGS": "--master local[2] --conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=4 pyspark-shell"}
+    for part in (early, ~early):
+        msgs.where(part).write.mode("append").parquet(table["feed"])
+        subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=600)
+        spark.createDataFrame([("old", topics[0], 0, 10**9)], "group_id string, topic string, partition int, next_offset bigint").withColumn(
+            "committed_at", F.current_timestamp()
+        ).write.mode("append").parquet(table["commits"])
+
+    rest = msgs.join(starts, ["topic", "partition"], "left").where("least is null or offset >= least + 5").select(msgs.columns)
+    rest.write.parquet(f"{tmp_path}/rest")
+    partitions = [(topic, p) for topic in topics for p in range(6)]
+    expected = job.run_to_end(spark, f"{tmp_path}/rest", lambda: writer_schemas(spark, sf001), job.stream_paths(f"{tmp_path}/whole"), partitions)
+    got = job.final_counts(spark, job.stream_paths(out))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+    assert read_lines(spark, f"{tmp_path}/elsewhere").count() == decode_records(rest, writer_schemas(spark, sf001)).where("error is null").count()
+
+
+class _StopsAfterCommit(job.WindowCountBatch):
+    # Simulates a crash after the batch's commit marker, before Spark records the batch.
+    def __call__(self, batch, batch_id):
+        super().__call__(batch, batch_id)
+        raise RuntimeError("simulated crash after the commit")
+
+
+def test_batch_counts_once_after_a_crash_behind_its_commit(spark, sf001):
+    feed, registry = _stage(spark, sf001, 4), lambda: writer_schemas(spark, sf001)
+    parts = job.topic_partitions(app_messages(spark, sf001))
 
-    topics = job.topic_partitions(app_messages(spark, sf001))
-    out = scratch_path(spark, "command-line")
-    args = ["--topic", topics[0][0], "--partitions", str(len(topics)), "--captured", table_location(sf001, APP_MESSAGES), "--drain"]
-    main.main(spark, main.parse([*args, "--schemas", table_location(sf001, WRITER_SCHEMAS), "--output", out]))
-    assert job.final_counts(spark, job.stream_paths(out)).count() > 0
+    def totals(paths):
+        rows = spark.read.schema(SCHEMAS[BATCH_PROGRESS]).parquet(paths.progress).where(job.is_complete(spark, paths))
+        return sorted(map(tuple, rows.groupBy("stage").agg(F.sum("input_rows"), F.sum("output_rows")).collect()))
+
+    paths = job.stream_paths(scratch_path(spark, "after-commit"))
+    query = job.start_stream(spark, feed, registry, paths, parts, trigger={"availableNow": True}, max_files_per_trigger=1, processor_class=_StopsAfterCommit)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    got = job.run_to_end(spark, feed, registry, paths, parts, max_files_per_trigger=1)
+    assert len(state.committed_versions(spark, paths.state)) <= 3  # older ones are gone
+    out = scratch_path(spark, "one-batch")
+    logged = job.job_progress_log(spark, sf001, out)
+    assert totals(paths) == sorted(map(tuple, logged.collect()))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, job.final_counts(spark, job.stream_paths(out)).collect()))
+    by_stage = {row["stage"]: row["output_rows"] for row in logged.collect()}
+    assert by_stage["agg_sink"] == job.committed_lines(spark, job.stream_paths(out).aggregated, job.stream_paths(out)).count() == by_stage["window"]
