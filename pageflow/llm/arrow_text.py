@@ -68,6 +68,8 @@ def map_texts(
         for batch in small_batches(batches, text, max_bytes):
             columns = batch.columns[: len(carried)]
             yield pa.RecordBatch.from_arrays([*columns, *make(batch.column(text))], names=[*carried, *names])
+        # The worker waits for its next task, maybe of another stage.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, schema)
 

@@ -9,7 +9,7 @@ further patterns, for a few rounds. All steps are DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageflow.session import saved
@@ -31,7 +31,9 @@ ROUNDS = 3
 LEAST_SEEDS = 5
 TRUSTED = 0.8
 CONTEXT_WORDS = 2
-_CONTEXT_CHARS = 80
+#: Matches are gathered in lists of this length first. An array is copied whenever it
+#: grows, so a single list would take time in the square of its length.
+_PART = 300
 
 _SPAN = "struct<start: int, end: int, value: string, before: string>"
 
@@ -54,11 +56,18 @@ def _occurrences(pattern: str, hint: str, before: str = "''") -> str:
     """
     start = "a.at + length(m.`0`)"
     span = f"struct({start} as start, {start} + length(m.`1`) as end, m.`1` as value, {before} as before)"
+    none = f"cast(array() as array<{_SPAN}>)"
+    part = (
+        f"aggregate(part, struct(all.at as at, {none} as found), "
+        f"(a, m) -> struct({start} + coalesce(length(m.`1`), 0) as at, if(m.`1` is null, a.found, array_append(a.found, {span})) as found))"
+    )
+    parts = f"transform(sequence(0, (size(ms) - 1) div {_PART}), i -> slice(ms, i * {_PART} + 1, {_PART}))"
+    # A transform over one element names a value, so that it is computed once.
     return (
-        f"if({hint}, aggregate(arrays_zip(split(content, r'{pattern}', -1), regexp_extract_all(content, r'{pattern}', 0)), "
-        f"struct(0 as at, cast(array() as array<{_SPAN}>) as found), "
-        f"(a, m) -> struct({start} + coalesce(length(m.`1`), 0) as at, if(m.`1` is null, a.found, array_append(a.found, {span})) as found), "
-        f"a -> a.found), cast(array() as array<{_SPAN}>))"
+        f"if({hint}, transform(array(arrays_zip(split(content, r'{pattern}', -1), regexp_extract_all(content, r'{pattern}', 0))), "
+        f"ms -> aggregate({parts}, struct(0 as at, cast(array() as array<array<{_SPAN}>>) as found), "
+        f"(all, part) -> transform(array({part}), p -> struct(p.at as at, array_append(all.found, p.found) as found))[0], "
+        f"all -> flatten(all.found)))[0], {none})"
     )
 
 
@@ -73,11 +82,25 @@ def _known() -> Column:
 
 
 def _candidates() -> Column:
-    words = rf"(?:\S+\s+){{0,{CONTEXT_WORDS - 1}}}\S*\s*$"
-    before = f"lower(trim(regexp_extract(right(m.`0`, {_CONTEXT_CHARS}), r'{words}', 0)))"
+    before = rf"lower(trim(substring_index(rtrim(regexp_replace(m.`0`, r'\s+', ' ')), ' ', -{CONTEXT_WORDS})))"
     return F.expr(_occurrences(CANDIDATE, "content rlike '[0-9@]'", before))
 
 
+def _with_known_kind(found: DataFrame) -> DataFrame:
+    """Each candidate as a row, with the ``kind`` of a known match that it overlaps.
+
+    Known matches that begin before a candidate ends overlap it if the last of them to
+    end does so behind its start.
+    """
+    found = found.where("doc_id is not null")
+    candidates = found.select("doc_id", F.inline("candidates")).where("before <> ''").select("*", F.col("end").alias("place"), F.lit(None).cast("int").alias("of_kind"))
+    known = found.select("doc_id", F.inline("known")).selectExpr("doc_id", "start", "end", "null as value", "null as before", "start as place", "kind as of_kind")
+    earlier = Window.partitionBy("doc_id").orderBy("place", F.isnotnull("of_kind")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = [F.max(F.when(F.col("of_kind") == i, F.col("end"))).over(earlier) for i in range(len(KINDS))]
+    kind = F.coalesce(*(F.when(end > F.col("start"), F.lit(i)) for i, end in enumerate(ends)))
+    return candidates.union(known).withColumn("kind", kind).where("of_kind is null").drop("place", "of_kind")
+
+
 def _by_pattern(places: DataFrame) -> DataFrame:
     """``places`` once for the words in ``before`` and once for the last of them, after a space.
 
@@ -123,9 +146,7 @@ def find(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text")
     """
     texts = docs.select(F.col(f"`{id_column}`").alias("doc_id"), F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("content"))
     found = saved(texts.select("doc_id", F.array_sort(_known()).alias("known"), _candidates().alias("candidates")))
-    overlap = "filter(known, k -> k.start < end and k.end > start)"
-    places = found.select("doc_id", "known", F.inline("candidates")).where("before <> '' and doc_id is not null")
-    places = places.selectExpr("doc_id", "start", "end", "value", "before", f"get({overlap}, 0).kind as kind")
+    places = _with_known_kind(found)
     patterns = trusted_patterns(_by_pattern(places.select("before", "value", "kind")))
     new = _by_pattern(places.where("kind is null").drop("kind")).join(patterns, "before")
     # Where both patterns are trusted, the surer one names the kind, or else the one of all words.

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from pageflow.llm.arrow_text import RollingHash, map_texts, text_bytes, word_bounds
 
-#: At most so many labelled documents, and passages of each, are used to learn from.
+#: At most so many labelled documents are used to learn from, with all their passages.
 TRAINING_DOCS = 4096
-TRAINING_PASSAGES = 32
 PASSAGE_BYTES = 512
 HIDDEN = 24
 ATTENTION = 12
@@ -148,9 +147,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label_col
 
     def features(texts: pa.Array) -> list[pa.Array]:
         x, first = passages(texts)
-        # Of a longer text, passages evenly spread over it.
-        bags = [x[a:b][np.unique(np.linspace(0, b - a - 1, TRAINING_PASSAGES).astype(int))] for a, b in zip(first[:-1], first[1:], strict=True)]
-        return [pa.array([bag.tobytes() for bag in bags], pa.binary())]
+        return [pa.array([x[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())]
 
     rows = map_texts(examples, "text", ["doc_id", "label"], "bag binary", lambda: features).collect()
     rows = sorted({row["doc_id"]: row for row in rows}.values(), key=lambda row: row["doc_id"])

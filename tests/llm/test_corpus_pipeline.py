@@ -14,7 +14,7 @@ def test_stages_keep_clean_rows_and_columns(spark, tmp_path):
     odd = [(200, clean[0], "a", 1), (200, "quite another text", "a", 1), (201, clean[1], "a", 1), (201, " ".join(words[:39]), "a", 1)]
     odd += [(202, " ".join(words[200:260]), "a", 1)] * 2
     # Columns named like those that the operators add.
-    docs = spark.createDataFrame([(i, t, "a", 1) for i, t in texts.items()] + [(None, clean[4], None, None)] + odd, "doc_id bigint, text string, score string, n_hit int")
+    docs = spark.createDataFrame([(i, t, "a", 1) for i, t in texts.items()] + [(None, clean[4], None, None)] * 2 + odd, "doc_id bigint, text string, score string, n_hit int")
     spark.createDataFrame([(i, int(i < 60)) for i in texts if i >= 10], "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, leak)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     kept = docs
@@ -25,5 +25,6 @@ def test_stages_keep_clean_rows_and_columns(spark, tmp_path):
     ids = {r["doc_id"] for r in rows}
     assert sorted((r["doc_id"], r["text"]) for r in rows if r["doc_id"] and r["doc_id"] >= 200) == sorted((i, t) for i, t, _, _ in odd[1:-1] if t != clean[1])
     assert {1, 3, 4, 7, None} <= ids and not ids & {2, 5, *range(10, 50)}
+    assert sum(r["doc_id"] is None for r in rows) == 1
     packed = corpus_pipeline.pack_sequences(spark, kept, str(tmp_path))
     assert {r["doc_id"] for r in packed.collect()} == ids

@@ -3,6 +3,7 @@
 import os
 import random
 import sys
+import time
 from collections import defaultdict
 
 import pytest
@@ -171,6 +172,16 @@ def test_personal_data(spark, none):
     assert personal_data.find(none).count() == 0
 
 
+def test_many_numbers_in_one_text_take_seconds(spark):
+    """A made-up table of figures with an address at either end, over many lists of matches."""
+    text = "a.b@mail.example.com " + " ".join(f"row {i} {i * 37}" for i in range(100_000)) + " c.d@mail.example.com"
+    began = time.time()
+    row = personal_data.find(spark.createDataFrame([(1, text), (2, "a@b.example " * 2000)], "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [(s.kind, s.start, s.end) for s in row[0].known] == [(0, 0, 20), (0, len(text) - 20, len(text))]
+    assert [s.start for s in row[1].known] == list(range(0, 24_000, 12))
+    assert time.time() - began < 60
+
+
 def test_label_counts_after_any_word(spark):
     """Made-up numbers: each stands after "tel:", and that after another word each time."""
     rows = [(i, f"word{chr(97 + i)} tel: +49 30 12345{i:02}") for i in range(8)] + [(20, "office tel: 5550-1234")]
