@@ -4,87 +4,90 @@
 
 reads ``documents``, ``labels`` and ``benchmark`` under BASE and writes the packed
 sequences to OUTPUT. Each stage takes what the one before kept, and all but the last
-return the columns of ``documents``. In every stage a null text counts as empty, a
-row without an id is never dropped as a copy, and an empty table passes through.
+return the columns of ``documents``. In every stage a null text counts as empty, and
+an empty table passes through. Of copies one row stays, also where ids are missing or
+repeated.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageflow.llm import contamination, exact_copies, packing, simhash, toxicity
 from pageflow.llm.queries import tokenizer_path
-from pageflow.session import saved
+from pageflow.session import saved, share_library
 from pageflow.sources.tables import read_table
 
 TOXIC = 0.7
-_KEY = ["doc_id", "digest"]
 
 
-def _neutral(docs: DataFrame) -> list[str]:
-    """Column names that clash with none that an operator adds."""
-    return [f"column_{i}" for i in range(len(docs.columns))]
+@dataclass(frozen=True)
+class StoredRows:
+    """Documents stored with a unique ``row``, under column names that clash with none.
 
+    Operators get the row and the columns they judge by, so that whole documents don't
+    pass through Python, and what they decide holds for that row alone.
+    """
 
-def _where(docs: DataFrame, judge: Callable[[DataFrame, list[str], str], DataFrame], keep: Column) -> DataFrame:
-    """The rows of ``docs`` for which ``keep`` holds on the columns that ``judge`` adds.
+    table: DataFrame
+    columns: list[str]
 
-    Columns are renamed meanwhile, so that none can clash with an added one.
-    """
-    names = _neutral(docs)
-    judged = judge(docs.toDF(*names), names, names[docs.columns.index("text")])
-    return judged.where(keep).select(names).toDF(*docs.columns)
+    @staticmethod
+    def of(docs: DataFrame) -> StoredRows:
+        names = [f"column_{i}" for i in range(len(docs.columns))]
+        return StoredRows(saved(docs.toDF(*names).withColumn("row", F.monotonically_increasing_id())), docs.columns)
+
+    def select(self, *columns: str) -> DataFrame:
+        return self.table.select("row", *(F.col(f"column_{self.columns.index(c)}").alias(c) for c in columns))
+
+    def without(self, gone: DataFrame) -> DataFrame:
+        """The documents whose ``row`` is not in ``gone``, with their own columns."""
+        # Stored, so that Spark knows its size before it plans the join.
+        return self.table.join(saved(gone.select("row")), "row", "left_anti").drop("row").toDF(*self.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents whose nearest labelled examples are toxic."""
-    model = toxicity.fit(docs, read_table(spark, base, "labels", "doc_id", "toxic"))
-    return _where(docs, lambda rows, names, text: toxicity.score(rows, model, names, text), F.col("score") < TOXIC)
-
+    rows = StoredRows.of(docs)
+    model = toxicity.fit(rows.select("doc_id", "text"), read_table(spark, base, "labels", "doc_id", "toxic"))
+    return rows.without(toxicity.score(rows.select("text"), model, ["row"]).where(F.col("score") >= TOXIC))
 
-def _identified(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` under neutral column names, with ``doc_id`` and the text's ``digest``,
-    and the new name of the text column.
 
-    Together they tell rows apart where different texts share an id.
-    """
-    rows = docs.toDF(*_neutral(docs))
-    doc_id, text = (f"column_{docs.columns.index(c)}" for c in ("doc_id", "text"))
-    return rows.select("*", F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("digest")), text
+def _all_but_first(groups: DataFrame, group: str, doc_id: str, row: str) -> DataFrame:
+    """The ``row`` of all rows of a group but that with the smallest id, nulls last."""
+    first = F.min(F.struct(F.isnull(doc_id), doc_id, row))[row].alias("first")
+    several = saved(groups.groupBy(group).agg(first, F.count("*").alias("n")).where("n > 1").select(group, "first"))
+    return groups.join(several, group).where(F.col(row) != F.col("first")).select(F.col(row).alias("row"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the smallest id of equal texts, and one of several rows with equal id and text."""
-    rows, text = _identified(docs)
-    copies = saved(exact_copies.copy_groups(rows, text_column=text, carried=("digest",)).where("doc_id is not null").select(*_KEY, "kept"))
-    # Stored, so that Spark knows their sizes before it plans the joins.
-    gone = saved(copies.where("not kept").select(_KEY))
-    repeated = saved(copies.where("kept").groupBy(_KEY).count().where("count > 1").select(_KEY))
-    one_each = rows.join(repeated, _KEY, "left_semi").dropDuplicates(_KEY)
-    kept = rows.join(gone.union(repeated), _KEY, "left_anti").unionByName(one_each)
-    return kept.select(_neutral(docs)).toDF(*docs.columns)
+    """Keeps one row of each text: that with the smallest id."""
+    rows = StoredRows.of(docs)
+    copies = saved(exact_copies.copy_groups(rows.select("doc_id", "text"), carried=("row",)).where("group_size > 1"))
+    # Where an id is repeated with its text, several rows are to stay, but one is enough.
+    return rows.without(copies.where("not kept").select("row").union(_all_but_first(copies.where("kept"), "text_sha256", "doc_id", "row")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the smallest id of each group of near duplicates."""
-    rows, text = _identified(docs)
-    groups = simhash.near_groups(rows, words=3, distance=2, text_column=text, carried=("digest",))
-    gone = saved(groups.where("doc_id <> component_id").select(_KEY))
-    return rows.join(gone, _KEY, "left_anti").select(_neutral(docs)).toDF(*docs.columns)
+    """Keeps one row of each group of near duplicates: that with the smallest id."""
+    rows = StoredRows.of(docs)
+    # Grouped by row, since different texts may share an id.
+    named = rows.select("doc_id", "text").withColumnRenamed("doc_id", "document")
+    groups = saved(simhash.near_groups(named, words=3, distance=2, id_column="row", carried=("document",)))
+    return rows.without(_all_but_first(groups, "component_id", "document", "doc_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drops documents of which benchmark passages make up a twentieth or more."""
+    rows = StoredRows.of(docs)
     items = read_table(spark, base, "benchmark", "item_id", "text")
-    return _where(
-        docs,
-        lambda rows, names, text: contamination.find_passages(rows, items, names, doc_text=text).withColumn("n_hit", contamination.words_hit()),
-        ~contamination.contaminated(),
-    )
+    found = contamination.find_passages(rows.select("text"), items, ["row"]).withColumn("n_hit", contamination.words_hit())
+    return rows.without(found.where(contamination.contaminated()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -110,4 +113,6 @@ def run(spark: SparkSession, base: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    run(SparkSession.builder.getOrCreate(), sys.argv[1]).write.parquet(sys.argv[2])
+    session = SparkSession.builder.getOrCreate()
+    share_library(session)
+    run(session, sys.argv[1]).write.parquet(sys.argv[2])
