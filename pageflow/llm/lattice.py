@@ -153,18 +153,25 @@ def _blocks(docs: DataFrame) -> DataFrame:
     return saved(docs.mapInArrow(pack, "block bigint, ids array<bigint>, lengths array<bigint>, tokens binary, words array<string>"))
 
 
-def _priced(words: DataFrame, model: LanguageModel) -> DataFrame:
-    """Distinct ``words`` with their count ``n`` in the model and the log of their lattice sum."""
-    shared = words.sparkSession.sparkContext.broadcast((model.tokenizer, model.pieces))
+def _priced(listed: DataFrame, model: LanguageModel) -> DataFrame:
+    """``listed`` rows with their word's count ``n`` in the model and the log of its lattice sum.
+
+    The rows meet the model's words in the only shuffle by word. As they leave it in order,
+    a word of many blocks is looked up once.
+    """
+    shared = listed.sparkSession.sparkContext.broadcast((model.tokenizer, model.pieces))
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(*shared.value)
         for batch in batches:
-            found = [lattice.log_probability(word) for word in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=["word", "n", "spelled"])
+            words = batch.column("word").dictionary_encode()
+            found = pa.array([lattice.log_probability(word) for word in words.dictionary.to_pylist()], pa.float64())
+            columns = [batch.column("block"), batch.column("place"), batch.column("n"), found.take(words.indices)]
+            yield pa.RecordBatch.from_arrays(columns, names=["of_block", "place", "n", "spelled"])
 
-    known = words.distinct().join(model.words, "word", "left").select("word", F.coalesce("n", F.lit(0)).alias("n"))
-    return known.mapInArrow(price, "word string, n bigint, spelled double")
+    ordered = listed.repartition("word").sortWithinPartitions("word")
+    known = ordered.join(model.words, "word", "left").select("word", "block", "place", F.coalesce("n", F.lit(0)).alias("n"))
+    return known.mapInArrow(price, "of_block bigint, place int, n bigint, spelled double")
 
 
 def token_log10(model: LanguageModel, n: Column, spelled: Column) -> Column:
@@ -188,13 +195,10 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
     """
     blocks = _blocks(docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text")))
     listed = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    base = F.log10((F.col("n") + 1) / F.lit(float(model.tokens + model.distinct + 1)))
-    values = _priced(listed.select("word"), model).select(
-        "word", (F.col("n") > 0).alias("known"), base.alias("base"), token_log10(model, F.col("n"), F.col("spelled")).alias("score")
-    )
-    values = listed.join(values, "word").select(F.col("block").alias("of_block"), "place", "known", "base", "score")
+    words = _priced(listed, model).select("of_block", "place", "n", token_log10(model, F.col("n"), F.col("spelled")).alias("score"))
     end_known = int(model.texts > 0)
-    end_base = float(np.log10((model.texts + 1) / (model.tokens + model.distinct + 1)))
+    model_texts = model.texts  # the model itself holds a table, which tasks can't take
+    base_total = np.log10(model.tokens + model.distinct + 1)
     end_score = float(np.log10((model.texts + 1) / (model.tokens + max(model.distinct, 1) + 1)))
 
     def add_up(stored: pa.Table, words: pa.Table) -> pa.Table:
@@ -205,15 +209,16 @@ def score(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text
         tokens, lengths = np.frombuffer(block["tokens"], "<u4"), np.array(block["lengths"], np.int64)
         text = np.repeat(np.arange(len(lengths)), lengths)
 
-        def total(column: str) -> np.ndarray:
-            each = words[column].to_numpy().astype(float)[place]
+        def total(each: np.ndarray) -> np.ndarray:
             return np.bincount(text, each[tokens], len(lengths))
 
-        known = np.rint(total("known")).astype(np.int64) + end_known
-        columns = [block["ids"], lengths + 1, known, total("base") + end_base, total("score") + end_score]
+        n, score = words["n"].to_numpy()[place], words["score"].to_numpy()[place]
+        known = np.rint(total(n > 0)).astype(np.int64) + end_known
+        base = total(np.log10(n + 1)) + np.log10(model_texts + 1) - (lengths + 1) * base_total
+        columns = [block["ids"], lengths + 1, known, base, total(score) + end_score]
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
     names, kinds = ["doc_id", "n_tokens", "n_known", "base_score", "score"], [pa.int64()] * 3 + [pa.float64()] * 2
     schema = pa.schema(list(zip(names, kinds, strict=True)))
     stored = blocks.select("block", "ids", "lengths", "tokens").groupBy("block")
-    return stored.cogroup(values.groupBy("of_block")).applyInArrow(add_up, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    return stored.cogroup(words.groupBy("of_block")).applyInArrow(add_up, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
