@@ -92,7 +92,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The pieces of all documents in sequences of 1024 tokens, with their ids."""
-    return packing.pack(docs, tokenizer_path(), capacity=1024, end_id=0)
+    # Executors still hold memory of the stages before, so this takes less than it would alone.
+    return packing.pack(docs, tokenizer_path(), capacity=1024, end_id=0, remembered=300_000, text_bytes=1_000_000)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

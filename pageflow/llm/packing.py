@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark import TaskContext
 
 from pageflow.llm.arrow_text import small_batches
-from pageflow.llm.tokenizing import encoder
+from pageflow.llm.tokenizing import REMEMBERED, encoder
 
 #: Windows that one group of pieces fills, and the share of them it may fill at
 #: most. The rest is room for unequal windows.
@@ -27,7 +27,8 @@ GROUP_WINDOWS = 128
 GROUP_FILL = 0.99
 #: Remainders are cut to this share of a window, so that windows can be balanced.
 PIECES_PER_WINDOW = 3
-_TEXT_BYTES = 4_000_000
+#: Text that a task encodes at once.
+TEXT_BYTES = 4_000_000
 _SEQUENCES_PER_TASK = 1 << 33
 
 SCHEMA = (
@@ -79,7 +80,16 @@ def fit(sizes: list[int], capacity: int) -> list[list[int]]:
         windows += 1
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def pack(
+    docs: DataFrame,
+    tokenizer: str,
+    capacity: int = 1024,
+    end_id: int = 0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    remembered: int = REMEMBERED,
+    text_bytes: int = TEXT_BYTES,
+) -> DataFrame:
     """One row per piece of a document, with its sequence and its place in there.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit integers.
@@ -88,11 +98,14 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0,
     A null or empty text gives the end id alone. Null and repeated document ids are
     carried as they are: every row is packed on its own. An empty table gives no
     rows. Other columns are ignored.
+
+    A worker remembers how it encoded ``remembered`` pieces of text and takes up to
+    ``text_bytes`` at once. Less of both saves memory, costs time and changes no id.
     """
     piece = max(1, capacity // PIECES_PER_WINDOW)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = encoder(tokenizer, remembered).encode
         end = end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
         rows: list[tuple] = []
@@ -117,7 +130,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0,
             waiting.clear()
             held = 0
 
-        for batch in small_batches(batches, "text", _TEXT_BYTES):
+        for batch in small_batches(batches, "text", text_bytes):
             texts = batch.column("text").to_pylist()
             for doc_id, ids in zip(batch.column("id").to_pylist(), encode(texts), strict=True):
                 ids += end

@@ -18,15 +18,15 @@ import numpy as np
 
 # A space with white space on both sides.
 _UNSAFE_CUT = re.compile(r"\s \s")
-# Pieces a worker remembers, about 220 MB; later new ones are encoded each time.
-_CACHE_PIECES = 900_000
+#: Pieces a worker remembers, about 220 MB; later new ones are encoded each time.
+REMEMBERED = 900_000
 _LONGEST_KEPT = 40
 
 
 class Encoder:
     """Encodes texts to token ids, held as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -34,6 +34,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = True
         self.width = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 65_536 else "<u4")
         self._pieces: dict[str, bytes] = {}
+        self._remembered = remembered
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
         """Encodes without cutting; slower, and the measure of what is right."""
@@ -56,7 +57,7 @@ class Encoder:
             out[i] = head + b"".join(map(known.__getitem__, islice(pieces, 1, None)))
         for i, ids in zip(whole, self.encode_whole([texts[i] for i in whole]), strict=True):
             out[i] = ids
-        full = len(known) > _CACHE_PIECES
+        full = len(known) > self._remembered
         for piece in new:
             if full or len(piece) > _LONGEST_KEPT:
                 del known[piece]
@@ -64,6 +65,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, remembered: int = REMEMBERED) -> Encoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
-    return Encoder(path)
+    return Encoder(path, remembered)
