@@ -273,8 +273,18 @@ def lateness_classes(spark: SparkSession, base: str, settings: PipelineSettings
 
 def too_late_events(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Rows past their window's grace period, with the mark that made them
-    late; they are written to a dead-letter folder tagged late."""
-    late = saved(marked_valid(spark, base).where(F.col("class") == CLASS_TOO_LATE).drop("pos"))
+    late; they are written to a dead-letter folder tagged late.
+
+    The threshold table finds them. Their marks then come from the first arrival of
+    each event time in each second, so that no other row is sorted or shuffled."""
+    events = web_events(spark, base)
+    late = classified_of(events, valid_only=True).where(F.col("class") == CLASS_TOO_LATE)
+    late = saved(late.select("topic", "partition", "offset", "pos", "user_id", "postcode", "webpage", "timestamp", "window_start", "class"))
+    second = F.unix_seconds(F.col("pos").getField("received_at"))
+    firsts = saved(_valid_arrivals(events, DEFAULT).groupBy(second.alias("second"), "timestamp").agg(F.min("pos").alias("pos")).drop("second"))
+    # A late row may be a first arrival too; its own time is below the mark and changes nothing.
+    marked = with_high_water(late.unionByName(firsts, allowMissingColumns=True), firsts).where(F.col("class") == CLASS_TOO_LATE)
+    late = saved(marked.withColumn("high_water", F.timestamp_seconds("high_water_s")).drop("pos"))
     write_lines(late.withColumn("line", late_line(event_line())), out or scratch_path(spark, "late-dead-letters"))
     return late.select("topic", "partition", "offset", "postcode", "window_start", "high_water")
 
