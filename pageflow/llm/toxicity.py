@@ -2,8 +2,9 @@
 
 Documents and examples are TF-IDF vectors over the words of the examples. Word
 frequencies come from all documents, and words weigh more the further they tell the classes apart. For
-each document the cosines with all examples are found exactly, from posting lists that
-hold, for each word, the examples with it. The nearest examples vote with their
+each document the nearest examples are found exactly, from posting lists that hold, for each
+word, the examples with it. Maxima over blocks of these lists tell which blocks can't hold
+one of the nearest, and these are skipped. The nearest examples vote with their
 similarity as weight. Each vote also counts for the labelled documents that were not
 drawn as examples, so that scores follow the true class shares.
 """
@@ -28,6 +29,9 @@ _ROUNDING = 1e-5
 #: Words in a larger share of the examples have a dense row in place of a posting list.
 _COMMON = 1 / 16
 _SLICE = 256
+#: Examples in a block, and blocks of a text that are opened before any is skipped.
+_BLOCK = 16
+_PROMISING = 4
 
 _BETWEEN_WORDS = r"[^\pL\pM]+"
 #: Scripts without spaces between words: each character counts as a word.
@@ -67,11 +71,27 @@ def dependence(doc: np.ndarray, word: np.ndarray, labels: np.ndarray, size: int)
     return gap**2 / np.maximum(share * (1 - share) * (1 / positive + 1 / negative), 1e-12)
 
 
+def _expanded(start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of the ranges ``start`` to ``start + length``, after the number of the range each is in."""
+    which = np.repeat(np.arange(len(length)), length)
+    return which, np.arange(len(which)) + (start - np.cumsum(length) + length)[which]
+
+
+def _least(cosine: np.ndarray) -> np.ndarray:
+    """How near an example must be to each text to vote."""
+    last = max(0, cosine.shape[1] - NEIGHBOURS)
+    return np.partition(cosine, last, axis=1)[:, last, None] * (1 - _ROUNDING)
+
+
 class ExampleIndex:
-    """Posting lists of the examples, under the words of an ascending vocabulary.
+    """Posting lists of the examples with block maxima, under the words of an ascending vocabulary.
 
     ``doc``, ``word`` and ``count`` give the words of each example by their places in the
     vocabulary, ``weights`` what each word weighs, and ``shares`` what a vote of either class does.
+
+    Examples lie in blocks, and each posting list knows its largest value in every block. These
+    maxima bound the cosines of a text with a whole block, so blocks that can't hold one of the
+    nearest examples are never opened.
     """
 
     def __init__(
@@ -84,43 +104,73 @@ class ExampleIndex:
         shares: tuple[float, float],
     ):
         doc, word, count = entries
-        self.vocabulary, self.weights, self.labels, self.ids = vocabulary, weights, labels, ids
-        self.share = np.where(labels == 1, shares[1], shares[0])
         value = (1 + np.log(count)) * weights[word]
         value /= np.sqrt(np.bincount(doc, weights=value**2, minlength=len(ids)))[doc]
-        length = np.bincount(word, minlength=len(vocabulary))
-        common = length > _COMMON * len(ids)
+        # Examples with the same heaviest word share blocks, which keeps the bounds low elsewhere.
+        heaviest = np.full(len(ids), -1)
+        by_value = np.argsort(value, kind="stable")
+        heaviest[doc[by_value]] = word[by_value]
+        order = np.lexsort((ids, heaviest, labels))
+        doc = np.argsort(order)[doc]
+        self.vocabulary, self.weights, self.labels, self.ids = vocabulary, weights, labels[order], ids[order]
+        self.share = np.where(self.labels == 1, shares[1], shares[0])
+        self.blocks = max(1, -(-len(ids) // _BLOCK))
+
+        common = np.bincount(word, minlength=len(vocabulary)) > _COMMON * len(ids)
         self.row = np.where(common, np.cumsum(common) - 1, -1)
-        self.dense = np.zeros((common.sum(), len(ids)), np.float32)
+        self.dense = np.zeros((common.sum(), self.blocks * _BLOCK), np.float32)
         dense = common[word]
         self.dense[self.row[word[dense]], doc[dense]] = value[dense]
-        order = np.flatnonzero(~dense)[np.argsort(word[~dense], kind="stable")]
-        self.example, self.value = doc[order], value[order]
-        self.length = np.where(common, 0, length)
+        self.dense_peak = self.dense.reshape(-1, self.blocks, _BLOCK).max(axis=2, initial=0)
+
+        postings = np.flatnonzero(~dense)
+        postings = postings[np.lexsort((doc[postings], word[postings]))]
+        self.example, self.value = doc[postings], value[postings]
+        _, self.first, self.size = np.unique(word[postings] * self.blocks + self.example // _BLOCK, return_index=True, return_counts=True)
+        self.block = self.example[self.first] // _BLOCK
+        self.peak = np.maximum.reduceat(self.value, self.first) if len(self.first) else self.value
+        self.length = np.bincount(word[postings][self.first], minlength=len(vocabulary))
         self.start = np.cumsum(self.length) - self.length
 
     def cosines(self, texts: pa.Array) -> np.ndarray:
-        """Each text's cosine with every example, times the length of the text's own vector."""
+        """Each text's cosine with every example that may be among its nearest, and 0 with the others.
+
+        All are multiplied by the length of the text's own vector.
+        """
         doc, word, count = known_words(texts, self.vocabulary)
         value = (1 + np.log(count)) * self.weights[word]
         common = self.row[word] >= 0
         dense = np.zeros((len(texts), len(self.dense)), np.float32)
         dense[doc[common], self.row[word[common]]] = value[common]
-        length = self.length[word]
-        entry = np.repeat(np.arange(len(word)), length)
-        at = np.arange(len(entry)) + (self.start[word] - np.cumsum(length) + length)[entry]
-        cells = len(texts) * len(self.ids)
-        rare = np.bincount(doc[entry] * len(self.ids) + self.example[at], weights=value[entry] * self.value[at], minlength=cells)
-        return rare.reshape(len(texts), -1) + dense @ self.dense
+        entry, part = _expanded(self.start[word], self.length[word])
+        text, block, value = doc[entry], self.block[part], value[entry]
+        bound = np.bincount(text * self.blocks + block, weights=value * self.peak[part], minlength=len(texts) * self.blocks)
+        bound = bound.reshape(len(texts), -1) + dense @ self.dense_peak
+        cosine = np.zeros((len(texts), self.blocks * _BLOCK))
+
+        def open_blocks(chosen: np.ndarray) -> None:
+            opened = np.flatnonzero(chosen[text, block])
+            which, at = _expanded(self.first[part[opened]], self.size[part[opened]])
+            which = opened[which]
+            cells = text[which] * cosine.shape[1] + self.example[at]
+            cosine.ravel()[:] += np.bincount(cells, weights=value[which] * self.value[at], minlength=cosine.size)
+            for number in np.flatnonzero(chosen.any(axis=0)):
+                rows, columns = np.flatnonzero(chosen[:, number]), slice(number * _BLOCK, (number + 1) * _BLOCK)
+                cosine[rows, columns] += dense[rows] @ self.dense[:, columns]
+
+        # The most promising blocks show how near an example must be to vote.
+        promising = np.zeros(bound.shape, bool)
+        np.put_along_axis(promising, np.argsort(-bound, axis=1)[:, :_PROMISING], True, axis=1)
+        open_blocks(promising)
+        open_blocks(~promising & (bound > 0) & (bound * (1 + _ROUNDING) >= _least(cosine)))
+        return cosine[:, : len(self.ids)]
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
         """The weighted share of toxic examples among the nearest, and the ids of these."""
         if not len(self.ids):
             return np.zeros(len(texts)), [self.ids] * len(texts)
         cosine = self.cosines(texts)
-        last = max(0, len(self.ids) - NEIGHBOURS)
-        least = np.partition(cosine, last, axis=1)[:, last, None] * (1 - _ROUNDING)
-        near = (cosine >= least) & (cosine > 0)
+        near = (cosine >= _least(cosine)) & (cosine > 0)
         vote = np.where(near, cosine * self.share, 0)
         score = vote @ self.labels / np.maximum(vote.sum(axis=1), 1e-9)
         text, example = np.nonzero(near)
