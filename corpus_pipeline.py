@@ -24,6 +24,16 @@ from pageflow.session import saved, share_library
 from pageflow.sources.tables import read_table
 
 TOXIC = 0.7
+_BATCH_BYTES = 4_000_000
+
+
+def small_arrow_batches(spark: SparkSession) -> None:
+    """Lets Spark send texts to Python in batches of a few megabytes, not of 10,000 documents.
+
+    Executors and their Python workers each hold whole batches. The setting stays, since a
+    stage's result is computed only after the stage has returned.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
 
 
 @dataclass(frozen=True)
@@ -39,6 +49,7 @@ class StoredRows:
 
     @staticmethod
     def of(docs: DataFrame) -> StoredRows:
+        small_arrow_batches(docs.sparkSession)
         names = [f"column_{i}" for i in range(len(docs.columns))]
         return StoredRows(saved(docs.toDF(*names).withColumn("row", F.monotonically_increasing_id())), docs.columns)
 
@@ -92,6 +103,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """The pieces of all documents in sequences of 1024 tokens, with their ids."""
+    small_arrow_batches(spark)
     # Executors still hold memory of the stages before, so this takes less than it would alone.
     return packing.pack(docs, tokenizer_path(), capacity=1024, end_id=0, remembered=300_000, text_bytes=1_000_000)
 
