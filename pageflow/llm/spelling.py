@@ -130,7 +130,8 @@ def near_words(words: DataFrame) -> DataFrame:
         return rows.withColumn("key", F.xxhash64("key"))
 
     alike = "bit_count(letters_a ^ letters_b) <= 2 and (length(b) > length(a) or a < b) and levenshtein(a, b, 1) = 1"
-    met = side("a", "probes").join(side("b", "lists"), "key").where(alike)
+    # A word has many keys, which Spark's estimate leaves out: it would broadcast all of them.
+    met = side("a", "probes").join(side("b", "lists").hint("merge"), "key").where(alike)
     return met.groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
 
 
@@ -143,7 +144,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     now = saved(forms.select("word", F.col("form").alias("root")))
     while True:
         further = now.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        now = saved(now.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.isnotnull("next").alias("moved")))
+        now = saved(now.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.isnotnull("next").alias("moved")))
         if now.where("moved").isEmpty():
             return now.select("word", "root")
         now = now.select("word", "root")
@@ -163,5 +164,8 @@ def variants(words: DataFrame) -> DataFrame:
     first = F.min(F.struct((-F.col("near_n")).alias("order"), F.col("near").alias("form"), F.col("near_n").alias("form_n"))).alias("first")
     links = saved(both.groupBy("word", "n").agg(F.count("*").alias("n_near"), first).select("word", "n", "n_near", "first.form", "first.form_n"))
     forms = links.where("form_n >= 2 * n").select("word", "form", "form_n")
-    found = words.join(links.select("word", "n_near"), "word", "left").join(forms, "word", "left").join(_roots(forms), "word", "left")
+    # Each of these tables grows with the vocabulary, and is far larger in memory than on disk.
+    found = words
+    for table in (links.select("word", "n_near"), forms, _roots(forms)):
+        found = found.join(table.hint("merge"), "word", "left")
     return found.select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), "form_n")

@@ -50,6 +50,14 @@ def test_variants(spark):
     assert spelling.variants(table.where("false")).count() == 0
 
 
+def test_no_table_of_words_is_broadcast(spark):
+    words = spark.createDataFrame([("street", 9), ("stret", 3), ("market", 5)], "word string, n bigint")
+    for table in (spelling.near_words(words), spelling.variants(words)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        assert "Broadcast" not in plan
+
+
 def test_words_of_texts(spark):
     texts = [None, "", "Straße STRASSE straße naïve", "naïve\nnaÏve naïve", "abcd abcd abcd", "×÷×÷× " * 3, "y" * 100_000 + " naïve", "Ωabcde abcde1abcde"]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
