@@ -120,6 +120,18 @@ def test_rolled_and_compacted_files_keep_every_line(spark, sf001):
     assert keyed.count() == rows.count()
 
 
+def test_lines_are_matched_without_shuffling_them(spark):
+    made = [("t", 0, i, "2024-05-01", 3, line) for i, line in enumerate("aaabc")] + [("t", 0, 9, "2024-05-01", 4, "a")]
+    rows = spark.createDataFrame(made, "topic string, partition int, offset bigint, dt string, hour int, line string")
+    lines = rows.select("dt", "hour", "line")
+    same = maintenance.matched_lines(rows, lines)
+    assert "Exchange" not in same._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, same.collect())) == sorted(made)
+    # One of three equal lines is lost, another line is there twice, and one has moved to another hour.
+    other = spark.createDataFrame([("2024-05-01", 3, line) for line in "aabb"] + [("2024-05-01", 5, "c"), ("2024-05-01", 4, "a")], lines.schema)
+    assert sorted(r.offset for r in maintenance.matched_lines(rows, other).collect()) == [0, 1, 3, 9]
+
+
 def test_retention_drops_only_expired_days(spark, sf001):
     kept = {(r["output"], str(r["day"])) for r in maintenance.retention_purge(spark, sf001).collect()}
     assert {o for o, _ in kept} == {"raw", "aggregated", "dlq"}
