@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 
 # Largest size of one line file in bytes (10 MiB).
 MAX_FILE_BYTES = 10 * 1024 * 1024
+# Compression of lines that a bounded run stores; readers know it by the files' names.
+STORED = "gzip"
 # Bytes that one task writes to one folder.
 TASK_BYTES = 128 * 1024 * 1024
 # A line over so many times the mean length counts as long.
 LONG_LINE = 8
 
 
-def write_lines(df: DataFrame, path: str, line_col: str = "line", partition_cols: Sequence[str] = (), mode: str = "overwrite", max_records: int | None = None) -> None:
-    """Writes one text line per row, optionally in partition folders."""
+def write_lines(df: DataFrame, path: str, line_col: str = "line", partition_cols: Sequence[str] = (), mode: str = "overwrite", max_records: int | None = None, compression: str | None = None) -> None:
+    """Writes one text line per row, optionally in partition folders and with a ``compression`` like gzip."""
     out = df.select(*partition_cols, F.col(line_col).alias("value"))
     writer = out.write.mode(mode).option("encoding", "UTF-8").option("lineSep", "\n")
     if max_records:
         writer = writer.option("maxRecordsPerFile", int(max_records))
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.text(path)

@@ -1,9 +1,12 @@
 """Jobs on stored outputs: each is run twice, and the second run changes nothing."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from pageflow.plans import feed, replay, stored
 from pageflow.session import scratch_path
+from pageflow.sinks.files import read_lines
 
 
 def _rows(df):
@@ -36,6 +39,19 @@ def test_erasure_removes_only_the_visitors_lines(spark):
     assert days.erase([7, 9]).agg(F.sum("removed")).first()[0] == 0
 
 
+def _bytes(root):
+    return sum(path.stat().st_size for path in Path(root.removeprefix("file:")).rglob("part-*"))
+
+
+def test_replay_outputs_take_less_space_than_their_text(spark, sf001):
+    root = scratch_path(spark, "replay-space")
+    rows = {r.output: r.rows for r in feed.three_output_replay(spark, sf001, root).collect()}
+    for name, count in rows.items():
+        lines = [r.line for r in read_lines(spark, f"{root}/{name}").collect()]
+        assert len(lines) == count
+        assert 0 < 2 * _bytes(f"{root}/{name}") < sum(map(len, lines))
+
+
 def test_busiest_visitor_is_erased_by_default(spark, sf001):
     busiest = stored.busiest_visitor(spark, sf001)[0]
     mine = feed.dedup_redelivered_offsets(spark, sf001).where(F.col("user_id") == busiest).count()
