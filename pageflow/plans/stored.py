@@ -11,10 +11,11 @@ from pageflow.config import PipelineSettings
 from pageflow.functions.render import EVENT_FIELDS, LATE_TAG, event_line
 from pageflow.functions.validation import is_valid
 from pageflow.functions.windows import with_window
+from pageflow.operators.dedup import distinct_messages
 from pageflow.plans import replay
 from pageflow.plans.maintenance import purge_expired_days
 from pageflow.session import saved, scratch_path
-from pageflow.sinks.files import read_lines, write_lines
+from pageflow.sinks.files import STORED, read_lines, write_lines
 from pageflow.sources.tables import web_events
 from pageflow.streaming.state import exists
 
@@ -88,12 +89,15 @@ def archive_recount_merge(spark: SparkSession, base: str, out: str | None = None
 
 
 class DailyLines:
-    """Line files in day folders under a new path, which only this object rewrites."""
+    """Line files in day folders under a new path, which only this object rewrites.
+
+    The ``lines`` of a day should lie together, as each task adds a file to each day it holds.
+    """
 
     def __init__(self, spark: SparkSession, name: str, lines: DataFrame, day_of: str = "received_at"):
         self.spark, self.name, self.path = spark, name, scratch_path(spark, name)
         dated = lines.select(F.to_date(day_of).cast("string").alias("dt"), "line")
-        write_lines(dated.hint("rebalance", "dt"), self.path, partition_cols=("dt",))
+        write_lines(dated, self.path, partition_cols=("dt",), compression=STORED)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema("value string, dt string").text(self.path).withColumnRenamed("value", "line")
@@ -107,29 +111,35 @@ class DailyLines:
         judged = parsed_lines(self.read()).select("dt", "line", gone.alias("gone"))
         days = saved(judged.groupBy("dt").agg(F.count_if("gone").alias("removed"), F.count_if(~F.col("gone")).alias("kept")))
         hit = days.where("removed > 0")
-        # Stored first, since the files read are those replaced.
-        left = saved(judged.where("not gone").join(F.broadcast(hit.select("dt")), "dt", "left_semi").select("dt", "line"))
-        lines = left.hint("rebalance", "dt").select("dt", F.col("line").alias("value"))
-        lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").text(self.path)
+        left = judged.where("not gone").join(F.broadcast(hit.select("dt")), "dt", "left_semi").select("dt", F.col("line").alias("value"))
+        # The files read are those replaced, but only once all new ones are complete.
+        writer = left.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", STORED)
+        writer.partitionBy("dt").text(self.path)
         empty = [row["dt"] for row in hit.where("kept = 0").collect()]
         purge_expired_days(self.spark, self.path, empty, max(empty, default=""))
         return days.select(F.lit(self.name).alias("output"), F.to_date("dt").alias("day"), "removed", "kept")
 
 
-def busiest_visitor(spark: SparkSession, base: str) -> list[int]:
-    """The visitor with most distinct messages, the smallest id among equals; none without visitors."""
-    events = web_events(spark, base).where("user_id is not null").select("topic", "partition", "offset", "user_id").distinct()
-    most = events.groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
+def busiest_of(messages: DataFrame) -> list[int]:
+    """The visitor with most of these messages, the smallest id among equals; none without visitors."""
+    most = messages.where("user_id is not null").groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
     return [most["user_id"]] if most else []
 
 
+def busiest_visitor(spark: SparkSession, base: str) -> list[int]:
+    """The visitor of the web feed with most distinct messages."""
+    return busiest_of(distinct_messages(web_events(spark, base)))
+
+
 def visitor_erasure(spark: SparkSession, base: str, visitors: Sequence[int] | None = None) -> DataFrame:
     """Stores the raw archive and dead letters of the web feed by day and erases visitors from both.
 
     Without ``visitors`` the busiest one is erased. Lines without a visitor id stay.
     """
-    visitors = busiest_visitor(spark, base) if visitors is None else visitors
-    classified = saved(replay.classified_messages(spark, base).drop("pos", "end_minute", "first_close", "first_expire"))
+    classified = replay.classified_messages(spark, base).drop("pos", "end_minute", "first_close", "first_expire")
+    # Gathered by day once, for both outputs.
+    classified = saved(classified.withColumn("dt", F.to_date("received_at")).hint("rebalance", "dt"))
+    visitors = busiest_of(classified) if visitors is None else visitors
     raw = DailyLines(spark, "raw", classified.select("received_at", event_line().alias("line")))
     dead = DailyLines(spark, "dlq", replay.dead_letters_of(classified))
     return raw.erase(visitors).union(dead.erase(visitors))

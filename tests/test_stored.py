@@ -43,6 +43,15 @@ def _bytes(root):
     return sum(path.stat().st_size for path in Path(root.removeprefix("file:")).rglob("part-*"))
 
 
+def test_stored_lines_take_little_space(spark):
+    lines = spark.range(5000).selectExpr("'2024-05-01' as received_at", """'{"user_id":' || id % 9 || ',"postcode":"AB1"}' as line""")
+    days = stored.DailyLines(spark, "small", lines)
+    assert 0 < _bytes(days.path) < 20_000
+    days.erase([3])
+    assert days.read().count() == 5000 - 556
+    assert 0 < _bytes(days.path) < 20_000
+
+
 def test_replay_outputs_take_less_space_than_their_text(spark, sf001):
     root = scratch_path(spark, "replay-space")
     rows = {r.output: r.rows for r in feed.three_output_replay(spark, sf001, root).collect()}
