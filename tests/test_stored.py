@@ -4,7 +4,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from pageflow.plans import feed, replay, stored
+from pageflow.plans import feed, maintenance, replay, stored
 from pageflow.session import scratch_path
 from pageflow.sinks.files import read_lines
 
@@ -52,6 +52,14 @@ def test_stored_lines_take_little_space(spark):
     assert 0 < _bytes(days.path) < 20_000
 
 
+def test_days_under_retention_take_little_space(spark):
+    root = scratch_path(spark, "by-day")
+    lines = spark.range(5000).selectExpr("timestamp '2024-05-01' as at", "'a line that is made up for this test' as line")
+    assert maintenance.write_by_day(lines, root, "at") == ["2024-05-01"]
+    assert 0 < _bytes(root) < 20_000
+    assert spark.read.text(root).count() == 5000
+
+
 def test_replay_outputs_take_less_space_than_their_text(spark, sf001):
     root = scratch_path(spark, "replay-space")
     rows = {r.output: r.rows for r in feed.three_output_replay(spark, sf001, root).collect()}
