@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageflow.config import PipelineSettings
+from pageflow.config import MESSAGE_KEY, PipelineSettings
 from pageflow.functions.validation import is_valid
 from pageflow.operators.dedup import distinct_messages
+from pageflow.session import saved, slice_count
 from pageflow.sources.tables import web_events
 
 DEFAULT = PipelineSettings()
@@ -44,6 +45,17 @@ def flooding_visitors(events: DataFrame, views: int = FLOOD_VIEWS, postcodes: in
     return visitors.where("flood_minutes > 0")
 
 
+def events_of_fast_visitors(events: DataFrame, views: int = FLOOD_VIEWS) -> DataFrame:
+    """All events of the visitors who have ``views`` of them in some minute, copies included.
+
+    Nobody else can flood: copies only add to a count. What is counted here are two numbers
+    per event, so that messages need to be told from their copies for a few visitors only.
+    """
+    minute = F.floor(F.col("timestamp") / F.lit(60)).alias("minute")
+    fast = events.where("user_id is not null").groupBy("user_id", minute).count().where(F.col("count") >= views)
+    return events.join(saved(fast.select("user_id").distinct()), "user_id", "left_semi")
+
+
 def without_visitors(events: DataFrame, visitors: DataFrame) -> DataFrame:
     """``events`` but for those of ``visitors``; events without a visitor stay."""
     return events.join(visitors.select("user_id"), "user_id", "left_anti").select(events.columns)
@@ -51,4 +63,6 @@ def without_visitors(events: DataFrame, visitors: DataFrame) -> DataFrame:
 
 def bot_visitor_detection(spark: SparkSession, base: str, settings: PipelineSettings = DEFAULT) -> DataFrame:
     """Visitors of the web feed that flood postcodes, judged by valid messages, each once."""
-    return flooding_visitors(distinct_messages(web_events(spark, base).where(is_valid(settings))))
+    events = events_of_fast_visitors(web_events(spark, base).where(is_valid(settings)))
+    # These short rows compress so well that Spark would join too many into one task.
+    return flooding_visitors(distinct_messages(events.repartition(slice_count(spark), *MESSAGE_KEY)))

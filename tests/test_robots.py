@@ -27,6 +27,11 @@ def test_only_fast_and_widespread_visitors_are_robots(spark):
     assert robots.flooding_visitors(made.where("false")).count() == 0
 
 
+def test_only_fast_visitors_are_looked_at(spark):
+    made = events(spark, [(1, "P", "w", T + i) for i in range(30)] + [(1, "P", "w", T + 600)] + [(2, "P", "w", T + 31 + i) for i in range(58)] + [(None, "P", "w", T)] * 40)
+    assert Counter(r.user_id for r in robots.events_of_fast_visitors(made).collect()) == {1: 31}
+
+
 def test_captured_feed_gives_the_same_robots_as_a_plain_count(spark, sf01):
     minutes = defaultdict(list)
     for r in dedup_redelivered_offsets(spark, sf01).where("user_id is not null and trim(postcode) <> '' and timestamp >= 1577836800").collect():
