@@ -39,6 +39,14 @@ def test_erasure_removes_only_the_visitors_lines(spark):
     assert days.erase([7, 9]).agg(F.sum("removed")).first()[0] == 0
 
 
+def test_recount_reads_a_compressed_archive(spark, sf001):
+    out = scratch_path(spark, "recount-compressed")
+    stored.archive_recount_merge(spark, sf001, out)
+    archive = read_lines(spark, f"{out}/replay/raw")
+    assert archive.count() == feed.raw_lines(spark, sf001).count()
+    assert 2 * _bytes(f"{out}/replay/raw") < archive.agg(F.sum(F.length("line"))).first()[0]
+
+
 def _bytes(root):
     return sum(path.stat().st_size for path in Path(root.removeprefix("file:")).rglob("part-*"))
 
