@@ -5,7 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from pageflow.plans import feed, maintenance, replay, stored
-from pageflow.session import scratch_path
+from pageflow.session import checkpoint_root, scratch_path
 from pageflow.sinks.files import read_lines
 
 
@@ -77,6 +77,22 @@ def test_replay_outputs_take_less_space_than_their_text(spark, sf001):
         assert 0 < 2 * _bytes(f"{root}/{name}") < sum(map(len, lines))
 
 
+def _steps_stored_by(spark, query):
+    """The tables that ``query`` stores on its way."""
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(root.glob("step-*"))
+    query()
+    return [spark.read.parquet(str(path)) for path in set(root.glob("step-*")) - before]
+
+
+def test_replay_stores_only_columns_that_its_outputs_show(spark, sf001):
+    steps = _steps_stored_by(spark, lambda: stored.archive_recount_merge(spark, sf001))
+    messages = [step.columns for step in steps if "webpage" in step.columns]
+    assert [sorted(columns) for columns in messages] == [
+        ["class", "postcode", "reason", "timestamp", "user_id", "webpage", "window_end", "window_start"]
+    ]
+
+
 def test_busiest_visitor_is_erased_by_default(spark, sf001):
     busiest = stored.busiest_visitor(spark, sf001)[0]
     mine = feed.dedup_redelivered_offsets(spark, sf001).where(F.col("user_id") == busiest).count()
