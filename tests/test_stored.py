@@ -93,6 +93,15 @@ def test_replay_stores_only_columns_that_its_outputs_show(spark, sf001):
     ]
 
 
+def test_replay_counts_its_windows_once(spark, sf001):
+    root = scratch_path(spark, "counted-once")
+    steps = _steps_stored_by(spark, lambda: feed.three_output_replay(spark, sf001, root))
+    (windows,) = [step for step in steps if "on_time" in step.columns]
+    published = spark.read.parquet(f"{root}/counts")
+    assert _rows(windows.selectExpr("postcode", "window_start", "window_end", "on_time + late")) == _rows(published) != []
+    assert published.where("count = 0").isEmpty()
+
+
 def test_busiest_visitor_is_erased_by_default(spark, sf001):
     busiest = stored.busiest_visitor(spark, sf001)[0]
     mine = feed.dedup_redelivered_offsets(spark, sf001).where(F.col("user_id") == busiest).count()
