@@ -105,6 +105,26 @@ def test_repeated_strings(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_repeated_passages_go_and_other_text_stays(spark):
+    # Texts made up for the test. Each passage has over 50 words; the shortest is one byte too short to go.
+    rng = random.Random(8)
+
+    def prose(size):
+        return " ".join("".join(rng.choices("abcdef", k=6)) for _ in range(size // 7 + 1))[:size]
+
+    texts = [prose(size) for size in (10, 400, 3000)]
+    left = [(0, text) for text in texts]
+    for size in (399, 400, 401, 900):
+        passage = prose(size)
+        for mark in "xy":
+            before, after = prose(500) + mark, mark + prose(700)
+            texts.append(before + passage + after)
+            left.append((size, before + after) if size >= 400 else (0, texts[-1]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: (r.n_removed, r.kept.decode()) for r in repeats.remove_repeats(docs).collect()}
+    assert got == dict(enumerate(left))
+
+
 def test_cover_has_every_difference():
     cover = repeats.difference_cover()
     assert {(a - b) % repeats.PERIOD for a in cover for b in cover} == set(range(repeats.PERIOD))
